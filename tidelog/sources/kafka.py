@@ -9,9 +9,13 @@ admission settings.
 
 from __future__ import annotations
 
+import re
+
 from tidelog.schemas import DEFAULT_BATCH_INTERVAL_MS, DEFAULT_RATE_PER_PARTITION
 
 SECURITY_PROTOCOL = "SASL_PLAINTEXT"
+# Characters a broker accepts in a topic name.
+_TOPIC_NAME = re.compile(r"[A-Za-z0-9._-]{1,249}")
 
 
 def kafka_read_options(
@@ -24,10 +28,14 @@ def kafka_read_options(
 ) -> dict[str, str]:
     """Options for ``spark.readStream.format("kafka")``.
 
-    Topics are passed as a list and joined for the ``subscribe`` option; a
-    name is never split.  The connector caps a trigger in total rather than per
+    Topics are passed as a list and joined for the ``subscribe`` option.  A
+    name the broker could not hold (a comma, a space) is rejected rather than
+    split into several subscriptions.  The connector caps a trigger in total rather than per
     partition, so the per-partition cap becomes rate x seconds x partitions.
     """
+    bad = [t for t in topics if not _TOPIC_NAME.fullmatch(t)]
+    if bad:
+        raise ValueError(f"not valid topic names: {bad}")
     if start not in ("earliest", "latest"):
         raise ValueError("start must be 'earliest' or 'latest'")
     opts = {
