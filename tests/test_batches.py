@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tests import brute
 from tidelog.operators.batches import rate_capped_batches
 from tidelog.plans import jobs
@@ -45,3 +47,26 @@ def test_smaller_cap_covers_every_record_once(spark, odd_dir):
     for r in recs:
         want[(r["topic"], r["partition"])] = want.get((r["topic"], r["partition"]), 0) + 1
     assert per_partition == want
+
+
+def test_successive_capped_reads_cover_the_log_once(spark, odd_dir):
+    from tidelog.operators.batches import advance_cursor, capped_slice
+    from tidelog.operators.offsets import offset_bounds
+
+    log = read_table(spark, odd_dir, "topic_records")
+    bounds = offset_bounds(log).collect()
+    span = max(b.latest - b.earliest for b in bounds)
+    rate = span // 40 + 1  # five reads of rate * 10 offsets drain every partition
+    cap = rate * 10
+    cursor = offset_bounds(log).select("topic", "partition", F.col("earliest").alias("start"))
+    seen = []
+    for _ in range(5):
+        part = capped_slice(log, cursor, rate=rate, interval_ms=10000).collect()
+        per = {}
+        for r in part:
+            per[(r.topic, r.partition)] = per.get((r.topic, r.partition), 0) + 1
+        assert max(per.values(), default=0) <= cap
+        seen += [(r.topic, r.partition, r.offset) for r in part]
+        cursor = advance_cursor(cursor, rate, 10000)
+    recs = brute.distinct_records(brute.rows(odd_dir, "topic_records"))
+    assert sorted(seen) == sorted((r["topic"], r["partition"], r["offset"]) for r in recs)

@@ -17,6 +17,7 @@ from tidelog.functions.payload import (
     keyed_name,
     random_name,
 )
+from tidelog.operators.hints import broadcast_if_small
 from tidelog.operators.offsets import records
 
 NAMINGS = ("given", "keyed", "random")
@@ -120,7 +121,7 @@ def replay_records(log: DataFrame, starts: DataFrame, topic: str, target: str) -
     """
     recs = records(log.where(F.col("topic") == topic), "key", "value")
     return (
-        recs.join(F.broadcast(starts), "partition", "left")
+        recs.join(broadcast_if_small(starts), "partition", "left")
         .where(F.col("start").isNull() | (F.col("offset") >= F.col("start")))
         .select(
             F.col("partition").alias("source_partition"),

@@ -13,6 +13,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidelog.operators.hints import broadcast_if_small
 from tidelog.operators.offsets import earliest_offsets, records
 from tidelog.operators.topology import broker_list
 from tidelog.schemas import DEFAULT_BATCH_INTERVAL_MS, DEFAULT_RATE_PER_PARTITION, PARTITION_KEY
@@ -112,10 +113,10 @@ def launch_start_positions(
     parts = meta.where(F.col("cluster") == cluster).select(*PARTITION_KEY).distinct()
     wanted = tl.join(parts, "topic")
 
-    times = tl.groupBy("topic").agg(F.array_sort(F.collect_set("launched_at")).alias("times"))
     n_times = tl.select("topic", "launched_at").distinct().count()
     if n_times > MAX_LAUNCH_TIMES:
         raise ValueError(f"{n_times} launch times exceed the lookup bound {MAX_LAUNCH_TIMES}")
+    times = tl.groupBy("topic").agg(F.array_sort(F.collect_set("launched_at")).alias("times"))
     recs = log_df.join(times.select("topic"), "topic", "left_semi")
     interval_max = (
         recs.join(F.broadcast(times), "topic")
@@ -178,9 +179,10 @@ def downtime_skipped_records(launches: DataFrame, log_df: DataFrame, cluster: st
     ).select("launch_id", "app_name", "topic", "prev_stopped_at", "launched_at")
     timed = records(log_df.where(F.col("timestampType").isin(0, 1)), "timestamp")
     timed = timed.join(windows.select("topic").distinct(), "topic", "left_semi")
+    lookup = broadcast_if_small(windows.select("launch_id", "topic", "prev_stopped_at", "launched_at"))
     hits = (
         timed.join(
-            F.broadcast(windows.select("launch_id", "topic", "prev_stopped_at", "launched_at")),
+            lookup,
             (timed["topic"] == windows["topic"])
             & (timed["timestamp"] >= windows["prev_stopped_at"])
             & (timed["timestamp"] < windows["launched_at"]),

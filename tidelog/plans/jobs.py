@@ -255,6 +255,13 @@ def rate_capped_batches(spark: SparkSession, d: str) -> DataFrame:
     return batches.rate_capped_batches(_log(spark, d))
 
 
+def rate_capped_read(spark: SparkSession, d: str) -> DataFrame:
+    """The first capped batch of every partition, read from its first retained offset."""
+    log = _log(spark, d)
+    cursor = offsets.earliest_offsets(log).withColumnRenamed("offset", "start")
+    return batches.capped_slice(log, cursor).select(*LOG_COLUMNS)
+
+
 def backlog_batches(spark: SparkSession, d: str) -> DataFrame:
     return batches.backlog_batches(_log(spark, d))
 
@@ -405,7 +412,10 @@ def consume_rate_capped(spark: SparkSession, d: str) -> DataFrame:
 
 
 def custom_batch_processor(spark: SparkSession, d: str) -> DataFrame:
-    """The consumer with a user-supplied processor: here, the payload classifier."""
+    """The consumer with a user-supplied processor: here, the payload classifier.
+
+    Drained with an available-now trigger: the run reads what is there and stops.
+    """
     work = run_dir(spark, "custom_processor")
 
     def classify(stream: DataFrame) -> DataFrame:
@@ -422,6 +432,7 @@ def custom_batch_processor(spark: SparkSession, d: str) -> DataFrame:
         checkpoint=f"{work}/checkpoint",
         sink=f"{work}/out",
         processor=classify,
+        trigger=streams.AVAILABLE_NOW,
     )
     drain(q)
     return spark.read.parquet(f"{work}/out")

@@ -17,14 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidelog.operators.hints import broadcast_if_small
 from tidelog.operators.offsets import latest_offsets
 from tidelog.schemas import DEFAULT_BATCH_INTERVAL_MS, PARTITION_KEY
 from tidelog.sources.versioned import read_versioned, write_versioned
 
 AVAILABLE_NOW = "available_now"
 DEFAULT_TRIGGER = f"{DEFAULT_BATCH_INTERVAL_MS // 1000} seconds"
-# Start-position tables hold one row per partition; above this they are joined, not broadcast.
-BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def freeze_start_positions(
@@ -49,9 +48,7 @@ def freeze_start_positions(
 
 def _apply_starts(stream: DataFrame, starts: DataFrame) -> DataFrame:
     """Keep records at or after their partition's start; unknown partitions start at 0."""
-    starts = starts.select(*PARTITION_KEY, "start")
-    if starts.count() <= BROADCAST_ROW_LIMIT:
-        starts = F.broadcast(starts)
+    starts = broadcast_if_small(starts.select(*PARTITION_KEY, "start"))
     return (
         stream.join(starts, PARTITION_KEY, "left")
         .where(F.col("offset") >= F.coalesce(F.col("start"), F.lit(0)))
