@@ -24,8 +24,12 @@ NAMINGS = ("given", "keyed", "random")
 
 
 def outbox_events(outbox: DataFrame) -> DataFrame:
-    """One row per distinct event id; outbox retries are exact copies."""
-    return outbox.dropDuplicates(["event_id"])
+    """One row per distinct event id.
+
+    Outbox retries are exact copies, so distinct rows are distinct events; the
+    hash aggregation combines retries map-side.
+    """
+    return outbox.distinct()
 
 
 def name_events(events: DataFrame, naming: str = "given") -> DataFrame:

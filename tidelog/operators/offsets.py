@@ -20,11 +20,14 @@ GROUP_KEY = ["group_id", "topic", "partition"]
 def records(log: DataFrame, *columns: str) -> DataFrame:
     """One row per record (topic, partition, offset); replayed copies collapse.
 
-    Rows sharing a position are identical, so any copy serves.  Only the
-    requested columns travel through the shuffle.
+    Rows sharing a position are exact copies, so distinct rows over the
+    requested columns are distinct records.  Grouping on all of them keeps the
+    deduplication a hash aggregation with a map-side combine (binary columns
+    would otherwise force a sort-based ``first()``), and only the requested
+    columns travel through the shuffle.
     """
     keep = list(dict.fromkeys(RECORD_KEY + list(columns)))
-    return log.select(*keep).dropDuplicates(RECORD_KEY)
+    return log.select(*keep).distinct()
 
 
 def offset_bounds(log: DataFrame) -> DataFrame:

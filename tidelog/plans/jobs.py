@@ -59,7 +59,7 @@ def archive_scan(spark: SparkSession, d: str) -> DataFrame:
 def archive_dedup(spark: SparkSession, d: str) -> DataFrame:
     """Rewrite the archive with replayed copies removed, stored by topic."""
     out = f"{run_dir(spark, 'archive_dedup')}/archive"
-    dedup = _log(spark, d).dropDuplicates(RECORD_KEY)
+    dedup = offsets.records(_log(spark, d), *LOG_COLUMNS)
     write_archive(dedup, out, mode="overwrite")
     return spark.read.parquet(out).select(*LOG_COLUMNS)
 
