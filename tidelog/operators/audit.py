@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions.payload import decode_name
+from tidelog.operators.hints import broadcast_if_small
 from tidelog.operators.offsets import records
 from tidelog.schemas import PARTITION_KEY, RECORD_KEY
 
@@ -105,7 +106,9 @@ def out_of_order_timestamps(log: DataFrame, block: int = DEFAULT_BLOCK) -> DataF
     local = timed.withColumn("seen_in_block", F.max("timestamp").over(in_block))
     blocks = timed.groupBy(*PARTITION_KEY, "block").agg(F.max("timestamp").alias("block_max"))
     earlier = Window.partitionBy(*PARTITION_KEY).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = blocks.select(*PARTITION_KEY, "block", F.max("block_max").over(earlier).alias("seen_before"))
+    carried = broadcast_if_small(
+        blocks.select(*PARTITION_KEY, "block", F.max("block_max").over(earlier).alias("seen_before"))
+    )
     seen = F.greatest(F.col("seen_in_block"), F.col("seen_before"))
     return (
         local.join(carried, [*PARTITION_KEY, "block"])
@@ -222,7 +225,7 @@ def heavy_keys(log: DataFrame, min_share: float = 0.01) -> DataFrame:
     topic totals (null keys included) come from the same distinct records.
     """
     recs = records(log, "key")
-    totals = recs.groupBy("topic").agg(F.count(F.lit(1)).alias("total"))
+    totals = broadcast_if_small(recs.groupBy("topic").agg(F.count(F.lit(1)).alias("total")))
     counts = recs.where(F.col("key").isNotNull()).groupBy("topic", "key").agg(F.count(F.lit(1)).alias("n"))
     return (
         counts.join(totals, "topic")

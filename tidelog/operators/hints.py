@@ -5,15 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup tables of partitions, launches or cursors stay far below this.
+# Lookup tables of partitions, launches, topics or cursors stay far below this.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's checkpoint folder, so counting it
+    and joining it do not both recompute it."""
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc._jsc.sc().getCheckpointDir().isDefined():
+        base = spark.conf.get("spark.checkpoint.dir", None)
+        if not base:
+            return df
+        sc.setCheckpointDir(base)
+    return df.checkpoint(eager=True)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting that it holds at most ``max_rows`` rows.
+    """Broadcast a lookup table only after counting that it holds at most ``max_rows`` rows.
 
-    Larger inputs are returned unmarked, so the planner falls back to a
-    shuffle join instead of shipping an unbounded table to every executor.
-    The count runs on the (small, already reduced) lookup side only.
+    Lookup tables here are reductions of the log (one row per partition, topic
+    or launch).  Without statistics the planner sizes such a reduction like its
+    input and would shuffle the log on the lookup key instead, sending a hot
+    partition to a single task.  The table is computed once (checkpointed to
+    the shared folder), counted, and marked for broadcast when small; larger
+    ones are left to a shuffle join.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    small = _materialize(df)
+    return F.broadcast(small) if small.count() <= max_rows else small

@@ -117,7 +117,7 @@ def launch_start_positions(
     if n_times > MAX_LAUNCH_TIMES:
         raise ValueError(f"{n_times} launch times exceed the lookup bound {MAX_LAUNCH_TIMES}")
     times = tl.groupBy("topic").agg(F.array_sort(F.collect_set("launched_at")).alias("times"))
-    recs = log_df.join(times.select("topic"), "topic", "left_semi")
+    recs = log_df.join(F.broadcast(times.select("topic")), "topic", "left_semi")
     interval_max = (
         recs.join(F.broadcast(times), "topic")
         .select(
@@ -178,7 +178,7 @@ def downtime_skipped_records(launches: DataFrame, log_df: DataFrame, cluster: st
         & ~F.col("from_earliest")
     ).select("launch_id", "app_name", "topic", "prev_stopped_at", "launched_at")
     timed = records(log_df.where(F.col("timestampType").isin(0, 1)), "timestamp")
-    timed = timed.join(windows.select("topic").distinct(), "topic", "left_semi")
+    timed = timed.join(broadcast_if_small(windows.select("topic").distinct()), "topic", "left_semi")
     lookup = broadcast_if_small(windows.select("launch_id", "topic", "prev_stopped_at", "launched_at"))
     hits = (
         timed.join(

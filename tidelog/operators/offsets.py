@@ -12,6 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidelog.operators.hints import broadcast_if_small
 from tidelog.schemas import PARTITION_KEY, RECORD_KEY
 
 GROUP_KEY = ["group_id", "topic", "partition"]
@@ -99,7 +100,8 @@ def default_offsets(
     not listed.
     """
     parts = cluster_partitions(meta, cluster)
-    bounds = _mode_bounds(log.join(parts.select("topic").distinct(), "topic", "left_semi"), mode)
+    topics = broadcast_if_small(parts.select("topic").distinct())
+    bounds = _mode_bounds(log.join(topics, "topic", "left_semi"), mode)
     return parts.join(bounds, PARTITION_KEY, "left").select(
         *PARTITION_KEY,
         F.coalesce(F.col("offset"), F.lit(0).cast("bigint")).alias("offset"),
@@ -142,7 +144,7 @@ def group_positions(commits: DataFrame) -> DataFrame:
 
 def consumer_lag(commits: DataFrame, log: DataFrame) -> DataFrame:
     """How far each group's position is behind the end of each partition."""
-    latest = latest_offsets(log).withColumnRenamed("offset", "latest")
+    latest = broadcast_if_small(latest_offsets(log).withColumnRenamed("offset", "latest"))
     return (
         group_positions(commits)
         .join(latest, PARTITION_KEY)
@@ -154,7 +156,7 @@ def invalid_committed_offsets(commits: DataFrame, log: DataFrame) -> DataFrame:
     """Commits that cannot be resumed from, with the first problem that applies."""
     cols = [*GROUP_KEY, "offset", "committed_at"]
     distinct = commits.select(*cols).distinct()
-    bounds = offset_bounds(log)
+    bounds = broadcast_if_small(offset_bounds(log))
     joined = distinct.join(bounds, PARTITION_KEY, "left")
     problem = (
         F.when(F.col("offset") == -1, F.lit("none"))

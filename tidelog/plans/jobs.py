@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidelog.functions.payload import decode_name, payload_problem
 from tidelog.operators import audit, batches, delivery, launches, offsets, topology
+from tidelog.operators.hints import broadcast_if_small
 from tidelog.schemas import LOG_COLUMNS, RECORD_KEY
 from tidelog.session import run_dir, table_path
 from tidelog.sources.archive import read_log, read_table, write_archive
@@ -146,7 +147,7 @@ def merge_offsets(spark: SparkSession, d: str) -> DataFrame:
     """A group's stored positions merged with the log's ends on the topics it commits on."""
     commits = _t(spark, d, "committed_offsets").where(F.col("group_id") == ARCHIVER_GROUP)
     stored = commits.groupBy("topic", "partition").agg(F.max("offset").alias("offset"))
-    log = _log(spark, d).join(commits.select("topic").distinct(), "topic", "left_semi")
+    log = _log(spark, d).join(broadcast_if_small(commits.select("topic").distinct()), "topic", "left_semi")
     return offsets.merge_offsets(offsets.latest_offsets(log), stored)
 
 
