@@ -120,3 +120,15 @@ def test_payload_problem_order(spark):
     got = [r.p for r in df.select(payload_problem("value").alias("p")).collect()]
     assert got == ["null_value", "empty", "invalid_utf8", "not_json_object", None]
     assert F is not None
+
+
+def test_staged_decoding_matches_column_form(spark, odd_dir):
+    from tidelog.functions import with_decoded
+
+    log = spark.read.parquet(f"{odd_dir}/topic_records.parquet").select("offset", "value")
+    staged = with_decoded(log, problem="p").select(
+        "name", "p", decode_name("value").alias("n2"), payload_problem("value").alias("p2")
+    )
+    assert staged.columns == ["name", "p", "n2", "p2"]
+    for r in staged.collect():
+        assert (r.name, r.p) == (r.n2, r.p2)

@@ -17,6 +17,7 @@ from tidelog.functions.payload import (
     random_name,
     render_bytes,
     utf8_text,
+    with_decoded,
 )
 
 __all__ = [
@@ -34,4 +35,5 @@ __all__ = [
     "random_name",
     "render_bytes",
     "utf8_text",
+    "with_decoded",
 ]

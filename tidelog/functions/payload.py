@@ -11,7 +11,7 @@ payloads are parsed as JSON, and only those pay for it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON white space, as the standard defines it.
@@ -20,7 +20,8 @@ _WS = r"[ \t\n\r]*"
 _PLAIN_EVENT = r'^\{"name":"[^"\\\x00-\x1f]*"\}\z'
 # The first value of a top-level "name" member when it is a JSON number.
 _NUMBER_MEMBER = r'"name"' + _WS + ":" + _WS + r"(-?[0-9][0-9.eE+\-]*)"
-_NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "DECIMAL")
+# Variant kinds of JSON numbers.
+_NUMBER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
 def _col(c) -> Column:
@@ -32,27 +33,26 @@ def utf8_text(value) -> Column:
     return F.try_validate_utf8(_col(value).cast("string"))
 
 
+def _framed(t: Column) -> Column:
+    """Starts with ``{`` and ends with ``}``, JSON white space around allowed."""
+    return t.rlike("^" + _WS + r"\{") & t.rlike(r"\}" + _WS + r"\z")
+
+
 def is_json_object(text) -> Column:
     """True when the text holds one JSON object, white space around it allowed."""
     t = _col(text)
-    framed = t.rlike("^" + _WS + r"\{") & t.rlike(r"\}" + _WS + r"\z")
-    return F.coalesce(framed & F.try_parse_json(t).isNotNull(), F.lit(False))
+    return F.coalesce(_framed(t) & F.try_parse_json(t).isNotNull(), F.lit(False))
 
 
-def _slow_name(t: Column) -> Column:
-    """Name of a payload outside the plain shape, through the JSON parser."""
-    v = F.try_parse_json(t)
-    member = F.try_variant_get(v, "$.name", "variant")
+def _member_name(t: Column, parsed: Column) -> Column:
+    """The name from a parsed payload: string and boolean text, numbers as written."""
+    member = F.try_variant_get(parsed, "$.name", "variant")
     kind = F.schema_of_variant(member)
-    as_text = F.try_variant_get(v, "$.name", "string")
+    as_text = F.try_variant_get(member, "$", "string")
     raw_number = F.regexp_extract(t, _NUMBER_MEMBER, 1)
-    is_number = F.lit(False)
-    for name in _NUMBER_TYPES:
-        is_number = is_number | kind.startswith(name)
     return (
-        F.when(kind == "STRING", as_text)
-        .when(kind == "BOOLEAN", as_text)
-        .when(is_number, F.when(raw_number != "", raw_number).otherwise(as_text))
+        F.when(kind.isin("STRING", "BOOLEAN"), as_text)
+        .when(kind.rlike(_NUMBER_KIND), F.when(raw_number != "", raw_number).otherwise(as_text))
     )
 
 
@@ -61,12 +61,12 @@ def decode_name(value) -> Column:
 
     A string member gives its text with escapes resolved; a number or boolean
     gives its JSON text as written; anything else gives null.  Member names
-    match case-sensitively and extra members are ignored.
+    match case-sensitively and extra members are ignored.  For whole tables
+    prefer ``with_decoded``, which evaluates each step once per row.
     """
     t = utf8_text(value)
-    plain = t.rlike(_PLAIN_EVENT)
-    return F.when(plain, t.substr(F.lit(10), F.length(t) - F.lit(11))).when(
-        is_json_object(t), _slow_name(t)
+    return F.when(t.rlike(_PLAIN_EVENT), t.substr(F.lit(10), F.length(t) - F.lit(11))).when(
+        is_json_object(t), _member_name(t, F.try_parse_json(t))
     )
 
 
@@ -87,6 +87,44 @@ def payload_problem(value) -> Column:
     )
 
 
+def with_decoded(
+    df: DataFrame,
+    value: str = "value",
+    name: str | None = "name",
+    problem: str | None = None,
+) -> DataFrame:
+    """Add the decoded name and/or the payload problem class of column ``value``.
+
+    The same rules as ``decode_name`` and ``payload_problem``, staged as
+    columns so the text conversion, the plain-shape match and the JSON parse
+    each run once per row, and the parse only for payloads outside the plain
+    shape.  Helper columns are dropped again.
+    """
+    p = "__tidelog_"
+    t, plain, parsed, obj = (F.col(p + c) for c in ("t", "plain", "parsed", "obj"))
+    staged = (
+        df.withColumn(p + "t", utf8_text(value))
+        .withColumn(p + "plain", F.coalesce(F.col(p + "t").rlike(_PLAIN_EVENT), F.lit(False)))
+        .withColumn(p + "parsed", F.when(~F.col(p + "plain"), F.try_parse_json(F.col(p + "t"))))
+        .withColumn(p + "obj", plain | F.coalesce(_framed(t) & parsed.isNotNull(), F.lit(False)))
+    )
+    if name is not None:
+        staged = staged.withColumn(
+            name,
+            F.when(plain, t.substr(F.lit(10), F.length(t) - F.lit(11))).when(obj, _member_name(t, parsed)),
+        )
+    if problem is not None:
+        v = F.col(value)
+        staged = staged.withColumn(
+            problem,
+            F.when(v.isNull(), F.lit("null_value"))
+            .when(F.length(v) == 0, F.lit("empty"))
+            .when(t.isNull(), F.lit("invalid_utf8"))
+            .when(~obj, F.lit("not_json_object")),
+        )
+    return staged.drop(*(p + c for c in ("t", "plain", "parsed", "obj")))
+
+
 def encode_event(name) -> Column:
     """UTF-8 bytes of the compact JSON event ``{"name":...}``.
 

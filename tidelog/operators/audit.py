@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidelog.functions.payload import decode_name
+from tidelog.functions.payload import with_decoded
 from tidelog.operators.hints import broadcast_if_small
 from tidelog.operators.offsets import records
 from tidelog.schemas import PARTITION_KEY, RECORD_KEY
@@ -212,7 +212,7 @@ def approx_distinct_names(log: DataFrame, rsd: float = 0.01) -> DataFrame:
 
     Replayed copies carry the same name, so no deduplication is needed.
     """
-    named = log.select("topic", decode_name("value").alias("name")).where(F.col("name").isNotNull())
+    named = with_decoded(log.select("topic", "value")).where(F.col("name").isNotNull())
     return named.groupBy("topic").agg(
         F.approx_count_distinct("name", rsd).cast("double").alias("distinct_names")
     )
@@ -253,7 +253,7 @@ def approx_payload_size_quantiles(log: DataFrame, accuracy: int = 10000) -> Data
 
 def decoded_records(log: DataFrame) -> DataFrame:
     """Distinct records with their decoded event name (null when undecodable)."""
-    return records(log, "value").select(*RECORD_KEY, decode_name("value").alias("name"))
+    return with_decoded(records(log, "value")).select(*RECORD_KEY, "name")
 
 
 def duplicate_event_names(log: DataFrame) -> DataFrame:

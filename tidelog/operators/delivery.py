@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.functions.payload import (
-    decode_name,
     encode_event,
     event_text,
     keyed_name,
     random_name,
+    with_decoded,
 )
 from tidelog.operators.hints import broadcast_if_small
 from tidelog.operators.offsets import records
@@ -103,9 +103,8 @@ def redelivered_events(outbox: DataFrame, log: DataFrame) -> DataFrame:
 
 def round_trip_mismatches(outbox: DataFrame) -> DataFrame:
     """Events whose name does not survive encoding and decoding exactly."""
-    trip = outbox_events(outbox).select(
-        "event_id", "name", decode_name(encode_event("name")).alias("decoded")
-    )
+    encoded = outbox_events(outbox).select("event_id", "name", encode_event("name").alias("value"))
+    trip = with_decoded(encoded, name="decoded").select("event_id", "name", "decoded")
     return trip.where(~F.col("name").eqNullSafe(F.col("decoded")))
 
 

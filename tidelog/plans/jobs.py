@@ -16,7 +16,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.functions.payload import decode_name, payload_problem
+from tidelog.functions.payload import with_decoded
 from tidelog.operators import audit, batches, delivery, launches, offsets, topology
 from tidelog.operators.hints import broadcast_if_small
 from tidelog.schemas import LOG_COLUMNS, RECORD_KEY
@@ -79,12 +79,8 @@ def topic_subscribe(spark: SparkSession, d: str) -> DataFrame:
 
 def decode_events(spark: SparkSession, d: str) -> DataFrame:
     """Every record's decoded name and whether its payload holds a JSON object."""
-    recs = offsets.records(_log(spark, d), "value")
-    return recs.select(
-        *RECORD_KEY,
-        decode_name("value").alias("name"),
-        payload_problem("value").isNull().alias("decoded"),
-    )
+    recs = with_decoded(offsets.records(_log(spark, d), "value"), problem="problem")
+    return recs.select(*RECORD_KEY, "name", F.col("problem").isNull().alias("decoded"))
 
 
 def quarantine_bad_payloads(spark: SparkSession, d: str) -> DataFrame:
@@ -95,12 +91,11 @@ def quarantine_bad_payloads(spark: SparkSession, d: str) -> DataFrame:
     """
     out = f"{run_dir(spark, 'quarantine')}/records"
     recs = offsets.records(_log(spark, d), "key", "value", "timestamp", "timestampType")
-    reason = payload_problem("value")
-    tagged = recs.select(
+    tagged = with_decoded(recs, problem="reason").select(
         *LOG_COLUMNS,
-        F.when(reason.isNull(), decode_name("value")).alias("name"),
-        reason.alias("reason"),
-        F.when(reason.isNull(), F.lit("decoded")).otherwise(F.lit("quarantine")).alias("status"),
+        "name",
+        "reason",
+        F.when(F.col("reason").isNull(), F.lit("decoded")).otherwise(F.lit("quarantine")).alias("status"),
     )
     tagged.write.mode("overwrite").partitionBy("status").parquet(out)
     return (
@@ -420,10 +415,8 @@ def custom_batch_processor(spark: SparkSession, d: str) -> DataFrame:
     work = run_dir(spark, "custom_processor")
 
     def classify(stream: DataFrame) -> DataFrame:
-        return stream.select(
-            "topic", "partition", "offset", decode_name("value").alias("name"),
-            payload_problem("value").alias("problem"),
-        )
+        decoded = with_decoded(stream, problem="problem")
+        return decoded.select("topic", "partition", "offset", "name", "problem")
 
     from tidelog.sources.archive import stream_log
     from tidelog.streaming.consumer import consume
