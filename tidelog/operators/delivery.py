@@ -76,7 +76,7 @@ def undelivered_events(outbox: DataFrame, log: DataFrame) -> DataFrame:
     pairs within the outbox's topics, with a partial aggregation.
     """
     expected = _expected(outbox)
-    topics = broadcast_if_small(expected.select("topic").distinct())
+    topics = broadcast_if_small(outbox.select("topic").distinct(), materialize=False)
     seen = log.join(topics, "topic", "left_semi").select("topic", "value").distinct()
     return (
         expected.join(seen, ["topic", "value"], "left_anti")
@@ -88,7 +88,7 @@ def undelivered_events(outbox: DataFrame, log: DataFrame) -> DataFrame:
 def redelivered_events(outbox: DataFrame, log: DataFrame) -> DataFrame:
     """Events whose payload was written to their topic more than once."""
     expected = _expected(outbox)
-    topics = broadcast_if_small(expected.select("topic").distinct())
+    topics = broadcast_if_small(outbox.select("topic").distinct(), materialize=False)
     copies = (
         records(log.join(topics, "topic", "left_semi"), "value")
         .groupBy("topic", "value")

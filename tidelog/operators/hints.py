@@ -22,7 +22,9 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, materialize: bool = True
+) -> DataFrame:
     """Broadcast a lookup table only after counting that it holds at most ``max_rows`` rows.
 
     Lookup tables here are reductions of the log (one row per partition, topic
@@ -30,7 +32,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     input and would shuffle the log on the lookup key instead, sending a hot
     partition to a single task.  The table is computed once (checkpointed to
     the shared folder), counted, and marked for broadcast when small; larger
-    ones are left to a shuffle join.
+    ones are left to a shuffle join.  ``materialize=False`` skips the
+    checkpoint for lookups that are cheap to recompute (a narrow scan of a
+    metadata table).
     """
-    small = _materialize(df)
+    small = _materialize(df) if materialize else df
     return F.broadcast(small) if small.count() <= max_rows else small

@@ -177,15 +177,24 @@ def downtime_skipped_records(launches: DataFrame, log_df: DataFrame, cluster: st
         & F.col("prev_stopped_at").isNotNull()
         & ~F.col("from_earliest")
     ).select("launch_id", "app_name", "topic", "prev_stopped_at", "launched_at")
-    timed = records(log_df.where(F.col("timestampType").isin(0, 1)), "timestamp")
-    timed = timed.join(broadcast_if_small(windows.select("topic").distinct()), "topic", "left_semi")
-    lookup = broadcast_if_small(windows.select("launch_id", "topic", "prev_stopped_at", "launched_at"))
+    lookup = broadcast_if_small(
+        windows.select(
+            "launch_id",
+            F.col("topic").alias("w_topic"),
+            "prev_stopped_at",
+            "launched_at",
+        ),
+        materialize=False,
+    )
+    topics = F.broadcast(lookup.select(F.col("w_topic").alias("topic")).distinct())
+    timed_rows = log_df.where(F.col("timestampType").isin(0, 1)).join(topics, "topic", "left_semi")
+    timed = records(timed_rows, "timestamp")
     hits = (
         timed.join(
             lookup,
-            (timed["topic"] == windows["topic"])
-            & (timed["timestamp"] >= windows["prev_stopped_at"])
-            & (timed["timestamp"] < windows["launched_at"]),
+            (F.col("topic") == F.col("w_topic"))
+            & (F.col("timestamp") >= F.col("prev_stopped_at"))
+            & (F.col("timestamp") < F.col("launched_at")),
         )
         .groupBy("launch_id")
         .agg(F.count(F.lit(1)).alias("skipped"))

@@ -100,7 +100,7 @@ def default_offsets(
     not listed.
     """
     parts = cluster_partitions(meta, cluster)
-    topics = broadcast_if_small(parts.select("topic").distinct())
+    topics = broadcast_if_small(parts.select("topic").distinct(), materialize=False)
     bounds = _mode_bounds(log.join(topics, "topic", "left_semi"), mode)
     return parts.join(bounds, PARTITION_KEY, "left").select(
         *PARTITION_KEY,

@@ -142,7 +142,7 @@ def merge_offsets(spark: SparkSession, d: str) -> DataFrame:
     """A group's stored positions merged with the log's ends on the topics it commits on."""
     commits = _t(spark, d, "committed_offsets").where(F.col("group_id") == ARCHIVER_GROUP)
     stored = commits.groupBy("topic", "partition").agg(F.max("offset").alias("offset"))
-    log = _log(spark, d).join(broadcast_if_small(commits.select("topic").distinct()), "topic", "left_semi")
+    log = _log(spark, d).join(broadcast_if_small(commits.select("topic").distinct(), materialize=False), "topic", "left_semi")
     return offsets.merge_offsets(offsets.latest_offsets(log), stored)
 
 
