@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidelog.session import shared_dir
+
 # Lookup tables of partitions, launches, topics or cursors stay far below this.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
@@ -15,10 +17,7 @@ def _materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     sc = spark.sparkContext
     if not sc._jsc.sc().getCheckpointDir().isDefined():
-        base = spark.conf.get("spark.checkpoint.dir", None)
-        if not base:
-            return df
-        sc.setCheckpointDir(base)
+        sc.setCheckpointDir(shared_dir(spark))
     return df.checkpoint(eager=True)
 
 

@@ -106,10 +106,12 @@ def quarantine_bad_payloads(spark: SparkSession, d: str) -> DataFrame:
 
 
 def duplicate_event_names(spark: SparkSession, d: str) -> DataFrame:
+    """Event names carried by two or more records of a topic; random names never repeat."""
     return audit.duplicate_event_names(_log(spark, d))
 
 
 def nonconforming_names(spark: SparkSession, d: str) -> DataFrame:
+    """Records whose decoded name is not a canonical lower-case UUID."""
     return audit.nonconforming_names(_log(spark, d))
 
 
@@ -117,22 +119,27 @@ def nonconforming_names(spark: SparkSession, d: str) -> DataFrame:
 
 
 def earliest_offsets(spark: SparkSession, d: str) -> DataFrame:
+    """First retained offset of every partition in the archive."""
     return offsets.earliest_offsets(_log(spark, d))
 
 
 def latest_offsets(spark: SparkSession, d: str) -> DataFrame:
+    """End of every partition in the archive: the next offset to be written."""
     return offsets.latest_offsets(_log(spark, d))
 
 
 def topic_partitions(spark: SparkSession, d: str) -> DataFrame:
+    """Partitions of the listed topics in kc-west's metadata; names match exactly."""
     return offsets.topic_partitions(_t(spark, d, "partition_state"), LISTED_TOPICS, CLUSTER)
 
 
 def default_offsets(spark: SparkSession, d: str) -> DataFrame:
+    """Latest offset of every kc-west metadata partition, 0 when the log has none."""
     return offsets.default_offsets(_t(spark, d, "partition_state"), _log(spark, d), "latest", CLUSTER)
 
 
 def read_last_offsets(spark: SparkSession, d: str) -> DataFrame:
+    """Default latest offsets of several topics, dropping topics with a leaderless partition."""
     return offsets.read_last_offsets(
         _t(spark, d, "partition_state"), _log(spark, d), LOOKUP_TOPICS, "latest", CLUSTER
     )
@@ -147,24 +154,29 @@ def merge_offsets(spark: SparkSession, d: str) -> DataFrame:
 
 
 def consumer_lag(spark: SparkSession, d: str) -> DataFrame:
+    """How far each group's position is behind the end of each partition."""
     return offsets.consumer_lag(_t(spark, d, "committed_offsets"), _log(spark, d))
 
 
 def invalid_committed_offsets(spark: SparkSession, d: str) -> DataFrame:
+    """Commits that cannot be resumed from, with the first problem that applies."""
     return offsets.invalid_committed_offsets(_t(spark, d, "committed_offsets"), _log(spark, d))
 
 
 def uncommitted_partitions(spark: SparkSession, d: str) -> DataFrame:
+    """Partitions of a group's topics on which it never committed a usable position."""
     return offsets.uncommitted_partitions(
         _t(spark, d, "committed_offsets"), _t(spark, d, "partition_state"), CLUSTER
     )
 
 
 def positions_as_of(spark: SparkSession, d: str) -> DataFrame:
+    """Each group's committed position per partition as of a chosen time."""
     return offsets.positions_as_of(_t(spark, d, "committed_offsets"), POSITIONS_AS_OF)
 
 
 def offset_rewinds(spark: SparkSession, d: str) -> DataFrame:
+    """Commits that move a group's position backwards on a partition."""
     return offsets.offset_rewinds(_t(spark, d, "committed_offsets"))
 
 
@@ -197,50 +209,62 @@ def _next_version(spark: SparkSession, store: str) -> int:
 
 
 def partition_offset_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Per partition: offset range, records, missing offsets, replayed rows, time range."""
     return audit.partition_offset_summary(_log(spark, d))
 
 
 def offset_gap_ranges(spark: SparkSession, d: str) -> DataFrame:
+    """Every run of missing offsets inside each partition's retained range."""
     return audit.offset_gap_ranges(_log(spark, d))
 
 
 def duplicate_offset_rows(spark: SparkSession, d: str) -> DataFrame:
+    """Positions stored more than once, and whether the copies differ."""
     return audit.duplicate_offset_rows(_log(spark, d))
 
 
 def out_of_order_timestamps(spark: SparkSession, d: str) -> DataFrame:
+    """Records timestamped earlier than some lower offset of their partition."""
     return audit.out_of_order_timestamps(_log(spark, d))
 
 
 def partition_skew(spark: SparkSession, d: str) -> DataFrame:
+    """Share of records per partition within its topic and overall."""
     return audit.partition_skew(_log(spark, d))
 
 
 def key_skew_top(spark: SparkSession, d: str) -> DataFrame:
+    """The five most frequent keys of each topic."""
     return audit.key_skew_top(_log(spark, d))
 
 
 def partition_coverage(spark: SparkSession, d: str) -> DataFrame:
+    """kc-west metadata partitions against partitions with records in the log."""
     return audit.partition_coverage(_t(spark, d, "partition_state"), _log(spark, d), CLUSTER)
 
 
 def payload_size_stats(spark: SparkSession, d: str) -> DataFrame:
+    """Payload size profile per topic: records, nulls, bytes, range, standard-size count."""
     return audit.payload_size_stats(_log(spark, d))
 
 
 def approx_distinct_keys(spark: SparkSession, d: str) -> DataFrame:
+    """Estimated distinct keys per topic (HyperLogLog++)."""
     return audit.approx_distinct_keys(_log(spark, d))
 
 
 def approx_distinct_names(spark: SparkSession, d: str) -> DataFrame:
+    """Estimated distinct decoded names per topic (HyperLogLog++)."""
     return audit.approx_distinct_names(_log(spark, d))
 
 
 def approx_heavy_keys(spark: SparkSession, d: str) -> DataFrame:
+    """Keys holding at least 1% of their topic's records, with their share."""
     return audit.heavy_keys(_log(spark, d))
 
 
 def approx_payload_size_quantiles(spark: SparkSession, d: str) -> DataFrame:
+    """Approximate p50, p90 and p99 payload size per topic."""
     return audit.approx_payload_size_quantiles(_log(spark, d))
 
 
@@ -248,6 +272,7 @@ def approx_payload_size_quantiles(spark: SparkSession, d: str) -> DataFrame:
 
 
 def rate_capped_batches(spark: SparkSession, d: str) -> DataFrame:
+    """Every capped 10-second batch of every partition, with its count and offset range."""
     return batches.rate_capped_batches(_log(spark, d))
 
 
@@ -259,14 +284,17 @@ def rate_capped_read(spark: SparkSession, d: str) -> DataFrame:
 
 
 def backlog_batches(spark: SparkSession, d: str) -> DataFrame:
+    """Capped batches and seconds needed to drain each partition."""
     return batches.backlog_batches(_log(spark, d))
 
 
 def batch_head(spark: SparkSession, d: str) -> DataFrame:
+    """First ten records of each capped batch of orders.created and whether more follow."""
     return batches.batch_head(_log(spark, d), MAIN_TOPIC)
 
 
 def console_preview(spark: SparkSession, d: str) -> DataFrame:
+    """Readable (key,value) lines for the head of each capped batch of orders.created."""
     return batches.console_preview(_log(spark, d), MAIN_TOPIC)
 
 
@@ -274,34 +302,42 @@ def console_preview(spark: SparkSession, d: str) -> DataFrame:
 
 
 def first_endpoint(spark: SparkSession, d: str) -> DataFrame:
+    """First advertised endpoint of each broker registration."""
     return topology.first_endpoints(_t(spark, d, "broker_registrations"))
 
 
 def endpoint_host_port(spark: SparkSession, d: str) -> DataFrame:
+    """Each broker's first endpoint split into host and port."""
     return topology.endpoint_host_port(_t(spark, d, "broker_registrations"))
 
 
 def endpoint_by_protocol(spark: SparkSession, d: str) -> DataFrame:
+    """Each broker's host:port for the PLAINTEXTSASL protocol."""
     return topology.protocol_addresses(_t(spark, d, "broker_registrations"))
 
 
 def broker_list(spark: SparkSession, d: str) -> DataFrame:
+    """Bootstrap server string per cluster."""
     return topology.broker_list(_t(spark, d, "broker_registrations"))
 
 
 def partition_leaders(spark: SparkSession, d: str) -> DataFrame:
+    """Every partition with its leader's host and port."""
     return topology.partition_leaders(_t(spark, d, "partition_state"), _t(spark, d, "broker_registrations"))
 
 
 def topic_leader_health(spark: SparkSession, d: str) -> DataFrame:
+    """Leaderless and unreachable partitions per topic, and whether offset lookup drops it."""
     return topology.topic_leader_health(_t(spark, d, "partition_state"), _t(spark, d, "broker_registrations"))
 
 
 def cluster_health_summary(spark: SparkSession, d: str) -> DataFrame:
+    """One line per cluster: brokers, readable brokers, partitions, leaderless, unreachable."""
     return topology.cluster_health_summary(_t(spark, d, "partition_state"), _t(spark, d, "broker_registrations"))
 
 
 def leader_broker_load(spark: SparkSession, d: str) -> DataFrame:
+    """Partitions and topics led by each broker, and whether it is registered."""
     return topology.leader_broker_load(_t(spark, d, "partition_state"), _t(spark, d, "broker_registrations"))
 
 
@@ -309,22 +345,26 @@ def leader_broker_load(spark: SparkSession, d: str) -> DataFrame:
 
 
 def launch_validation(spark: SparkSession, d: str) -> DataFrame:
+    """Argument checks and effective settings of every consumer launch; logs rejected ones."""
     checked = launches.launch_validation(_t(spark, d, "consumer_launches"))
     launches.log_rejected_launches(checked)
     return checked
 
 
 def launch_bootstrap(spark: SparkSession, d: str) -> DataFrame:
+    """Bootstrap server string each launch would connect with."""
     return launches.launch_bootstrap(_t(spark, d, "consumer_launches"), _t(spark, d, "broker_registrations"))
 
 
 def launch_start_positions(spark: SparkSession, d: str) -> DataFrame:
+    """Where each kc-west launch starts in every partition of its topic."""
     return launches.launch_start_positions(
         _t(spark, d, "consumer_launches"), _t(spark, d, "partition_state"), _log(spark, d), CLUSTER
     )
 
 
 def downtime_skipped_records(spark: SparkSession, d: str) -> DataFrame:
+    """Records a restarted consumer skips between the previous stop and its launch."""
     return launches.downtime_skipped_records(_t(spark, d, "consumer_launches"), _log(spark, d), CLUSTER)
 
 
@@ -354,18 +394,22 @@ def produce_random_events(spark: SparkSession, d: str) -> DataFrame:
 
 
 def event_to_text(spark: SparkSession, d: str) -> DataFrame:
+    """The bean text form of every outbox event."""
     return delivery.event_to_text(_t(spark, d, "outgoing_events"))
 
 
 def undelivered_events(spark: SparkSession, d: str) -> DataFrame:
+    """Outbox events whose encoded payload never reached their topic."""
     return delivery.undelivered_events(_t(spark, d, "outgoing_events"), _log(spark, d))
 
 
 def redelivered_events(spark: SparkSession, d: str) -> DataFrame:
+    """Outbox events whose payload was written to their topic more than once."""
     return delivery.redelivered_events(_t(spark, d, "outgoing_events"), _log(spark, d))
 
 
 def round_trip_mismatches(spark: SparkSession, d: str) -> DataFrame:
+    """Outbox events whose name does not survive encoding and decoding."""
     return delivery.round_trip_mismatches(_t(spark, d, "outgoing_events"))
 
 
@@ -396,12 +440,14 @@ def consume_topic(spark: SparkSession, d: str) -> DataFrame:
 
 
 def consume_from_latest(spark: SparkSession, d: str) -> DataFrame:
+    """Consume audit.trail from the partition ends frozen at the job's first start."""
     work = run_dir(spark, "consume_from_latest")
     drain(streams.consume_from_latest(spark, table_path(d, "topic_records"), work, AUDIT_TOPIC, FIRST_START))
     return spark.read.parquet(f"{work}/out")
 
 
 def consume_rate_capped(spark: SparkSession, d: str) -> DataFrame:
+    """Drain every topic as a rate-capped stream, keeping record coordinates."""
     work = run_dir(spark, "consume_rate_capped")
     drain(streams.consume_all(spark, table_path(d, "topic_records"), work, max_files_per_trigger=1))
     return spark.read.parquet(f"{work}/out")
@@ -433,42 +479,49 @@ def custom_batch_processor(spark: SparkSession, d: str) -> DataFrame:
 
 
 def mirror_topics_to_table(spark: SparkSession, d: str) -> DataFrame:
+    """Copy every topic into a table stored by topic, with names decoded."""
     work = run_dir(spark, "mirror")
     drain(streams.mirror_topics(spark, table_path(d, "topic_records"), work))
     return spark.read.parquet(f"{work}/mirror").select(*LOG_COLUMNS, "name")
 
 
 def stream_topic_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Running row counts per topic, maintained as the archive streams in."""
     work = run_dir(spark, "topic_counts")
     drain(streams.topic_counts(spark, table_path(d, "topic_records"), work))
     return read_versioned(spark, f"{work}/counts")
 
 
 def stream_latest_offsets(spark: SparkSession, d: str) -> DataFrame:
+    """Each partition's end offset, maintained as the archive streams in."""
     work = run_dir(spark, "latest_offsets")
     drain(streams.latest_offsets_stream(spark, table_path(d, "topic_records"), work))
     return read_versioned(spark, f"{work}/latest")
 
 
 def stream_dedup_replays(spark: SparkSession, d: str) -> DataFrame:
+    """The archive streamed with each position emitted once."""
     work = run_dir(spark, "dedup_replays")
     drain(streams.dedup_replays(spark, table_path(d, "topic_records"), work))
     return spark.read.parquet(f"{work}/out").select(*LOG_COLUMNS)
 
 
 def stream_commit_positions(spark: SparkSession, d: str) -> DataFrame:
+    """Consume orders.created and store the next position per partition after every batch."""
     work = run_dir(spark, "commit_positions")
     drain(streams.commit_positions(spark, table_path(d, "topic_records"), work, MAIN_TOPIC))
     return read_versioned(spark, f"{work}/positions").select("topic", "partition", "position")
 
 
 def stream_dead_letter(spark: SparkSession, d: str) -> DataFrame:
+    """Decode the archive as it streams; undecodable rows go to a dead-letter table."""
     work = run_dir(spark, "dead_letter")
     drain(streams.dead_letter(spark, table_path(d, "topic_records"), work))
     return spark.read.parquet(f"{work}/dead_letter").select("topic", "partition", "offset", "value", "reason")
 
 
 def publish_event_stream(spark: SparkSession, d: str) -> DataFrame:
+    """Publish outbox events as a stream, one record per event id."""
     work = run_dir(spark, "publish_stream")
     archive = f"{work}/archive"
     drain(streams.publish_events(spark, table_path(d, "outgoing_events"), work, archive))

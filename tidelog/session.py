@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,12 +15,17 @@ def shared_dir(spark: SparkSession) -> str:
 
     Streaming checkpoints, frozen start positions and stored tables live there,
     so every executor sees them and they survive executor loss.  The setting is
-    read from the session and never invented here.
+    read from the session; only a single-machine (``local``) session without
+    one gets a fresh temporary folder.
     """
     base = spark.conf.get(CHECKPOINT_CONF, None)
     if not base:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         base = jdir.get() if jdir.isDefined() else None
+    if not base and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its own disk is the shared folder.
+        base = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(base)
     if not base:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder shared by the cluster"
