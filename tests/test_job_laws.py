@@ -57,3 +57,14 @@ def test_custom_processor_job(spark, odd_dir):
         key=repr,
     )
     assert got == want
+
+
+def test_scan_rejects_a_table_without_a_log_column(spark, small_dir, work):
+    import pytest
+
+    from tidelog.sources.archive import read_log
+
+    path = f"{work}/partial"
+    spark.read.parquet(f"{small_dir}/topic_records.parquet").drop("timestampType").write.parquet(path)
+    with pytest.raises(ValueError):
+        read_log(spark, path)

@@ -7,7 +7,6 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tests import brute
 from tidelog.functions import (
@@ -119,7 +118,6 @@ def test_payload_problem_order(spark):
     df = spark.createDataFrame([(None,), (b"",), (b"\xc3\x28",), (b"[1]",), (b"{}",)], "value binary")
     got = [r.p for r in df.select(payload_problem("value").alias("p")).collect()]
     assert got == ["null_value", "empty", "invalid_utf8", "not_json_object", None]
-    assert F is not None
 
 
 def test_staged_decoding_matches_column_form(spark, odd_dir):
