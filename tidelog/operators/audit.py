@@ -183,13 +183,14 @@ def partition_coverage(meta: DataFrame, log: DataFrame, cluster: str | None = No
 
 def payload_size_stats(log: DataFrame, standard_bytes: int = 47) -> DataFrame:
     """Payload size profile per topic over distinct records."""
-    size = F.length("value")
+    # Copies of a record have equal payloads, so only the size is deduplicated.
+    sized = records(log.select(*RECORD_KEY, F.length("value").alias("size")), "size")
+    size = F.col("size")
     return (
-        records(log, "value")
-        .groupBy("topic")
+        sized.groupBy("topic")
         .agg(
             F.count(F.lit(1)).alias("records"),
-            F.count_if(F.col("value").isNull()).alias("null_values"),
+            F.count_if(size.isNull()).alias("null_values"),
             F.coalesce(F.sum(size), F.lit(0)).cast("bigint").alias("value_bytes"),
             F.min(size).cast("int").alias("min_bytes"),
             F.max(size).cast("int").alias("max_bytes"),
@@ -236,10 +237,10 @@ def heavy_keys(log: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 def approx_payload_size_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate p50, p90, p99 payload size per topic (rank error 1/``accuracy``)."""
-    q = F.percentile_approx(F.length("value"), [0.5, 0.9, 0.99], accuracy)
+    q = F.percentile_approx(F.col("size"), [0.5, 0.9, 0.99], accuracy)
+    sized = log.where(F.col("value").isNotNull()).select(*RECORD_KEY, F.length("value").alias("size"))
     return (
-        records(log, "value")
-        .where(F.col("value").isNotNull())
+        records(sized, "size")
         .groupBy("topic")
         .agg(q.alias("q"))
         .select(
@@ -252,8 +253,13 @@ def approx_payload_size_quantiles(log: DataFrame, accuracy: int = 10000) -> Data
 
 
 def decoded_records(log: DataFrame) -> DataFrame:
-    """Distinct records with their decoded event name (null when undecodable)."""
-    return with_decoded(records(log, "value")).select(*RECORD_KEY, "name")
+    """Distinct records with their decoded event name (null when undecodable).
+
+    Names are decoded before replays collapse, so the deduplicating shuffle
+    carries names rather than payloads.
+    """
+    named = with_decoded(log.select(*RECORD_KEY, "value")).select(*RECORD_KEY, "name")
+    return records(named, "name")
 
 
 def duplicate_event_names(log: DataFrame) -> DataFrame:
@@ -268,7 +274,10 @@ def duplicate_event_names(log: DataFrame) -> DataFrame:
 
 
 def nonconforming_names(log: DataFrame) -> DataFrame:
-    """Records whose name is not a canonical lower-case UUID."""
-    return decoded_records(log).where(
-        F.col("name").isNotNull() & ~F.col("name").rlike(_CANONICAL_UUID)
-    )
+    """Records whose name is not a canonical lower-case UUID.
+
+    The filter runs before replays collapse, so only offending rows are shuffled.
+    """
+    named = with_decoded(log.select(*RECORD_KEY, "value")).select(*RECORD_KEY, "name")
+    odd = named.where(F.col("name").isNotNull() & ~F.col("name").rlike(_CANONICAL_UUID))
+    return records(odd, "name")

@@ -79,8 +79,10 @@ def topic_subscribe(spark: SparkSession, d: str) -> DataFrame:
 
 def decode_events(spark: SparkSession, d: str) -> DataFrame:
     """Every record's decoded name and whether its payload holds a JSON object."""
-    recs = with_decoded(offsets.records(_log(spark, d), "value"), problem="problem")
-    return recs.select(*RECORD_KEY, "name", F.col("problem").isNull().alias("decoded"))
+    decoded = with_decoded(_log(spark, d).select(*RECORD_KEY, "value"), problem="problem").select(
+        *RECORD_KEY, "name", F.col("problem").isNull().alias("decoded")
+    )
+    return offsets.records(decoded, "name", "decoded")
 
 
 def quarantine_bad_payloads(spark: SparkSession, d: str) -> DataFrame:
