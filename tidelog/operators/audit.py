@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidelog.functions.payload import with_decoded
 from tidelog.operators.hints import broadcast_if_small
 from tidelog.operators.offsets import records
-from tidelog.schemas import PARTITION_KEY, RECORD_KEY
+from tidelog.schemas import DEFAULT_RATE_PER_PARTITION, PARTITION_KEY, RECORD_KEY
 
 # Offsets per block for the ordered scans below.
 DEFAULT_BLOCK = 1 << 20
@@ -91,13 +91,13 @@ def duplicate_offset_rows(log: DataFrame) -> DataFrame:
     )
 
 
-def out_of_order_timestamps(log: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
-    """Records whose timestamp is earlier than that of some lower offset in the partition.
+def _with_seen(timed: DataFrame, block: int) -> DataFrame:
+    """Each record with ``seen``: the latest timestamp at a lower offset of its partition.
 
-    ``behind_us`` is the gap, in microseconds, to the latest timestamp seen at a
-    lower offset.  Rows without a timestamp (type -1) take no part.
+    ``timed`` holds one row per record with a ``timestamp``; ``seen`` is null
+    for a partition's first record.
     """
-    timed = records(log.where(_timed()), "timestamp").withColumn("block", F.expr(f"offset DIV {int(block)}"))
+    timed = timed.withColumn("block", F.expr(f"offset DIV {int(block)}"))
     in_block = (
         Window.partitionBy(*PARTITION_KEY, "block")
         .orderBy("offset")
@@ -109,10 +109,20 @@ def out_of_order_timestamps(log: DataFrame, block: int = DEFAULT_BLOCK) -> DataF
     carried = broadcast_if_small(
         blocks.select(*PARTITION_KEY, "block", F.max("block_max").over(earlier).alias("seen_before"))
     )
-    seen = F.greatest(F.col("seen_in_block"), F.col("seen_before"))
+    return local.join(carried, [*PARTITION_KEY, "block"]).withColumn(
+        "seen", F.greatest(F.col("seen_in_block"), F.col("seen_before"))
+    )
+
+
+def out_of_order_timestamps(log: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Records whose timestamp is earlier than that of some lower offset in the partition.
+
+    ``behind_us`` is the gap, in microseconds, to the latest timestamp seen at a
+    lower offset.  Rows without a timestamp (type -1) take no part.
+    """
+    timed = records(log.where(_timed()), "timestamp")
     return (
-        local.join(carried, [*PARTITION_KEY, "block"])
-        .withColumn("seen", seen)
+        _with_seen(timed, block)
         .where(F.col("timestamp") < F.col("seen"))
         .select(
             *RECORD_KEY,
@@ -122,6 +132,69 @@ def out_of_order_timestamps(log: DataFrame, block: int = DEFAULT_BLOCK) -> DataF
     )
 
 
+def late_record_share(log: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Per topic and day: create-time records, how many arrived late, and the worst delay.
+
+    A record is late when a lower offset of its partition carries a later
+    timestamp; its delay is the gap to the latest such timestamp.  Only
+    create-time records (type 0) count: log-append times follow offset order.
+    Days are those of the records' own timestamps (UTC session time).
+    """
+    created = records(log.where(F.col("timestampType") == 0), "timestamp")
+    behind = F.unix_micros("seen") - F.unix_micros("timestamp")
+    late = F.col("timestamp") < F.col("seen")
+    per_day = (
+        _with_seen(created, block)
+        .groupBy("topic", F.to_date("timestamp").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count(F.when(late, F.lit(1))).alias("late_records"),
+            F.max(F.when(late, behind)).alias("worst_behind_us"),
+        )
+    )
+    return per_day.select(
+        "topic",
+        "day",
+        "records",
+        "late_records",
+        (F.col("late_records") / F.col("records")).alias("late_share"),
+        "worst_behind_us",
+    )
+
+
+def topic_throughput(
+    log: DataFrame, rate_per_partition: int = DEFAULT_RATE_PER_PARTITION
+) -> DataFrame:
+    """Records and payload bytes per topic and minute, with the busiest partition's load.
+
+    Minutes are those of the records' timestamps; rows without a timestamp
+    (type -1) are left out.  ``over_cap`` flags minutes in which one partition
+    received more records than a consumer admitting ``rate_per_partition``
+    records per second per partition can take in a minute.  Only positions,
+    times and payload sizes travel through the deduplicating shuffle.
+    """
+    sized = log.where(_timed()).select(
+        *RECORD_KEY,
+        F.date_trunc("minute", "timestamp").alias("minute"),
+        F.coalesce(F.octet_length("value"), F.lit(0)).cast("long").alias("bytes"),
+    )
+    per_partition = (
+        records(sized, "minute", "bytes")
+        .groupBy(*PARTITION_KEY, "minute")
+        .agg(F.count(F.lit(1)).alias("records"), F.sum("bytes").alias("bytes"))
+    )
+    return (
+        per_partition.groupBy("topic", "minute")
+        .agg(
+            F.sum("records").alias("records"),
+            F.sum("bytes").alias("payload_bytes"),
+            F.count(F.lit(1)).alias("partitions"),
+            F.max("records").alias("max_partition_records"),
+        )
+        .withColumn("over_cap", F.col("max_partition_records") > F.lit(60 * int(rate_per_partition)))
+    )
+
+
 def partition_record_counts(log: DataFrame) -> DataFrame:
     """Distinct records per partition."""
     return log.select(*RECORD_KEY).distinct().groupBy(*PARTITION_KEY).agg(F.count(F.lit(1)).alias("records"))

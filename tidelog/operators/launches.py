@@ -205,3 +205,42 @@ def downtime_skipped_records(launches: DataFrame, log_df: DataFrame, cluster: st
         "topic",
         F.coalesce("skipped", F.lit(0).cast("bigint")).alias("skipped"),
     )
+
+
+def launch_effective_source(launches: DataFrame, meta: DataFrame) -> DataFrame:
+    """What each launch would actually read: its topic argument resolved against its cluster.
+
+    The topic argument is matched verbatim against the cluster's partition
+    metadata, so a comma-joined list, a padded or re-cased name resolves to
+    nothing.  ``partitions`` counts the partitions the launch would read and
+    ``leaderless`` those among them without an elected leader (null or -1);
+    ``reads`` holds when the launch passes its argument check and its topic
+    exists.
+    """
+    parts = (
+        meta.select("cluster", *PARTITION_KEY, "leader")
+        .groupBy("cluster", *PARTITION_KEY)
+        .agg(F.max(F.coalesce(F.col("leader"), F.lit(-1)) == -1).alias("no_leader"))
+        .groupBy("cluster", "topic")
+        .agg(
+            F.count(F.lit(1)).alias("partitions"),
+            F.count(F.when(F.col("no_leader"), F.lit(1))).alias("leaderless"),
+        )
+    )
+    checked = launch_validation(launches).select("launch_id", "runs", "topic")
+    resolved = (
+        launches.select("launch_id", "app_name", "cluster")
+        .join(checked, "launch_id")
+        .join(parts, ["cluster", "topic"], "left")
+    )
+    exists = F.col("partitions").isNotNull()
+    return resolved.select(
+        "launch_id",
+        "app_name",
+        "cluster",
+        "topic",
+        exists.alias("topic_exists"),
+        F.coalesce("partitions", F.lit(0).cast("bigint")).alias("partitions"),
+        F.coalesce("leaderless", F.lit(0).cast("bigint")).alias("leaderless"),
+        (F.col("runs") & exists).alias("reads"),
+    )

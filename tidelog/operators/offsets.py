@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelog.operators.hints import broadcast_if_small
 from tidelog.schemas import PARTITION_KEY, RECORD_KEY
 
 GROUP_KEY = ["group_id", "topic", "partition"]
+# Seconds per block for ordered scans over commit times.
+DEFAULT_TIME_BLOCK_S = 86_400
 
 
 def records(log: DataFrame, *columns: str) -> DataFrame:
@@ -192,20 +194,47 @@ def positions_as_of(commits: DataFrame, as_of) -> DataFrame:
     return latest.select(*GROUP_KEY, "last.offset", "last.committed_at")
 
 
-def offset_rewinds(commits: DataFrame) -> DataFrame:
+def _previous_time(per_time: DataFrame, value: str, block_seconds: int) -> DataFrame:
+    """Add ``prev_at`` and ``prev_value``: the latest earlier commit time of the same
+    (group, topic, partition) and its ``value``.
+
+    ``per_time`` holds one row per (group, topic, partition, committed_at).  The
+    ordered window runs inside time blocks of ``block_seconds``, so a group that
+    commits on one partition all week never lands whole in one task; a small
+    table of per-block last commits carries the answer across block borders.
+    """
+    blocked = per_time.withColumn("block", F.floor(F.unix_seconds("committed_at") / int(block_seconds)))
+    in_block = Window.partitionBy(*GROUP_KEY, "block").orderBy("committed_at")
+    local = blocked.select(
+        "*",
+        F.lag("committed_at").over(in_block).alias("local_at"),
+        F.lag(value).over(in_block).alias("local_value"),
+    )
+    last = blocked.groupBy(*GROUP_KEY, "block").agg(F.max(F.struct("committed_at", value)).alias("last"))
+    across = Window.partitionBy(*GROUP_KEY).orderBy("block")
+    carried = broadcast_if_small(
+        last.select(*GROUP_KEY, "block", F.lag("last").over(across).alias("before"))
+    )
+    first_in_block = F.col("local_at").isNull()
+    return (
+        local.join(carried, [*GROUP_KEY, "block"])
+        .withColumn("prev_at", F.when(first_in_block, F.col("before.committed_at")).otherwise(F.col("local_at")))
+        .withColumn("prev_value", F.when(first_in_block, F.col(f"before.{value}")).otherwise(F.col("local_value")))
+        .drop("block", "local_at", "local_value", "before")
+    )
+
+
+def offset_rewinds(commits: DataFrame, block_seconds: int = DEFAULT_TIME_BLOCK_S) -> DataFrame:
     """Commits that move a group's position backwards on a partition.
 
     The previous offset of a commit is the largest offset committed at the
     latest earlier commit time.  Commit times are first reduced to one row per
-    (group, partition, time), so the ordered window runs over distinct times.
+    (group, partition, time), so the ordered scan runs over distinct times.
     """
-    from pyspark.sql import Window
-
     usable = commits.where(F.col("offset") != -1).select(*GROUP_KEY, "committed_at", "offset").distinct()
     per_time = usable.groupBy(*GROUP_KEY, "committed_at").agg(F.max("offset").alias("top"))
-    w = Window.partitionBy(*GROUP_KEY).orderBy("committed_at")
-    previous = per_time.select(
-        *GROUP_KEY, "committed_at", F.lag("top").over(w).alias("previous_offset")
+    previous = _previous_time(per_time, "top", block_seconds).select(
+        *GROUP_KEY, "committed_at", F.col("prev_value").alias("previous_offset")
     )
     return (
         usable.join(previous, [*GROUP_KEY, "committed_at"])
@@ -214,6 +243,42 @@ def offset_rewinds(commits: DataFrame) -> DataFrame:
     )
 
 
+def commit_cadence(commits: DataFrame, block_seconds: int = DEFAULT_TIME_BLOCK_S) -> DataFrame:
+    """How regularly each group commits on each partition.
+
+    Per (group, topic, partition): distinct commits, first and last commit
+    time, the median interval between consecutive distinct commit times (the
+    smallest interval that at least half of the intervals do not exceed), and
+    the longest stall with the commits that bound it (the earliest one on
+    ties).  Intervals are in seconds; a partition committed at one time only
+    has none.
+    """
+    distinct = commits.select(*GROUP_KEY, "offset", "committed_at", "metadata").distinct()
+    per_time = distinct.groupBy(*GROUP_KEY, "committed_at").agg(F.count(F.lit(1)).alias("n"))
+    gap = (F.unix_micros("committed_at") - F.unix_micros("prev_at")) / F.lit(1_000_000.0)
+    stepped = _previous_time(per_time, "n", block_seconds).withColumn("gap_s", gap)
+    stall = F.min(
+        F.when(F.col("gap_s").isNotNull(), F.struct((-F.col("gap_s")).alias("neg"), "prev_at", "committed_at"))
+    )
+    summary = stepped.groupBy(*GROUP_KEY).agg(
+        F.sum("n").alias("commits"),
+        F.min("committed_at").alias("first_commit"),
+        F.max("committed_at").alias("last_commit"),
+        F.percentile_approx("gap_s", 0.5, 100_000).alias("median_interval_s"),
+        stall.alias("stall"),
+    )
+    return summary.select(
+        *GROUP_KEY,
+        "commits",
+        "first_commit",
+        "last_commit",
+        "median_interval_s",
+        (-F.col("stall.neg")).alias("longest_stall_s"),
+        F.col("stall.prev_at").alias("stall_from"),
+        F.col("stall.committed_at").alias("stall_to"),
+    )
+
+
 def store_positions(commits: DataFrame) -> DataFrame:
     """Fold commits into one position per (group, topic, partition).
 

@@ -160,6 +160,11 @@ def consumer_lag(spark: SparkSession, d: str) -> DataFrame:
     return offsets.consumer_lag(_t(spark, d, "committed_offsets"), _log(spark, d))
 
 
+def group_commit_cadence(spark: SparkSession, d: str) -> DataFrame:
+    """Per group and partition: commits, median interval between commits and the longest stall."""
+    return offsets.commit_cadence(_t(spark, d, "committed_offsets"))
+
+
 def invalid_committed_offsets(spark: SparkSession, d: str) -> DataFrame:
     """Commits that cannot be resumed from, with the first problem that applies."""
     return offsets.invalid_committed_offsets(_t(spark, d, "committed_offsets"), _log(spark, d))
@@ -250,6 +255,16 @@ def payload_size_stats(spark: SparkSession, d: str) -> DataFrame:
     return audit.payload_size_stats(_log(spark, d))
 
 
+def late_record_share(spark: SparkSession, d: str) -> DataFrame:
+    """Per topic and day: share of create-time records that arrived behind a lower offset, and the worst delay."""
+    return audit.late_record_share(_log(spark, d))
+
+
+def topic_throughput_by_minute(spark: SparkSession, d: str) -> DataFrame:
+    """Records and payload bytes per topic and minute, against the per-partition consumer cap."""
+    return audit.topic_throughput(_log(spark, d))
+
+
 def approx_distinct_keys(spark: SparkSession, d: str) -> DataFrame:
     """Estimated distinct keys per topic (HyperLogLog++)."""
     return audit.approx_distinct_keys(_log(spark, d))
@@ -353,6 +368,11 @@ def launch_validation(spark: SparkSession, d: str) -> DataFrame:
     return checked
 
 
+def launch_effective_source(spark: SparkSession, d: str) -> DataFrame:
+    """Whether each launch's topic argument names a topic of its cluster, and how many partitions it reads."""
+    return launches.launch_effective_source(_t(spark, d, "consumer_launches"), _t(spark, d, "partition_state"))
+
+
 def launch_bootstrap(spark: SparkSession, d: str) -> DataFrame:
     """Bootstrap server string each launch would connect with."""
     return launches.launch_bootstrap(_t(spark, d, "consumer_launches"), _t(spark, d, "broker_registrations"))
