@@ -37,3 +37,10 @@ def test_time_blocks(spark, folder, seconds):
     commits = read_table(spark, folder, "committed_offsets")
     assert_matches(offsets.offset_rewinds(commits, seconds), SQL["offset_rewinds"], folder)
     assert_matches(offsets.commit_cadence(commits, seconds), SQL["group_commit_cadence"], folder)
+
+
+@pytest.mark.parametrize("seconds", [60, 3600])
+def test_lag_time_blocks(spark, folder, seconds):
+    commits = read_table(spark, folder, "committed_offsets")
+    log = read_table(spark, folder, "topic_records")
+    assert_matches(offsets.lag_at_commits(commits, log, seconds), SQL["consumer_lag_over_time"], folder)

@@ -162,6 +162,36 @@ def late_record_share(log: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     )
 
 
+def tombstone_share(log: DataFrame) -> DataFrame:
+    """Per topic and day: keyed records, tombstones among them and their share.
+
+    A tombstone is a keyed record with a null payload, the delete marker that
+    compaction keeps for a while; ``unkeyed_nulls`` counts null payloads
+    without a key, which compaction cannot remove.  Days are those of the
+    record timestamps; records without one (type -1) fall under a null day.
+    """
+    flagged = log.select(
+        *RECORD_KEY,
+        F.when(_timed(), F.to_date("timestamp")).alias("day"),
+        F.col("key").isNotNull().alias("keyed"),
+        F.col("value").isNull().alias("null_value"),
+    )
+    per_day = (
+        records(flagged, "day", "keyed", "null_value")
+        .groupBy("topic", "day")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count(F.when(F.col("keyed"), F.lit(1))).alias("keyed_records"),
+            F.count(F.when(F.col("keyed") & F.col("null_value"), F.lit(1))).alias("tombstones"),
+            F.count(F.when(~F.col("keyed") & F.col("null_value"), F.lit(1))).alias("unkeyed_nulls"),
+        )
+    )
+    share = F.when(F.col("keyed_records") > 0, F.col("tombstones") / F.col("keyed_records"))
+    return per_day.select(
+        "topic", "day", "records", "keyed_records", "tombstones", share.alias("tombstone_share"), "unkeyed_nulls"
+    )
+
+
 def topic_throughput(
     log: DataFrame, rate_per_partition: int = DEFAULT_RATE_PER_PARTITION
 ) -> DataFrame:

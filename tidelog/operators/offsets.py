@@ -18,6 +18,8 @@ from tidelog.schemas import PARTITION_KEY, RECORD_KEY
 GROUP_KEY = ["group_id", "topic", "partition"]
 # Seconds per block for ordered scans over commit times.
 DEFAULT_TIME_BLOCK_S = 86_400
+# Seconds per block when records join the commit time line; records outnumber commits.
+DEFAULT_LAG_BLOCK_S = 3_600
 
 
 def records(log: DataFrame, *columns: str) -> DataFrame:
@@ -154,6 +156,65 @@ def consumer_lag(commits: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def lag_at_commits(
+    commits: DataFrame, log: DataFrame, block_seconds: int = DEFAULT_LAG_BLOCK_S
+) -> DataFrame:
+    """Each commit's lag behind the log end as it stood at the commit time.
+
+    ``log_end`` is 1 + the largest offset of the partition among records
+    timestamped at or before ``committed_at`` (create or log-append time; null
+    when there is none) and ``lag`` is ``log_end - offset``.  Commits of -1
+    carry no position and are left out.
+
+    Records and commits of a partition form one time line: records are first
+    reduced to the largest offset per distinct timestamp, then a running
+    maximum runs inside time blocks of ``block_seconds`` and a small table of
+    per-block maxima carries it across block borders.  No commit is ever
+    paired with the records before it.
+    """
+    usable = commits.where(F.col("offset") != -1).select(*GROUP_KEY, "offset", "committed_at").distinct()
+    wanted = broadcast_if_small(usable.select(*PARTITION_KEY).distinct())
+    marks = (
+        log.where(F.col("timestampType").isin(0, 1))
+        .join(wanted, PARTITION_KEY, "left_semi")
+        .groupBy(*PARTITION_KEY, F.col("timestamp").alias("at"))
+        .agg(F.max("offset").alias("mark"))
+    )
+    line = marks.select(
+        *PARTITION_KEY, "at", F.lit(0).alias("kind"), "mark",
+        F.lit(None).cast("string").alias("group_id"), F.lit(None).cast("bigint").alias("offset"),
+    ).unionByName(
+        usable.select(
+            *PARTITION_KEY, F.col("committed_at").alias("at"), F.lit(1).alias("kind"),
+            F.lit(None).cast("bigint").alias("mark"), "group_id", "offset",
+        )
+    ).withColumn("block", F.floor(F.unix_seconds("at") / int(block_seconds)))
+    # Records come before commits of the same instant: "at or before" includes them.
+    so_far = (
+        Window.partitionBy(*PARTITION_KEY, "block")
+        .orderBy("at", "kind")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    local = line.withColumn("in_block", F.max("mark").over(so_far)).where(F.col("kind") == 1)
+    blocks = line.groupBy(*PARTITION_KEY, "block").agg(F.max("mark").alias("block_max"))
+    earlier = Window.partitionBy(*PARTITION_KEY).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = broadcast_if_small(
+        blocks.select(*PARTITION_KEY, "block", F.max("block_max").over(earlier).alias("before"))
+    )
+    end = F.greatest(F.col("in_block"), F.col("before")) + 1
+    return (
+        local.join(carried, [*PARTITION_KEY, "block"])
+        .withColumn("log_end", end)
+        .select(
+            *GROUP_KEY,
+            F.col("at").alias("committed_at"),
+            "offset",
+            "log_end",
+            (F.col("log_end") - F.col("offset")).alias("lag"),
+        )
+    )
+
+
 def invalid_committed_offsets(commits: DataFrame, log: DataFrame) -> DataFrame:
     """Commits that cannot be resumed from, with the first problem that applies."""
     cols = [*GROUP_KEY, "offset", "committed_at"]

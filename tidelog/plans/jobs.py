@@ -160,6 +160,11 @@ def consumer_lag(spark: SparkSession, d: str) -> DataFrame:
     return offsets.consumer_lag(_t(spark, d, "committed_offsets"), _log(spark, d))
 
 
+def consumer_lag_over_time(spark: SparkSession, d: str) -> DataFrame:
+    """Every commit's lag behind the log end at the time it was made."""
+    return offsets.lag_at_commits(_t(spark, d, "committed_offsets"), _log(spark, d))
+
+
 def group_commit_cadence(spark: SparkSession, d: str) -> DataFrame:
     """Per group and partition: commits, median interval between commits and the longest stall."""
     return offsets.commit_cadence(_t(spark, d, "committed_offsets"))
@@ -260,6 +265,11 @@ def late_record_share(spark: SparkSession, d: str) -> DataFrame:
     return audit.late_record_share(_log(spark, d))
 
 
+def tombstone_share(spark: SparkSession, d: str) -> DataFrame:
+    """Per topic and day: share of null payloads among keyed records, and unkeyed nulls."""
+    return audit.tombstone_share(_log(spark, d))
+
+
 def topic_throughput_by_minute(spark: SparkSession, d: str) -> DataFrame:
     """Records and payload bytes per topic and minute, against the per-partition consumer cap."""
     return audit.topic_throughput(_log(spark, d))
