@@ -68,10 +68,9 @@ def test_mode_semantics(spark, odd_dir):
     lo = {(r.topic, r.partition): r.offset for r in earliest_offsets(log).collect()}
     for topic, partition, offset, fallback in earliest:
         assert (offset, fallback) == ((lo[(topic, partition)], False) if (topic, partition) in lo else (0, True))
-    import pytest
-
-    with pytest.raises(ValueError):
-        default_offsets(meta, log, None, "kc-west")
+    # A null mode names no offset: every partition falls back to 0.
+    nothing = _rows(default_offsets(meta, log, None, "kc-west"))
+    assert nothing == sorted((t, p, 0, True) for t, p, _, _ in latest)
 
 
 def test_store_is_order_free_and_idempotent(spark, odd_dir, work):

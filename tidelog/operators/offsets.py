@@ -7,6 +7,7 @@ partition cross the network; joins then pair small per-partition tables.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from tidelog.operators.hints import broadcast_if_small
 from tidelog.schemas import PARTITION_KEY, RECORD_KEY
 
+logger = logging.getLogger(__name__)
+
 GROUP_KEY = ["group_id", "topic", "partition"]
 # Seconds per block for ordered scans over commit times.
 DEFAULT_TIME_BLOCK_S = 86_400
@@ -85,8 +88,6 @@ def topic_partitions(
 
 
 def _mode_bounds(log: DataFrame, mode: str) -> DataFrame:
-    if mode is None:
-        raise ValueError("offset mode must not be None")
     if mode.lower() == "latest":
         return latest_offsets(log)
     # Any other mode, 'largest' included, means the earliest offset.
@@ -101,9 +102,15 @@ def default_offsets(
     ``mode`` equal to 'latest' in any case gives the next offset; every other
     value gives the first retained offset.  ``is_fallback`` marks partitions
     without rows in the log, which get 0.  Partitions found only in the log are
-    not listed.
+    not listed.  A null ``mode`` names no offset at all, so every partition
+    falls back to 0.
     """
     parts = cluster_partitions(meta, cluster)
+    if mode is None:
+        logger.warning("offset mode is null; every partition falls back to offset 0")
+        return parts.select(
+            *PARTITION_KEY, F.lit(0).cast("bigint").alias("offset"), F.lit(True).alias("is_fallback")
+        )
     topics = broadcast_if_small(parts.select("topic").distinct(), materialize=False)
     bounds = _mode_bounds(log.join(topics, "topic", "left_semi"), mode)
     return parts.join(bounds, PARTITION_KEY, "left").select(
