@@ -14,15 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelog.operators.hints import broadcast_if_small
-from tidelog.operators.offsets import earliest_offsets, records
+from tidelog.operators.offsets import earliest_offsets, log_end_at, records
 from tidelog.operators.topology import broker_list
 from tidelog.schemas import DEFAULT_BATCH_INTERVAL_MS, DEFAULT_RATE_PER_PARTITION, PARTITION_KEY
 
 log = logging.getLogger(__name__)
 
 _SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
-# Launch times per topic are gathered into one array; beyond this many the
-# broadcast of that lookup would not be small any more.
+# Launch times per topic are gathered into one broadcast array; beyond this
+# many the lookup would not be small any more and a time-line scan answers.
 MAX_LAUNCH_TIMES = 100_000
 
 
@@ -93,29 +93,9 @@ def _topic_launches(launches: DataFrame, cluster: str) -> DataFrame:
     )
 
 
-def launch_start_positions(
-    launches: DataFrame, meta: DataFrame, log_df: DataFrame, cluster: str
-) -> DataFrame:
-    """Start offset of each launch in every metadata partition of its topic.
-
-    ``smallest`` starts at the partition's first retained offset; any other
-    setting at 1 + the largest offset among rows timestamped before the
-    launch, or 0 (``is_fallback``) when there are none.
-
-    The "largest offset before time t" question is answered without pairing
-    every record with every launch: launch times split each topic's time line
-    into intervals, each record lands in exactly one interval, and a running
-    maximum over the few intervals gives every launch its answer.
-    """
-    tl = _topic_launches(launches, cluster).select(
-        "launch_id", "topic", "launched_at", _earliest_mode().alias("from_earliest")
-    )
-    parts = meta.where(F.col("cluster") == cluster).select(*PARTITION_KEY).distinct()
-    wanted = tl.join(parts, "topic")
-
-    n_times = tl.select("topic", "launched_at").distinct().count()
-    if n_times > MAX_LAUNCH_TIMES:
-        raise ValueError(f"{n_times} launch times exceed the lookup bound {MAX_LAUNCH_TIMES}")
+def _latest_before_by_intervals(tl: DataFrame, wanted: DataFrame, log_df: DataFrame):
+    """Records of the launched topics, and each launch partition's 1 + largest offset
+    timestamped before the launch, through launch-time intervals."""
     times = tl.groupBy("topic").agg(F.array_sort(F.collect_set("launched_at")).alias("times"))
     recs = log_df.join(F.broadcast(times.select("topic")), "topic", "left_semi")
     interval_max = (
@@ -138,11 +118,46 @@ def launch_start_positions(
         .groupBy("launch_id", "partition")
         .agg((F.max("top") + 1).alias("latest_before"))
     )
+    slots = launch_slot.join(latest_before, ["launch_id", "partition"], "left").select(
+        "launch_id", *PARTITION_KEY, "from_earliest", "latest_before"
+    )
+    return recs, slots
+
+
+def launch_start_positions(
+    launches: DataFrame, meta: DataFrame, log_df: DataFrame, cluster: str
+) -> DataFrame:
+    """Start offset of each launch in every metadata partition of its topic.
+
+    ``smallest`` starts at the partition's first retained offset; any other
+    setting at 1 + the largest offset among rows timestamped before the
+    launch, or 0 (``is_fallback``) when there are none.
+
+    The "largest offset before time t" question is answered without pairing
+    every record with every launch: launch times split each topic's time line
+    into intervals, each record lands in exactly one interval, and a running
+    maximum over the few intervals gives every launch its answer.  With more
+    than ``MAX_LAUNCH_TIMES`` launch times the same answer comes from a blocked
+    scan of the records' time line (``log_end_at``).
+    """
+    tl = _topic_launches(launches, cluster).select(
+        "launch_id", "topic", "launched_at", _earliest_mode().alias("from_earliest")
+    )
+    parts = meta.where(F.col("cluster") == cluster).select(*PARTITION_KEY).distinct()
+    wanted = tl.join(parts, "topic")
+
+    n_times = tl.select("topic", "launched_at").distinct().count()
+    if n_times > MAX_LAUNCH_TIMES:
+        recs = log_df.join(broadcast_if_small(tl.select("topic").distinct(), materialize=False), "topic", "left_semi")
+        slots = log_end_at(wanted, recs, "launched_at", inclusive=False).select(
+            "launch_id", *PARTITION_KEY, "from_earliest", F.col("log_end").alias("latest_before")
+        )
+    else:
+        recs, slots = _latest_before_by_intervals(tl, wanted, log_df)
     earliest = earliest_offsets(recs).withColumnRenamed("offset", "earliest")
     start = F.when(F.col("from_earliest"), F.col("earliest")).otherwise(F.col("latest_before"))
     return (
-        launch_slot.join(latest_before, ["launch_id", "partition"], "left")
-        .join(earliest, PARTITION_KEY, "left")
+        slots.join(earliest, PARTITION_KEY, "left")
         .select(
             "launch_id",
             *PARTITION_KEY,

@@ -163,6 +163,56 @@ def consumer_lag(commits: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def log_end_at(
+    probes: DataFrame,
+    log: DataFrame,
+    at: str,
+    inclusive: bool = True,
+    block_seconds: int = DEFAULT_LAG_BLOCK_S,
+) -> DataFrame:
+    """Add ``log_end`` to each probe row: 1 + the largest offset of its partition
+    among records timestamped at or before (``inclusive``) or strictly before its
+    time column ``at``; null when there is none.
+
+    ``probes`` carries ``topic``, ``partition`` and ``at``.  Records and probes of
+    a partition form one time line: records are first reduced to the largest
+    offset per distinct timestamp, then a running maximum runs inside time
+    blocks of ``block_seconds`` and a small table of per-block maxima carries
+    it across block borders.  No probe is ever paired with the records before
+    it, and no task holds more than one block of one partition.
+    """
+    wanted = broadcast_if_small(probes.select(*PARTITION_KEY).distinct())
+    marks = (
+        log.join(wanted, PARTITION_KEY, "left_semi")
+        .groupBy(*PARTITION_KEY, F.col("timestamp").alias("_at"))
+        .agg(F.max("offset").alias("_mark"))
+    )
+    # At one instant, records sort before probes when they count and after when not.
+    record_kind, probe_kind = (0, 1) if inclusive else (1, 0)
+    line = (
+        probes.withColumn("_at", F.col(at))
+        .withColumn("_kind", F.lit(probe_kind))
+        .unionByName(marks.withColumn("_kind", F.lit(record_kind)), allowMissingColumns=True)
+        .withColumn("_block", F.floor(F.unix_seconds("_at") / int(block_seconds)))
+    )
+    so_far = (
+        Window.partitionBy(*PARTITION_KEY, "_block")
+        .orderBy("_at", "_kind")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    local = line.withColumn("_in_block", F.max("_mark").over(so_far)).where(F.col("_kind") == probe_kind)
+    blocks = line.groupBy(*PARTITION_KEY, "_block").agg(F.max("_mark").alias("_block_max"))
+    earlier = Window.partitionBy(*PARTITION_KEY).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = broadcast_if_small(
+        blocks.select(*PARTITION_KEY, "_block", F.max("_block_max").over(earlier).alias("_before"))
+    )
+    return (
+        local.join(carried, [*PARTITION_KEY, "_block"])
+        .withColumn("log_end", F.greatest(F.col("_in_block"), F.col("_before")) + 1)
+        .drop("_at", "_kind", "_mark", "_block", "_in_block", "_before")
+    )
+
+
 def lag_at_commits(
     commits: DataFrame, log: DataFrame, block_seconds: int = DEFAULT_LAG_BLOCK_S
 ) -> DataFrame:
@@ -172,53 +222,11 @@ def lag_at_commits(
     timestamped at or before ``committed_at`` (create or log-append time; null
     when there is none) and ``lag`` is ``log_end - offset``.  Commits of -1
     carry no position and are left out.
-
-    Records and commits of a partition form one time line: records are first
-    reduced to the largest offset per distinct timestamp, then a running
-    maximum runs inside time blocks of ``block_seconds`` and a small table of
-    per-block maxima carries it across block borders.  No commit is ever
-    paired with the records before it.
     """
     usable = commits.where(F.col("offset") != -1).select(*GROUP_KEY, "offset", "committed_at").distinct()
-    wanted = broadcast_if_small(usable.select(*PARTITION_KEY).distinct())
-    marks = (
-        log.where(F.col("timestampType").isin(0, 1))
-        .join(wanted, PARTITION_KEY, "left_semi")
-        .groupBy(*PARTITION_KEY, F.col("timestamp").alias("at"))
-        .agg(F.max("offset").alias("mark"))
-    )
-    line = marks.select(
-        *PARTITION_KEY, "at", F.lit(0).alias("kind"), "mark",
-        F.lit(None).cast("string").alias("group_id"), F.lit(None).cast("bigint").alias("offset"),
-    ).unionByName(
-        usable.select(
-            *PARTITION_KEY, F.col("committed_at").alias("at"), F.lit(1).alias("kind"),
-            F.lit(None).cast("bigint").alias("mark"), "group_id", "offset",
-        )
-    ).withColumn("block", F.floor(F.unix_seconds("at") / int(block_seconds)))
-    # Records come before commits of the same instant: "at or before" includes them.
-    so_far = (
-        Window.partitionBy(*PARTITION_KEY, "block")
-        .orderBy("at", "kind")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    local = line.withColumn("in_block", F.max("mark").over(so_far)).where(F.col("kind") == 1)
-    blocks = line.groupBy(*PARTITION_KEY, "block").agg(F.max("mark").alias("block_max"))
-    earlier = Window.partitionBy(*PARTITION_KEY).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = broadcast_if_small(
-        blocks.select(*PARTITION_KEY, "block", F.max("block_max").over(earlier).alias("before"))
-    )
-    end = F.greatest(F.col("in_block"), F.col("before")) + 1
-    return (
-        local.join(carried, [*PARTITION_KEY, "block"])
-        .withColumn("log_end", end)
-        .select(
-            *GROUP_KEY,
-            F.col("at").alias("committed_at"),
-            "offset",
-            "log_end",
-            (F.col("log_end") - F.col("offset")).alias("lag"),
-        )
+    timed = log.where(F.col("timestampType").isin(0, 1))
+    return log_end_at(usable, timed, "committed_at", True, block_seconds).select(
+        *GROUP_KEY, "committed_at", "offset", "log_end", (F.col("log_end") - F.col("offset")).alias("lag")
     )
 
 
