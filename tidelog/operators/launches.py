@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelog.operators.hints import broadcast_if_small
-from tidelog.operators.offsets import earliest_offsets, log_end_at, records
+from tidelog.operators.offsets import earliest_offsets, log_end_at, records, running_before
 from tidelog.operators.topology import broker_list
 from tidelog.schemas import DEFAULT_BATCH_INTERVAL_MS, DEFAULT_RATE_PER_PARTITION, PARTITION_KEY
 
@@ -24,6 +24,9 @@ _SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 # Launch times per topic are gathered into one broadcast array; beyond this
 # many the lookup would not be small any more and a time-line scan answers.
 MAX_LAUNCH_TIMES = 100_000
+# Each record is checked against every downtime window of its topic; beyond
+# this many windows the time-line count answers instead.
+MAX_DOWNTIME_WINDOWS = 1_000
 
 
 def _has_topic() -> Column:
@@ -173,8 +176,11 @@ def downtime_skipped_records(launches: DataFrame, log_df: DataFrame, cluster: st
     For each launch L whose previous launch P of the same application read the
     same topic and stopped cleanly, the records timestamped in
     ``[P.stopped_at, L.launched_at)`` are skipped unless L starts at the
-    earliest offset.  Each record meets only the few downtime windows of its
-    own topic through a broadcast of the (small) window table.
+    earliest offset.  With up to ``MAX_DOWNTIME_WINDOWS`` windows each record
+    meets only the windows of its own topic through a broadcast of the window
+    table.  Beyond that, the count comes from the topic's time line as the
+    records before ``launched_at`` minus those before ``stopped_at``, so no
+    record is ever paired with a window.
     """
     tl = _topic_launches(launches, cluster)
     w = Window.partitionBy("app_name").orderBy("launched_at")
@@ -192,28 +198,25 @@ def downtime_skipped_records(launches: DataFrame, log_df: DataFrame, cluster: st
         & F.col("prev_stopped_at").isNotNull()
         & ~F.col("from_earliest")
     ).select("launch_id", "app_name", "topic", "prev_stopped_at", "launched_at")
-    lookup = broadcast_if_small(
-        windows.select(
-            "launch_id",
-            F.col("topic").alias("w_topic"),
-            "prev_stopped_at",
-            "launched_at",
-        ),
-        materialize=False,
-    )
-    topics = F.broadcast(lookup.select(F.col("w_topic").alias("topic")).distinct())
+    topics = broadcast_if_small(windows.select("topic").distinct(), materialize=False)
     timed_rows = log_df.where(F.col("timestampType").isin(0, 1)).join(topics, "topic", "left_semi")
     timed = records(timed_rows, "timestamp")
-    hits = (
-        timed.join(
-            lookup,
-            (F.col("topic") == F.col("w_topic"))
-            & (F.col("timestamp") >= F.col("prev_stopped_at"))
-            & (F.col("timestamp") < F.col("launched_at")),
+    if windows.count() <= MAX_DOWNTIME_WINDOWS:
+        lookup = F.broadcast(
+            windows.select("launch_id", F.col("topic").alias("w_topic"), "prev_stopped_at", "launched_at")
         )
-        .groupBy("launch_id")
-        .agg(F.count(F.lit(1)).alias("skipped"))
-    )
+        hits = (
+            timed.join(
+                lookup,
+                (F.col("topic") == F.col("w_topic"))
+                & (F.col("timestamp") >= F.col("prev_stopped_at"))
+                & (F.col("timestamp") < F.col("launched_at")),
+            )
+            .groupBy("launch_id")
+            .agg(F.count(F.lit(1)).alias("skipped"))
+        )
+    else:
+        hits = _skipped_by_time_line(windows, timed)
     return windows.join(hits, "launch_id", "left").select(
         "launch_id",
         "app_name",
@@ -222,6 +225,27 @@ def downtime_skipped_records(launches: DataFrame, log_df: DataFrame, cluster: st
     )
 
 
+def _skipped_by_time_line(windows: DataFrame, timed: DataFrame) -> DataFrame:
+    """Per window, the records of its topic in ``[prev_stopped_at, launched_at)``
+    as the difference of two running counts on the topic's time line."""
+    probes = windows.select(
+        "launch_id", "topic", F.col("prev_stopped_at").alias("_t"), F.lit(False).alias("_end")
+    ).unionByName(
+        windows.select("launch_id", "topic", F.col("launched_at").alias("_t"), F.lit(True).alias("_end"))
+    )
+    marks = timed.groupBy("topic", F.col("timestamp").alias("_at")).agg(F.count(F.lit(1)).alias("_mark"))
+    before = running_before(probes, marks, ["topic"], "_t", "sum", inclusive=False)
+    counts = before.groupBy("launch_id").agg(
+        F.max(F.when(F.col("_end"), F.col("_upto"))).alias("_to"),
+        F.max(F.when(~F.col("_end"), F.col("_upto"))).alias("_from"),
+    )
+    return (
+        counts.join(windows.select("launch_id", "prev_stopped_at", "launched_at"), "launch_id")
+        .where(F.col("launched_at") > F.col("prev_stopped_at"))
+        .select("launch_id", (F.col("_to") - F.col("_from")).cast("bigint").alias("skipped"))
+    )
+
+
 def launch_effective_source(launches: DataFrame, meta: DataFrame) -> DataFrame:
     """What each launch would actually read: its topic argument resolved against its cluster.
 

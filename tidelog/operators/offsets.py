@@ -163,56 +163,85 @@ def consumer_lag(commits: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def log_end_at(
+def running_before(
     probes: DataFrame,
-    log: DataFrame,
+    marks: DataFrame,
+    keys: list[str],
     at: str,
+    how: str,
     inclusive: bool = True,
     block_seconds: int = DEFAULT_LAG_BLOCK_S,
 ) -> DataFrame:
-    """Add ``log_end`` to each probe row: 1 + the largest offset of its partition
-    among records timestamped at or before (``inclusive``) or strictly before its
-    time column ``at``; null when there is none.
-
-    ``probes`` carries ``topic``, ``partition`` and ``at``.  Records and probes of
-    a partition form one time line: records are first reduced to the largest
-    offset per distinct timestamp, then a running maximum runs inside time
-    blocks of ``block_seconds`` and a small table of per-block maxima carries
-    it across block borders.  No probe is ever paired with the records before
-    it, and no task holds more than one block of one partition.
+    """Add ``_upto`` to each probe row: the ``max`` or ``sum`` (``how``) of
+    ``_mark`` over the marks of the same ``keys`` timed at or before
+    (``inclusive``) or strictly before the probe's time column ``at``.
+
+    ``marks`` carries ``keys``, ``_at`` and ``_mark`` with one row per key and
+    instant.  Marks and probes of a key form one time line: a running
+    aggregate runs inside time blocks of ``block_seconds`` and a small table of
+    per-block totals carries it across block borders.  No probe is ever paired
+    with the marks before it, and no task holds more than one block of one key.
+    Probes without a time get no row.
     """
-    wanted = broadcast_if_small(probes.select(*PARTITION_KEY).distinct())
-    marks = (
-        log.join(wanted, PARTITION_KEY, "left_semi")
-        .groupBy(*PARTITION_KEY, F.col("timestamp").alias("_at"))
-        .agg(F.max("offset").alias("_mark"))
-    )
-    # At one instant, records sort before probes when they count and after when not.
-    record_kind, probe_kind = (0, 1) if inclusive else (1, 0)
+    agg = {"max": F.max, "sum": F.sum}[how]
+    # At one instant, marks sort before probes when they count and after when not.
+    mark_kind, probe_kind = (0, 1) if inclusive else (1, 0)
     line = (
         probes.withColumn("_at", F.col(at))
         .withColumn("_kind", F.lit(probe_kind))
-        .unionByName(marks.withColumn("_kind", F.lit(record_kind)), allowMissingColumns=True)
+        .unionByName(marks.withColumn("_kind", F.lit(mark_kind)), allowMissingColumns=True)
         .withColumn("_block", F.floor(F.unix_seconds("_at") / int(block_seconds)))
     )
     so_far = (
-        Window.partitionBy(*PARTITION_KEY, "_block")
+        Window.partitionBy(*keys, "_block")
         .orderBy("_at", "_kind")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = line.withColumn("_in_block", F.max("_mark").over(so_far)).where(F.col("_kind") == probe_kind)
-    blocks = line.groupBy(*PARTITION_KEY, "_block").agg(F.max("_mark").alias("_block_max"))
-    earlier = Window.partitionBy(*PARTITION_KEY).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    local = line.withColumn("_in_block", agg("_mark").over(so_far)).where(F.col("_kind") == probe_kind)
+    blocks = line.groupBy(*keys, "_block").agg(agg("_mark").alias("_block_total"))
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = broadcast_if_small(
-        blocks.select(*PARTITION_KEY, "_block", F.max("_block_max").over(earlier).alias("_before"))
+        blocks.select(*keys, "_block", agg("_block_total").over(earlier).alias("_before"))
     )
+    if how == "max":
+        upto = F.greatest(F.col("_in_block"), F.col("_before"))
+    else:
+        upto = F.coalesce(F.col("_in_block"), F.lit(0)) + F.coalesce(F.col("_before"), F.lit(0))
     return (
-        local.join(carried, [*PARTITION_KEY, "_block"])
-        .withColumn("log_end", F.greatest(F.col("_in_block"), F.col("_before")) + 1)
+        local.join(carried, [*keys, "_block"])
+        .withColumn("_upto", upto)
         .drop("_at", "_kind", "_mark", "_block", "_in_block", "_before")
     )
 
 
+def log_end_at(
+    probes: DataFrame,
+    log: DataFrame,
+    at: str,
+    inclusive: bool = True,
+    block_seconds: int = DEFAULT_LAG_BLOCK_S,
+) -> DataFrame:
+    """Add ``log_end`` to each probe row: 1 + the largest offset of its partition
+    among records timestamped at or before (``inclusive``) or strictly before its
+    time column ``at``; null when there is none.
+
+    ``probes`` carries ``topic``, ``partition`` and ``at``.  Records are first
+    reduced to the largest offset per partition and distinct timestamp, then a
+    blocked running maximum (``running_before``) answers every probe.
+    """
+    wanted = broadcast_if_small(probes.select(*PARTITION_KEY).distinct())
+    marks = (
+        log.join(wanted, PARTITION_KEY, "left_semi")
+        .groupBy(*PARTITION_KEY, F.col("timestamp").alias("_at"))
+        .agg(F.max("offset").alias("_mark"))
+    )
+    return (
+        running_before(probes, marks, PARTITION_KEY, at, "max", inclusive, block_seconds)
+        .withColumn("log_end", F.col("_upto") + 1)
+        .drop("_upto")
+    )
+
+
 def lag_at_commits(
     commits: DataFrame, log: DataFrame, block_seconds: int = DEFAULT_LAG_BLOCK_S
 ) -> DataFrame:
