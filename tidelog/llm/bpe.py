@@ -29,7 +29,7 @@ from tidelog.llm.rows import add_columns
 SHORT_WORD = 64
 
 #: Words whose tokens a task remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
 
 NO_MERGE = 1 << 60
 
@@ -63,28 +63,31 @@ class BpeCodec:
         self.tokens = [""] * (1 + max([*self.vocabulary.values(), *self.special.values()]))
         for token, number in [*self.vocabulary.items(), *self.special.items()]:
             self.tokens[number] = token
-        self.merges: dict[tuple[int, int], tuple[int, int]] = {}
+        self.ranks: dict[tuple[int, int], int] = {}
+        self.merged: list[int] = []
         for rank, (left, right) in enumerate(model["merges"]):
-            pair = self.vocabulary[left], self.vocabulary[right]
-            self.merges[pair] = rank, self.vocabulary[left + right]
+            self.ranks[self.vocabulary[left], self.vocabulary[right]] = rank
+            self.merged.append(self.vocabulary[left + right])
         split = next(p["pattern"]["Regex"] for p in parts["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(split)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.characters = byte_characters()
+        characters = byte_characters()
+        self.inner_bytes = [self.vocabulary.get(c) for c in characters]
+        self.last_bytes = [self.vocabulary.get(c + self.suffix) for c in characters]
         self.remembered: dict[str, list[int]] = {}
 
     def merge_short(self, parts: list[int]) -> list[int]:
         """Merge the parts of a short word in an array of boundaries and ranks."""
-        merges = self.merges
-        ranks = [merges.get(pair, (NO_MERGE, 0))[0] for pair in zip(parts, parts[1:])]
+        rank_of = self.ranks.get
+        ranks = [rank_of(pair, NO_MERGE) for pair in zip(parts, parts[1:])]
         while ranks and (least := min(ranks)) < NO_MERGE:
             i = ranks.index(least)
-            parts[i : i + 2] = [merges[parts[i], parts[i + 1]][1]]
-            del ranks[i]
+            parts[i] = self.merged[least]
+            del parts[i + 1], ranks[i]
             if i:
-                ranks[i - 1] = merges.get((parts[i - 1], parts[i]), (NO_MERGE, 0))[0]
+                ranks[i - 1] = rank_of((parts[i - 1], parts[i]), NO_MERGE)
             if i < len(ranks):
-                ranks[i] = merges.get((parts[i], parts[i + 1]), (NO_MERGE, 0))[0]
+                ranks[i] = rank_of((parts[i], parts[i + 1]), NO_MERGE)
         return parts
 
     def merge_long(self, parts: list[int]) -> list[int]:
@@ -94,17 +97,17 @@ class BpeCodec:
         heap = []
 
         def offer(i: int) -> None:
-            if i >= 0 and after[i] >= 0 and (merge := self.merges.get((parts[i], parts[after[i]]))):
-                heapq.heappush(heap, (merge[0], i, parts[i], parts[after[i]], merge[1]))
+            if i >= 0 and after[i] >= 0 and (rank := self.ranks.get((parts[i], parts[after[i]]))) is not None:
+                heapq.heappush(heap, (rank, i, parts[i], parts[after[i]]))
 
         for i in range(len(parts)):
             offer(i)
         while heap:
-            _, i, left, right, merged = heapq.heappop(heap)
+            rank, i, left, right = heapq.heappop(heap)
             j = after[i]
             if parts[i] != left or j < 0 or parts[j] != right:
                 continue
-            parts[i], parts[j] = merged, -1
+            parts[i], parts[j] = self.merged[rank], -1
             after[i] = after[j]
             if after[j] >= 0:
                 before[after[j]] = i
@@ -115,16 +118,18 @@ class BpeCodec:
 
     def encode_word(self, word: str) -> list[int]:
         """Token ids of one word; bytes that the vocabulary lacks are left out."""
-        characters = [self.characters[b] for b in word.encode("utf-8")]
-        characters[-1] += self.suffix
-        parts = [self.vocabulary[c] for c in characters if c in self.vocabulary]
+        *inner, last = word.encode("utf-8")
+        parts = [self.inner_bytes[b] for b in inner]
+        parts.append(self.last_bytes[last])
+        if None in parts:
+            parts = [part for part in parts if part is not None]
         return (self.merge_short if len(parts) <= SHORT_WORD else self.merge_long)(parts)
 
     def encode_spaceless(self, text: str) -> list[int]:
         """Token ids of a text that holds neither white space nor a special token."""
         lowered = normalize("NFC", text).replace("Σ", "σ").lower()
         ids: list[int] = []
-        for word in self.words.findall(lowered):
+        for word in [lowered] if lowered.isalpha() else self.words.findall(lowered):
             tokens = self.remembered.get(word)
             if tokens is None:
                 tokens = self.encode_word(word)
