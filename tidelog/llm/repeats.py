@@ -16,6 +16,7 @@ chunk are streamed through it to locate every occurrence.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import ahocorasick
@@ -39,13 +40,16 @@ INVERSE = pow(BASE, -1, 1 << 64)
 
 @dataclass
 class Windows:
-    """Hashes of consecutive windows of a text, and the stretches that share an anchor."""
+    """Consecutive windows of a text, as stretches that share an anchor.
 
-    hashes: np.ndarray
-    stretch_starts: np.ndarray
-    stretch_sizes: np.ndarray
+    ``hashes`` and ``stretches`` work out the hashes of single windows and of
+    whole stretches, as long as the hasher holds this text.
+    """
+
+    sizes: np.ndarray
     anchors: np.ndarray
-    stretches: np.ndarray
+    hashes: Callable[[], np.ndarray]
+    stretches: Callable[[], np.ndarray]
 
 
 def powers(of: int, count: int) -> np.ndarray:
@@ -84,6 +88,13 @@ def smallest_places(values: np.ndarray, width: int) -> np.ndarray:
     return places
 
 
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values stand in the sorted array ``known``."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def find_windows(words: list[bytes], size: int, hasher: SpanHasher) -> Windows:
     """Windows of ``size`` words with their anchors; ``words`` holds at least one window."""
     joined = b" ".join(words)
@@ -96,8 +107,12 @@ def find_windows(words: list[bytes], size: int, hasher: SpanHasher) -> Windows:
     places = smallest_places(phrases, size - phrase + 1)
     first = np.flatnonzero(np.concatenate([[True], places[1:] != places[:-1]]))
     sizes = np.diff(np.append(first, count))
-    stretches = hasher.spans(starts[first], ends[first + sizes + size - 2])
-    return Windows(hasher.spans(starts[:count], ends[size - 1 :]), first, sizes, phrases[places[first]], stretches)
+    return Windows(
+        sizes,
+        phrases[places[first]],
+        lambda: hasher.spans(starts[:count], ends[size - 1 :]),
+        lambda: hasher.spans(starts[first], ends[first + sizes + size - 2]),
+    )
 
 
 def pieces(words: list[bytes], size: int, hasher: SpanHasher):
@@ -106,46 +121,60 @@ def pieces(words: list[bytes], size: int, hasher: SpanHasher):
         yield at, find_windows(words[at : at + PIECE_WORDS + size - 1], size, hasher)
 
 
+def counted(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct rows of a matrix and how often each occurs."""
+    rows = rows[np.lexsort(rows.T)]
+    new = np.flatnonzero(np.concatenate([[True], (rows[1:] != rows[:-1]).any(1)])[: len(rows)])
+    return rows[new], np.diff(np.append(new, len(rows)))
+
+
 def anchor_rows(batches, size: int, schema: pa.Schema):
-    """One row for every stretch of windows: chunk, anchor and hash of the stretch."""
+    """Stretches of windows: chunk, anchor, hash of the stretch, and how often a batch holds them."""
     hasher = SpanHasher()
     for batch in batches:
+        found = [np.zeros((0, 3), np.int64)]
         for at in range(0, batch.num_rows, SLICE_ROWS):
             part = batch.slice(at, SLICE_ROWS)
-            columns = [[np.zeros(0, np.int32)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]]
             for chunk, text in zip(part.column(CHUNK).to_pylist(), part.column(VALUE).to_pylist(), strict=True):
-                for _, found in pieces((text or b"").split(), size, hasher):
-                    columns[0].append(np.full(len(found.anchors), chunk, np.int32))
-                    columns[1].append(found.anchors)
-                    columns[2].append(found.stretches)
-            yield record_batch(schema, [np.concatenate(column) for column in columns])
+                for _, windows in pieces((text or b"").split(), size, hasher):
+                    owner = np.full(len(windows.anchors), chunk)
+                    found.append(np.stack([owner, windows.anchors, windows.stretches()], axis=1))
+        rows, times = counted(np.concatenate(found))
+        yield record_batch(schema, [rows[:, 0].astype(np.int32), rows[:, 1], rows[:, 2], times])
 
 
 def disputed_windows(docs: pa.Table, anchors: pa.Table, size: int, schema: pa.Schema) -> pa.Table:
     """Windows of one chunk whose anchors stand in differing stretches, each once with its count."""
-    wanted = anchors.column("anchor").to_numpy()
+    wanted = np.sort(anchors.column("anchor").to_numpy())
     hasher, found = SpanHasher(), [np.zeros((0, 2), np.int64)]
     for text in docs.column(VALUE).to_pylist() if len(wanted) else []:
         for _, windows in pieces((text or b"").split(), size, hasher):
-            chosen = np.repeat(np.isin(windows.anchors, wanted), windows.stretch_sizes)
-            owners = np.repeat(windows.anchors, windows.stretch_sizes)
-            found.append(np.stack([owners[chosen], windows.hashes[chosen]], axis=1))
-    rows = np.concatenate(found)
-    rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
-    new = np.flatnonzero(np.concatenate([[True], (rows[1:] != rows[:-1]).any(1)])[: len(rows)])
-    counts = np.diff(np.append(new, len(rows)))
+            wanted_here = among(windows.anchors, wanted)
+            if wanted_here.any():
+                chosen = np.repeat(wanted_here, windows.sizes)
+                owners = np.repeat(windows.anchors, windows.sizes)
+                found.append(np.stack([owners[chosen], windows.hashes()[chosen]], axis=1))
+    rows, times = counted(np.concatenate(found))
     chunk = (docs if len(docs) else anchors).column(CHUNK)[0].as_py()
-    columns = [np.full(len(new), chunk, np.int32), rows[new, 0], rows[new, 1], counts]
-    return pa.Table.from_batches([record_batch(schema, columns)])
+    return pa.Table.from_batches([record_batch(schema, [np.full(len(rows), chunk, np.int32), rows[:, 0], rows[:, 1], times])])
 
 
-def recurring_spans(words: list[bytes], size: int, hasher, whole: np.ndarray, single: np.ndarray) -> list[tuple[int, int]]:
+@dataclass
+class Confirmed:
+    """What is known to recur in a chunk: anchors of whole stretches, and single windows with their anchors."""
+
+    whole: np.ndarray
+    single: np.ndarray
+    single_anchors: np.ndarray
+
+
+def recurring_spans(words: list[bytes], size: int, hasher: SpanHasher, confirmed: Confirmed) -> list[tuple[int, int]]:
     """Longest spans of words that recurring windows cover without a gap."""
     covered = np.zeros(max(0, len(words) - size + 1) + 2, bool)
     for at, windows in pieces(words, size, hasher):
-        known = np.repeat(np.isin(windows.anchors, whole), windows.stretch_sizes)
-        if len(single):
-            known |= np.isin(windows.hashes, single)
+        known = np.repeat(among(windows.anchors, confirmed.whole), windows.sizes)
+        if among(windows.anchors, confirmed.single_anchors).any():
+            known |= among(windows.hashes(), confirmed.single)
         covered[at + 1 : at + 1 + len(known)] = known
     edges = np.flatnonzero(covered[1:] != covered[:-1]).tolist()
     spans: list[tuple[int, int]] = []
@@ -166,14 +195,17 @@ def word_codes(words: list[bytes], vocabulary: dict[bytes, int]) -> str:
 def cut_passages(docs: pa.Table, known: pa.Table, size: int) -> list[tuple[str, int, int]]:
     """For each document of a chunk the text without recurring passages, its words and how many went."""
     windows = known.column("window")
-    whole = known.filter(windows.is_null()).column("anchor").to_numpy()
-    single = windows.drop_null().to_numpy()
+    confirmed = Confirmed(
+        np.sort(known.filter(windows.is_null()).column("anchor").to_numpy()),
+        np.sort(windows.drop_null().to_numpy()),
+        np.unique(known.filter(windows.is_valid()).column("anchor").to_numpy()),
+    )
     texts = [(text or b"").split() for text in docs.column(VALUE).to_pylist()]
     hasher = SpanHasher()
     passages = {}
-    if len(whole) or len(single):
+    if len(known):
         for words in texts:
-            for a, b in recurring_spans(words, size, hasher, whole, single):
+            for a, b in recurring_spans(words, size, hasher, confirmed):
                 passages[tuple(words[a:b])] = b - a
     vocabulary = {word: i for i, word in enumerate(dict.fromkeys(w for p in passages for w in p), start=1)}
     automaton = ahocorasick.Automaton()
@@ -207,12 +239,12 @@ def remove_repeats(docs: DataFrame, window_words: int = 35) -> DataFrame:
     chunked = in_chunks(docs, CHUNK_DOCS)
     texts = chunked.select(CHUNK, utf8("text").alias(VALUE))
 
-    ddl = f"`{CHUNK}` int, anchor long, stretch long"
+    ddl = f"`{CHUNK}` int, anchor long, stretch long, n long"
     schema = arrow_schema(ddl)
     rows = written(texts.mapInArrow(lambda batches: anchor_rows(batches, window_words, schema), ddl), "repeats")
     recurring = (
         rows.groupBy("anchor")
-        .agg(F.count("*").alias("n"), (F.min("stretch") != F.max("stretch")).alias("disputed"))
+        .agg(F.sum("n").alias("n"), (F.min("stretch") != F.max("stretch")).alias("disputed"))
         .where(F.col("n") > 1)
         .drop("n")
     )
