@@ -49,14 +49,14 @@ def test_toxicity_of_unseen_texts_and_spellings(spark, docs):
                 words[rnd.randrange(40)] = rnd.choice(bad)
         rows.append((i, " ".join(words), int(i % 3 == 0)))
     made = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = fit_toxicity(made.where("doc_id < 400"))
+    model = fit_toxicity(made.where("doc_id < 400"), made)
     found = score_toxicity(made.where("doc_id >= 400"), model).collect()
     assert sum(row["toxic"] == row["is_toxic"] for row in found) >= 0.95 * len(found)
     misspelt = spark.createDataFrame([(1, "toka snorkwitt rime"), (2, "toka rimeto rime")], "doc_id long, text string")
     scores = {row["doc_id"]: row["toxicity"] for row in score_toxicity(misspelt, model).collect()}
     assert scores[1] > scores[2]
     assert all(0 <= row["toxicity"] <= 1 for row in score_toxicity(docs, model).collect())
-    assert all(row["is_toxic"] == 0 for row in score_toxicity(docs, fit_toxicity(made.where("toxic = 0"))).collect())
+    assert all(row["is_toxic"] == 0 for row in score_toxicity(docs, fit_toxicity(made, made.where("toxic = 0"))).collect())
 
 
 @pytest.fixture(scope="module")

@@ -71,7 +71,8 @@ def fit_languages(
     known = labelled.where(F.col("lang").isNotNull()).select("doc_id", "lang")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= docs_per_language)
-    texts = labelled.select("doc_id", "text", "lang").join(chosen.select("doc_id").distinct(), "doc_id", "left_semi")
+    ids = F.broadcast(chosen.select("doc_id").distinct())
+    texts = labelled.select("doc_id", "text", "lang").join(ids, "doc_id", "left_semi")
     top = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     counts = count_words(texts.where(F.col("lang").isNotNull())).withColumn("place", F.row_number().over(top))
     rows = counts.where(F.col("place") <= words_per_language).select("lang", "word", "n").toArrow().to_pylist()

@@ -17,6 +17,7 @@ from collections import Counter
 from dataclasses import dataclass
 from math import exp, log, log10
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tidelog.llm.rows import CHUNK, VALUE, arrow_schema, in_chunks, record_batch, utf8, written
 
-CHUNK_DOCS = 4_000
+CHUNK_DOCS = 6_000
 
 #: Marks the end of a text among the counted words; no word holds a space.
 END = " "
@@ -91,7 +92,7 @@ def word_likelihood(subwords: Subwords, word: str) -> float:
             score = pieces.get(marked[start:end])
             if score is not None:
                 paths.append(forward[start] + score)
-        if marked[end - 1] not in pieces:
+        if not paths:
             paths.append(forward[end - 1] + len(marked[end - 1].encode()) * subwords.unlisted_byte)
         best = max(paths)
         forward.append(best + log(sum([exp(path - best) for path in paths])) if len(paths) > 1 else best)
@@ -129,12 +130,11 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: bytes) -> DataFra
         return pa.Table.from_batches([record_batch(count_schema, [[chunk] * len(words), words, [counts[w] for w in words]])])
 
     counted = written(chunked.groupBy(CHUNK).applyInArrow(count, count_ddl), "likelihood")
-    learned = counted.where(F.col("n") > 0)
-    texts = learned.where(F.col("word") == END).agg(F.sum("n")).first()[0] or 0
-    pieces = count_pieces(learned.where(F.col("word") != END), vocabulary)
+    totals = written(counted.groupBy("word").agg(F.sum("n").alias("n")), "likelihood")
+    texts = totals.where(F.col("word") == END).agg(F.sum("n")).first()[0] or 0
+    pieces = count_pieces(totals.where((F.col("word") != END) & (F.col("n") > 0)), vocabulary)
     shared = docs.sparkSession.sparkContext.broadcast(weigh_pieces(vocabulary, pieces, texts))
 
-    totals = counted.groupBy("word").agg(F.sum("n").alias("total"))
     total_ddl = "word string, total long, lattice double"
     total_schema = arrow_schema(total_ddl)
 
@@ -143,7 +143,7 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: bytes) -> DataFra
             scores = [shared.value.end if w == END else word_likelihood(shared.value, w) for w in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], schema=total_schema)
 
-    weighed = written(totals.mapInArrow(weigh, total_ddl), "likelihood")
+    weighed = written(totals.withColumnRenamed("n", "total").mapInArrow(weigh, total_ddl), "likelihood")
     all_tokens, distinct = weighed.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count_if(F.col("total") > 0)).first()
     looked_up = counted.select(CHUNK, "word").join(weighed, "word")
 
@@ -151,15 +151,14 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: bytes) -> DataFra
     schema = arrow_schema(ddl)
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        found = right.select(["word", "total", "lattice"]).to_pydict()
-        values = {
-            word: (n > 0, log10(n + 1), lattice / log(10))
-            for word, n, lattice in zip(found["word"], found["total"], found["lattice"], strict=True)
-        }
+        place = {word: i for i, word in enumerate(right.column("word").to_pylist())}
+        times, lattice = right.column("total").to_numpy(), right.column("lattice").to_numpy() / log(10)
+        counts = np.log10(times + 1)
         rows = []
         for doc_id, text in zip(left.column("doc_id").to_pylist(), left.column(VALUE).to_pylist(), strict=True):
-            known, counts, lattice = zip(*map(values.__getitem__, [*split_words(text), END]), strict=True)
-            rows.append((doc_id, len(known), sum(known), sum(counts), sum(lattice)))
+            words = [*split_words(text), END]
+            at = np.fromiter(map(place.__getitem__, words), np.int64, len(words))
+            rows.append((doc_id, len(at), int((times[at] > 0).sum()), float(counts[at].sum()), float(lattice[at].sum())))
         return pa.Table.from_batches([record_batch(schema, list(zip(*rows, strict=True)) or [[]] * 5)])
 
     scored = chunked.groupBy(CHUNK).cogroup(looked_up.groupBy(CHUNK)).applyInArrow(score, ddl)

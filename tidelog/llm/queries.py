@@ -79,7 +79,7 @@ def toxic_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = id_remainder("doc_id", 4) == 2
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read(spark, tables_dir, "labels").select("doc_id", "toxic")
-    model = fit_toxicity(docs.where(~held_out).join(labels, "doc_id"))
+    model = fit_toxicity(docs.where(~held_out), labels)
     scored = score_toxicity(docs, model, threshold=0.3)
     return scored.select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), F.col("is_toxic").alias("predicted")

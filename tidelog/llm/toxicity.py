@@ -112,17 +112,23 @@ def train(texts: list[list[str]], labels: list[int], toxic_share: float, steps:
     return ToxicityModel(log_odds.astype(np.float64), float(bias[1, 0] - bias[0, 0] + np.log(prior / (1 - prior))))
 
 
-def fit_toxicity(labelled: DataFrame, texts_per_label: int = 2_000) -> ToxicityModel:
-    """Learn from (doc_id, text, toxic); rows whose ``toxic`` is neither 0 nor 1 are left out.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, texts_per_label: int = 2_000) -> ToxicityModel:
+    """Learn from (doc_id, text) and (doc_id, toxic); labels other than 0 and 1 are left out.
 
     Fitting uses at most ``texts_per_label`` texts of each label, those with
     the smallest hash of ``doc_id``.
     """
-    known = labelled.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    known = docs.select("doc_id").join(labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic"), "doc_id")
     shares = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts_per_label)
-    texts = labelled.select("doc_id", "text").join(chosen.select("doc_id", "toxic").distinct(), "doc_id")
+    # Twice as many as wanted pass by their hash alone, so that few rows are left to rank.
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+    likely = F.lit(False)
+    for label, count in shares.items():
+        likely |= (F.col("toxic") == label) & (part <= 2_000_000 * texts_per_label // count)
+    order = Window.partitionBy("toxic").orderBy(part, "doc_id")
+    ranked = known.where(likely).distinct().withColumn("place", F.row_number().over(order))
+    chosen = F.broadcast(ranked.where(F.col("place") <= texts_per_label).drop("place"))
+    texts = docs.select("doc_id", "text").join(chosen, "doc_id")
     words = add_columns(texts, F.col("text"), "words array<string>", lambda: lambda text: (distinct_words(text),))
     rows = words.select("doc_id", "words", "toxic").toArrow().sort_by("doc_id")
     share = shares.get(1, 0) / max(1, sum(shares.values()))
