@@ -122,10 +122,13 @@ def replay_records(log: DataFrame, starts: DataFrame, topic: str, target: str) -
 
     Partitions without a start replay from their first retained offset.
     """
-    recs = records(log.where(F.col("topic") == topic), "key", "value")
-    return (
-        recs.join(broadcast_if_small(starts), "partition", "left")
+    wanted = (
+        log.where(F.col("topic") == topic)
+        .join(broadcast_if_small(starts), "partition", "left")
         .where(F.col("start").isNull() | (F.col("offset") >= F.col("start")))
+    )
+    return (
+        records(wanted, "key", "value")
         .select(
             F.col("partition").alias("source_partition"),
             F.col("offset").alias("source_offset"),

@@ -15,13 +15,14 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidelog.functions.payload import with_decoded
 from tidelog.operators import audit, batches, delivery, launches, offsets, topology
 from tidelog.operators.hints import broadcast_if_small
-from tidelog.schemas import LOG_COLUMNS, RECORD_KEY
+from tidelog.schemas import LOG_COLUMNS, LOG_SCHEMA, RECORD_KEY
 from tidelog.session import run_dir, table_path
-from tidelog.sources.archive import read_log, read_table, write_archive
+from tidelog.sources.archive import read_log, read_table, read_written, write_archive
 from tidelog.sources.versioned import read_versioned, write_versioned
 from tidelog.streaming import jobs as streams
 from tidelog.streaming.consumer import drain
@@ -62,7 +63,7 @@ def archive_dedup(spark: SparkSession, d: str) -> DataFrame:
     out = f"{run_dir(spark, 'archive_dedup')}/archive"
     dedup = offsets.records(_log(spark, d), *LOG_COLUMNS)
     write_archive(dedup, out, mode="overwrite")
-    return spark.read.parquet(out).select(*LOG_COLUMNS)
+    return read_written(spark, out, dedup).select(*LOG_COLUMNS)
 
 
 def topic_subscribe(spark: SparkSession, d: str) -> DataFrame:
@@ -406,8 +407,9 @@ def downtime_skipped_records(spark: SparkSession, d: str) -> DataFrame:
 def _publish(spark: SparkSession, d: str, job: str, naming: str, columns: list[str]) -> DataFrame:
     out = f"{run_dir(spark, job)}/archive"
     recs = delivery.produce(_t(spark, d, "outgoing_events"), naming)
-    write_archive(recs.select("event_id", "name", "key", "value", "topic"), out)
-    return spark.read.parquet(out).select(*columns)
+    recs = recs.select("event_id", "name", "key", "value", "topic")
+    write_archive(recs, out)
+    return read_written(spark, out, recs).select(*columns)
 
 
 def produce_events(spark: SparkSession, d: str) -> DataFrame:
@@ -456,9 +458,7 @@ def replay_topic_range(spark: SparkSession, d: str) -> DataFrame:
     frozen = read_versioned(spark, f"{work}/starts")
     replay = delivery.replay_records(_log(spark, d), frozen, MAIN_TOPIC, REPLAY_TARGET)
     write_archive(replay, f"{work}/archive")
-    return spark.read.parquet(f"{work}/archive").select(
-        "source_partition", "source_offset", "topic", "key", "value"
-    )
+    return read_written(spark, f"{work}/archive", replay)
 
 
 # ---------------------------------------------------------------- streams
@@ -514,7 +514,8 @@ def mirror_topics_to_table(spark: SparkSession, d: str) -> DataFrame:
     """Copy every topic into a table stored by topic, with names decoded."""
     work = run_dir(spark, "mirror")
     drain(streams.mirror_topics(spark, table_path(d, "topic_records"), work))
-    return spark.read.parquet(f"{work}/mirror").select(*LOG_COLUMNS, "name")
+    mirrored = StructType([*LOG_SCHEMA.fields, StructField("name", StringType())])
+    return spark.read.schema(mirrored).parquet(f"{work}/mirror")
 
 
 def stream_topic_counts(spark: SparkSession, d: str) -> DataFrame:
@@ -535,7 +536,7 @@ def stream_dedup_replays(spark: SparkSession, d: str) -> DataFrame:
     """The archive streamed with each position emitted once."""
     work = run_dir(spark, "dedup_replays")
     drain(streams.dedup_replays(spark, table_path(d, "topic_records"), work))
-    return spark.read.parquet(f"{work}/out").select(*LOG_COLUMNS)
+    return spark.read.schema(LOG_SCHEMA).parquet(f"{work}/out")
 
 
 def stream_commit_positions(spark: SparkSession, d: str) -> DataFrame:
@@ -557,4 +558,4 @@ def publish_event_stream(spark: SparkSession, d: str) -> DataFrame:
     work = run_dir(spark, "publish_stream")
     archive = f"{work}/archive"
     drain(streams.publish_events(spark, table_path(d, "outgoing_events"), work, archive))
-    return spark.read.parquet(archive).select("event_id", "topic", "key", "value")
+    return spark.read.schema("event_id long, topic string, key binary, value binary").parquet(archive)

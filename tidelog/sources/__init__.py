@@ -7,11 +7,12 @@ from tidelog.sources.archive import (
     stream_table,
     write_archive,
 )
-from tidelog.sources.kafka import kafka_read_options, kafka_write_options
+from tidelog.sources.kafka import kafka_read_options, kafka_write_options, starting_offsets
 
 __all__ = [
     "kafka_read_options",
     "kafka_write_options",
+    "starting_offsets",
     "read_log",
     "read_table",
     "stream_log",

@@ -36,7 +36,8 @@ def _check_columns(spark: SparkSession, path: str, schema: StructType) -> None:
     missing = [f.name for f in schema.fields if f.name not in stored]
     if missing:
         raise ValueError(f"{path} lacks columns {missing}")
-    wrong = [f.name for f in schema.fields if stored[f.name] != f.dataType]
+    # A topic stored as a folder name has no type of its own: "007" would look like a number.
+    wrong = [f.name for f in schema.fields if f.name != "topic" and stored[f.name] != f.dataType]
     if wrong:
         raise ValueError(f"{path} has unexpected types for {wrong}")
 
@@ -96,6 +97,11 @@ def stream_log(
     return stream_table(spark, path, LOG_SCHEMA, max_files_per_trigger).select(*LOG_COLUMNS)
 
 
+def read_written(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Read back a table written from ``like``: same columns and types, also when no row was written."""
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
 def write_archive(
     records: DataFrame,
     path: str,
@@ -108,7 +114,8 @@ def write_archive(
     task fails the job, unlike a producer that ignores send results.
     """
     (
-        records.write.mode(mode)
+        records.hint("rebalance", "topic")
+        .write.mode(mode)
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("topic")
         .parquet(path)

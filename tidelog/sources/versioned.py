@@ -28,6 +28,35 @@ def write_versioned(df: DataFrame, path: str, version: int) -> None:
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/v={int(version):012d}")
 
 
+def newest_version(spark: SparkSession, path: str) -> int:
+    """Number of the newest version folder of a state table, complete or not; -1 when there is none."""
+    hpath, fs = _fs(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return max([int(name[2:]) for name in names if name.startswith("v=")], default=-1)
+
+
+class VersionedWriter:
+    """Writes new versions of a state table, each numbered after all that are stored.
+
+    Of the versions that this writer made, the two newest stay: readers may
+    still be reading the one before the last.  Versions of earlier runs are
+    never removed.
+    """
+
+    def __init__(self, path: str) -> None:
+        self.path = path.rstrip("/")
+        self.made: list[int] = []
+
+    def write(self, df: DataFrame) -> None:
+        spark = df.sparkSession
+        version = newest_version(spark, self.path) + 1
+        write_versioned(df, self.path, version)
+        self.made.append(version)
+        while len(self.made) > 2:
+            hpath, fs = _fs(spark, f"{self.path}/v={self.made.pop(0):012d}")
+            fs.delete(hpath, True)
+
+
 def read_versioned(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The newest complete version of a state table, or None when there is none."""
     hpath, fs = _fs(spark, path)
