@@ -1,10 +1,13 @@
 """Exact top-k text search by BM25 over sharded inverted indexes with block-max pruning.
 
-Each shard keeps postings only for words that some query asks for.  Postings are
-cut into blocks of documents, and every block stores the largest score that each
-word reaches in it.  A query first scores its most promising blocks; a block whose
-largest scores add up to less than the k-th best score so far is never opened.
-Word statistics are those of the whole table, so results of shards merge exactly.
+Each text is read once, and only its counts of words that some query asks for are
+written.  From them come the word statistics of the whole table, so results of
+shards merge exactly, and the postings of the shards.
+
+Postings are cut into blocks of documents, and every block stores the largest
+score that each word reaches in it.  A query first scores its most promising
+blocks; a block whose largest scores add up to less than the k-th best score so far
+is never opened.
 """
 
 from __future__ import annotations
@@ -14,10 +17,11 @@ from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidelog.llm.rows import SLICE_ROWS, arrow_schema, record_batch
+from tidelog.llm.rows import SLICE_ROWS, arrow_schema, record_batch, written
 
 WORDS = re.compile(r"\w+")
 SHARD_DOCS = 8_192
@@ -29,12 +33,14 @@ FIRST_BLOCKS = 4
 #: Queries are sent to every task, so their number is limited.
 MOST_QUERIES = 100_000
 
+#: Pieces between white space whose words a task remembers before it starts afresh.
+REMEMBERED_PIECES = 500_000
+
 
 @dataclass
 class Statistics:
     """What scores depend on besides a document's own words."""
 
-    n_docs: int
     mean_words: float
     weights: np.ndarray
     k1: float = 1.2
@@ -45,40 +51,71 @@ def split_words(text: str | None) -> list[str]:
     return WORDS.findall((text or "").lower())
 
 
-def gather_statistics(docs: DataFrame, vocabulary: dict[str, int]) -> Statistics:
-    """Number of documents, their mean length, and the weight of each word by how few documents hold it."""
+class WordCounter:
+    """Counts the words of texts and, among them, those of a vocabulary."""
+
+    def __init__(self, vocabulary: dict[str, int]) -> None:
+        self.vocabulary = vocabulary
+        self.pieces: dict[str, tuple[int, list[int]]] = {}
+
+    def count(self, text: str | None) -> tuple[int, dict[int, int]]:
+        """Number of words, and how often each word of the vocabulary occurs."""
+        if len(self.pieces) > REMEMBERED_PIECES:
+            self.pieces.clear()
+        length, found = 0, {}
+        for piece, times in Counter((text or "").lower().split()).items():
+            known = self.pieces.get(piece)
+            if known is None:
+                words = WORDS.findall(piece)
+                known = len(words), [self.vocabulary[word] for word in words if word in self.vocabulary]
+                self.pieces[piece] = known
+            length += times * known[0]
+            for word in known[1]:
+                found[word] = found.get(word, 0) + times
+        return length, found
+
+
+def count_words(docs: DataFrame, vocabulary: dict[str, int]) -> DataFrame:
+    """For every row its ``doc_id``, its number of words, and ``words`` of the vocabulary with their ``times``."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    ddl = "word int, n long"
+    ddl = "doc_id long, length long, words array<int>, times array<int>"
     schema = arrow_schema(ddl)
 
     def run(batches):
-        holding, n_docs, n_words = np.zeros(len(shared.value), np.int64), 0, 0
+        counter = WordCounter(shared.value)
         for batch in batches:
-            for value in batch.column(0):
-                words = split_words(value.as_py())
-                n_docs, n_words = n_docs + 1, n_words + len(words)
-                holding[[shared.value[word] for word in shared.value.keys() & set(words)]] += 1
-        used = np.flatnonzero(holding)
-        yield record_batch(schema, [[-1, -2, *used.tolist()], [n_docs, n_words, *holding[used].tolist()]])
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(at, SLICE_ROWS)
+                counts = [counter.count(text) for text in part.column("text").to_pylist()]
+                lengths, words, times = [n for n, _ in counts], [list(c) for _, c in counts], [list(c.values()) for _, c in counts]
+                yield record_batch(schema, [part.column("doc_id").to_pylist(), lengths, words, times])
+
+    return docs.select("doc_id", "text").mapInArrow(run, ddl)
 
-    rows = docs.select("text").mapInArrow(run, ddl).groupBy("word").agg(F.sum("n").alias("n")).collect()
-    found = {row["word"]: row["n"] for row in rows}
-    n_docs = found.get(-1, 0)
-    held = np.array([found.get(i, 0) for i in range(len(vocabulary))], dtype=np.float64)
-    weights = np.log(1 + (n_docs - held + 0.5) / (held + 0.5))
-    return Statistics(n_docs, found.get(-2, 0) / max(1, n_docs), weights)
+
+def gather_statistics(counted: DataFrame, words: int) -> Statistics:
+    """Mean length of documents, and the weight of each word by how few documents hold it."""
+    n_docs, n_words = counted.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+    rows = counted.select(F.explode("words").alias("word")).groupBy("word").count().collect()
+    held = np.zeros(words)
+    held[[row["word"] for row in rows]] = [row["count"] for row in rows]
+    return Statistics(n_words / max(1, n_docs), np.log(1 + (n_docs - held + 0.5) / (held + 0.5)))
 
 
 class Shard:
     """Inverted index of some documents: for each word its documents and scores, and block maxima."""
 
-    def __init__(self, ids: list[int], lengths: list[int], postings: list[tuple[int, int, int]], stats: Statistics):
-        self.ids = np.array(ids)
-        table = np.array(postings, np.int64).reshape(-1, 3)
-        word, doc, times = table[np.lexsort((table[:, 1], table[:, 0]))].T
-        length = np.array(lengths)[doc] / max(stats.mean_words, 1e-9)
+    def __init__(self, docs: pa.Table, stats: Statistics):
+        self.ids = docs.column("doc_id").to_numpy()
+        lists = docs.column("words").combine_chunks()
+        doc = np.repeat(np.arange(len(docs)), lists.value_lengths().to_numpy(zero_copy_only=False))
+        word = lists.flatten().to_numpy()
+        times = docs.column("times").combine_chunks().flatten().to_numpy()
+        order = np.argsort(word, kind="stable")
+        word, doc, times = word[order], doc[order], times[order]
+        length = docs.column("length").to_numpy()[doc] / max(stats.mean_words, 1e-9)
         scores = stats.weights[word] * times * (stats.k1 + 1) / (times + stats.k1 * (1 - stats.b + stats.b * length))
-        self.blocks = -(-len(ids) // BLOCK_DOCS)
+        self.blocks = -(-len(docs) // BLOCK_DOCS)
         self.words = {}
         cuts = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1], [True]])) if len(word) else [0]
         for a, b in zip(cuts, cuts[1:]):
@@ -89,13 +126,13 @@ class Shard:
 
     def scores(self, terms: list[tuple[int, int]], blocks: np.ndarray) -> np.ndarray:
         """Scores of all documents, with those outside ``blocks`` left at 0."""
-        total = np.zeros(self.blocks * BLOCK_DOCS)
+        total = np.zeros(len(self.ids))
         for word, times in terms:
-            doc, score, maxima, borders = self.words[word]
-            for block in blocks[maxima[blocks] > 0]:
-                at = slice(borders[block], borders[block + 1])
-                total[doc[at]] += times * score[at]
-        return total[: len(self.ids)]
+            doc, score, _, borders = self.words[word]
+            sizes = borders[blocks + 1] - borders[blocks]
+            at = np.repeat(borders[blocks + 1] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+            total[doc[at]] += times * score[at]
+        return total
 
     def search(self, query: dict[int, int], k: int, best: list[tuple[float, int]]) -> list[tuple[float, int]]:
         """The ``k`` best (-score, id) among ``best`` and the documents of this shard."""
@@ -121,8 +158,9 @@ def search_texts(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     a query repeats counts as often.  Returned are ``query_id``, ``rank`` from 1,
     ``doc_id`` and ``score``, of equal scores the smaller ``doc_id`` first.
     Texts without any word of the query are not listed, so null and empty ones
-    never are.  Repeated rows of ``docs`` are each a result; of repeated
-    queries, the last by text counts.
+    never are.  Repeated rows of ``docs`` are each a result, and rows without
+    ``doc_id`` only count in the statistics; of repeated queries, the last by
+    text counts.
     """
     asked = queries.select("query_id", "text").orderBy("query_id", "text").limit(MOST_QUERIES + 1).collect()
     if len(asked) > MOST_QUERIES:
@@ -130,39 +168,34 @@ def search_texts(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     words = {row["query_id"]: Counter(split_words(row["text"])) for row in asked}
     vocabulary = {word: i for i, word in enumerate(sorted({word for counts in words.values() for word in counts}))}
     terms = {name: {vocabulary[word]: n for word, n in sorted(counts.items())} for name, counts in words.items()}
-    stats = gather_statistics(docs, vocabulary)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, terms, stats))
+    counted = written(count_words(docs, vocabulary), "search")
+    stats = gather_statistics(counted, len(vocabulary))
+    shared = docs.sparkSession.sparkContext.broadcast((terms, stats))
     ddl = "query_id long, doc_id long, score double"
     schema = arrow_schema(ddl)
 
     def run(batches):
-        vocabulary, terms, stats = shared.value
+        terms, stats = shared.value
         best: dict[int, list[tuple[float, int]]] = {name: [] for name in terms}
+        waiting: list[pa.RecordBatch] = []
 
-        def finish(ids, lengths, postings):
-            shard = Shard(ids, lengths, postings, stats)
+        def finish():
+            shard = Shard(pa.Table.from_batches(waiting), stats)
             for name, query in terms.items():
                 best[name] = shard.search(query, k, best[name])
+            waiting.clear()
 
-        ids, lengths, postings = [], [], []
         for batch in batches:
-            for at in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(at, SLICE_ROWS).to_pydict()
-                for doc_id, text in zip(part["doc_id"], part["text"], strict=True):
-                    found = split_words(text)
-                    counts = Counter(filter(None.__ne__, map(vocabulary.get, found)))
-                    postings += [(word, len(ids), n) for word, n in counts.items()]
-                    ids.append(doc_id)
-                    lengths.append(len(found))
-                if len(ids) >= SHARD_DOCS:
-                    finish(ids, lengths, postings)
-                    ids, lengths, postings = [], [], []
-        if ids:
-            finish(ids, lengths, postings)
+            for at in range(0, batch.num_rows, SHARD_DOCS):
+                waiting.append(batch.slice(at, SHARD_DOCS))
+                if sum(part.num_rows for part in waiting) >= SHARD_DOCS:
+                    finish()
+        if waiting:
+            finish()
         rows = [(name, doc_id, -score) for name, found in best.items() for score, doc_id in found]
         yield record_batch(schema, list(zip(*rows, strict=True)) or [[], [], []])
 
-    found = docs.select("doc_id", "text").mapInArrow(run, ddl)
+    found = counted.where(F.col("doc_id").isNotNull()).mapInArrow(run, ddl)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "doc_id", "score")
