@@ -44,19 +44,3 @@ def test_lag_time_blocks(spark, folder, seconds):
     commits = read_table(spark, folder, "committed_offsets")
     log = read_table(spark, folder, "topic_records")
     assert_matches(offsets.lag_at_commits(commits, log, seconds), SQL["consumer_lag_over_time"], folder)
-
-
-def test_launch_starts_without_interval_lookup(spark, folder, monkeypatch):
-    from tidelog.operators import launches
-    from tidelog.plans import jobs
-
-    monkeypatch.setattr(launches, "MAX_LAUNCH_TIMES", 0)
-    assert_matches(jobs.launch_start_positions(spark, folder), SQL["launch_start_positions"], folder)
-
-
-def test_downtime_skips_without_window_lookup(spark, folder, monkeypatch):
-    from tidelog.operators import launches
-    from tidelog.plans import jobs
-
-    monkeypatch.setattr(launches, "MAX_DOWNTIME_WINDOWS", 0)
-    assert_matches(jobs.downtime_skipped_records(spark, folder), SQL["downtime_skipped_records"], folder)

@@ -130,3 +130,25 @@ def test_staged_decoding_matches_column_form(spark, odd_dir):
     assert staged.columns == ["name", "p", "n2", "p2"]
     for r in staged.collect():
         assert (r.name, r.p) == (r.n2, r.p2)
+
+
+def test_exactly_one_document(spark):
+    """Made-up payloads: text after the object, repeated members, and other members called "name"."""
+    from tidelog.functions import with_decoded
+
+    bad = "not_json_object"
+    cases = {
+        '{"name":"a"}{"name":"b"}': (None, bad),
+        '{"name":"a"} x}': (None, bad),
+        '{"name":"a"}} x': (None, bad),
+        '{"name":"a"}] x': (None, bad),
+        '{"name":"a"},{"name":"b"}': (None, bad),
+        ' {"name":"a"}\n': ("a", None),
+        '{"x":1,"x":2,"name":"a"}': ("a", None),
+        '{"x":{"name":1},"name":2}': ("2", None),
+        '{"my\\"name":5,"name":6}': ("6", None),
+        '{"name":1e3}': ("1e3", None),
+    }
+    df = spark.createDataFrame([(text, text.encode()) for text in cases], "text string, value binary")
+    got = {r.text: (r.name, r.problem) for r in with_decoded(df, problem="problem").collect()}
+    assert got == cases

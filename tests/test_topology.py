@@ -129,3 +129,13 @@ def test_launch_bootstrap(spark, mid_dir):
     }
     got = {r.launch_id: (r.cluster, r.brokers) for r in jobs.launch_bootstrap(spark, mid_dir).collect()}
     assert got == want
+
+
+def test_registration_is_exactly_one_document(spark):
+    """Made-up registrations: text after the document, and a repeated member."""
+    from tidelog.operators.topology import first_endpoints
+
+    info = '{"endpoints":["PLAINTEXTSASL://b.example:9092"]%s}'
+    rows = [("c", 1, info % "" + " junk"), ("c", 2, info % ',"port":1,"port":2')]
+    found = first_endpoints(spark.createDataFrame(rows, "cluster string, broker_id int, info string"))
+    assert {r.broker_id: r.endpoint for r in found.collect()} == {1: None, 2: "PLAINTEXTSASL://b.example:9092"}

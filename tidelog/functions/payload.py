@@ -14,11 +14,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidelog.session import accept_repeated_members
+
 # JSON white space, as the standard defines it.
 _WS = r"[ \t\n\r]*"
 # The producer's compact form with a name that needs no unescaping.
 _PLAIN_EVENT = r'^\{"name":"[^"\\\x00-\x1f]*"\}\z'
-# The first value of a top-level "name" member when it is a JSON number.
+# Values of "name" members, at any depth, that are JSON numbers.
 _NUMBER_MEMBER = r'"name"' + _WS + ":" + _WS + r"(-?[0-9][0-9.eE+\-]*)"
 # Variant kinds of JSON numbers.
 _NUMBER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
@@ -33,15 +35,27 @@ def utf8_text(value) -> Column:
     return F.try_validate_utf8(_col(value).cast("string"))
 
 
-def _framed(t: Column) -> Column:
-    """Starts with ``{`` and ends with ``}``, JSON white space around allowed."""
-    return t.rlike("^" + _WS + r"\{") & t.rlike(r"\}" + _WS + r"\z")
+def parse_document(text) -> Column:
+    """The one JSON document that the text holds, or null.
+
+    Spark's parser ignores whatever follows a document.  Text after it is
+    found by parsing once as the only element of an array and once as the only
+    member of an object: nothing but white space fits both.
+    """
+    t = _col(text)
+    element = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}")))
+    return F.when(element.isNotNull() & member.isNotNull(), F.try_parse_json(t))
+
+
+def _is_object(t: Column) -> Column:
+    return t.rlike("^" + _WS + r"\{")
 
 
 def is_json_object(text) -> Column:
     """True when the text holds one JSON object, white space around it allowed."""
     t = _col(text)
-    return F.coalesce(_framed(t) & F.try_parse_json(t).isNotNull(), F.lit(False))
+    return F.coalesce(_is_object(t) & parse_document(t).isNotNull(), F.lit(False))
 
 
 def _member_name(t: Column, parsed: Column) -> Column:
@@ -49,10 +63,12 @@ def _member_name(t: Column, parsed: Column) -> Column:
     member = F.try_variant_get(parsed, "$.name", "variant")
     kind = F.schema_of_variant(member)
     as_text = F.try_variant_get(member, "$", "string")
-    raw_number = F.regexp_extract(t, _NUMBER_MEMBER, 1)
+    numbers = F.regexp_extract_all(t, F.lit(_NUMBER_MEMBER), F.lit(1))
+    same = F.filter(numbers, lambda n: n.try_cast("double") == as_text.try_cast("double"))
+    as_written = F.try_element_at(same, F.lit(-1))
     return (
         F.when(kind.isin("STRING", "BOOLEAN"), as_text)
-        .when(kind.rlike(_NUMBER_KIND), F.when(raw_number != "", raw_number).otherwise(as_text))
+        .when(kind.rlike(_NUMBER_KIND), F.coalesce(as_written, as_text))
     )
 
 
@@ -66,7 +82,7 @@ def decode_name(value) -> Column:
     """
     t = utf8_text(value)
     return F.when(t.rlike(_PLAIN_EVENT), t.substr(F.lit(10), F.length(t) - F.lit(11))).when(
-        is_json_object(t), _member_name(t, F.try_parse_json(t))
+        is_json_object(t), _member_name(t, parse_document(t))
     )
 
 
@@ -98,15 +114,17 @@ def with_decoded(
     The same rules as ``decode_name`` and ``payload_problem``, staged as
     columns so the text conversion, the plain-shape match and the JSON parse
     each run once per row, and the parse only for payloads outside the plain
-    shape.  Helper columns are dropped again.
+    shape.  Helper columns are dropped again.  Objects that repeat a member
+    decode by its last value; the session is set to accept them.
     """
+    accept_repeated_members(df.sparkSession)
     p = "__tidelog_"
     t, plain, parsed, obj = (F.col(p + c) for c in ("t", "plain", "parsed", "obj"))
     staged = (
         df.withColumn(p + "t", utf8_text(value))
         .withColumn(p + "plain", F.coalesce(F.col(p + "t").rlike(_PLAIN_EVENT), F.lit(False)))
-        .withColumn(p + "parsed", F.when(~F.col(p + "plain"), F.try_parse_json(F.col(p + "t"))))
-        .withColumn(p + "obj", plain | F.coalesce(_framed(t) & parsed.isNotNull(), F.lit(False)))
+        .withColumn(p + "parsed", F.when(~F.col(p + "plain"), parse_document(F.col(p + "t"))))
+        .withColumn(p + "obj", plain | F.coalesce(_is_object(t) & parsed.isNotNull(), F.lit(False)))
     )
     if name is not None:
         staged = staged.withColumn(

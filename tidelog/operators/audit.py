@@ -27,20 +27,38 @@ def _timed() -> Column:
     return F.col("timestampType").isin(0, 1)
 
 
+def _offset_bitmaps(log: DataFrame, *more: Column) -> DataFrame:
+    """Distinct ``records`` per partition and block of offsets, with further aggregates.
+
+    A block's offsets are marked in a bitmap on the map side, so a shuffle
+    carries one small row per block instead of one per record.
+    """
+    marked = F.bitmap_construct_agg(F.bitmap_bit_position("offset"))
+    return log.groupBy(*PARTITION_KEY, F.bitmap_bucket_number("offset").alias("block")).agg(
+        F.bitmap_count(marked).alias("records"), *more
+    )
+
+
 def partition_offset_summary(log: DataFrame) -> DataFrame:
     """Per partition: offset range, record count, missing offsets, replayed rows, time range."""
-    per_record = log.groupBy(*RECORD_KEY).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.min(F.when(_timed(), F.col("timestamp"))).alias("min_ts"),
-        F.max(F.when(_timed(), F.col("timestamp"))).alias("max_ts"),
-    )
-    summary = per_record.groupBy(*PARTITION_KEY).agg(
-        F.min("offset").alias("earliest"),
-        (F.max("offset") + 1).alias("latest"),
-        F.count(F.lit(1)).alias("records"),
-        F.sum("rows").alias("all_rows"),
-        F.min("min_ts").alias("min_ts"),
-        F.max("max_ts").alias("max_ts"),
+    summary = (
+        _offset_bitmaps(
+            log,
+            F.count(F.lit(1)).alias("all_rows"),
+            F.min("offset").alias("lo"),
+            F.max("offset").alias("hi"),
+            F.min(F.when(_timed(), F.col("timestamp"))).alias("min_ts"),
+            F.max(F.when(_timed(), F.col("timestamp"))).alias("max_ts"),
+        )
+        .groupBy(*PARTITION_KEY)
+        .agg(
+            F.min("lo").alias("earliest"),
+            (F.max("hi") + 1).alias("latest"),
+            F.sum("records").alias("records"),
+            F.sum("all_rows").alias("all_rows"),
+            F.min("min_ts").alias("min_ts"),
+            F.max("max_ts").alias("max_ts"),
+        )
     )
     return summary.select(
         *PARTITION_KEY,
@@ -227,7 +245,7 @@ def topic_throughput(
 
 def partition_record_counts(log: DataFrame) -> DataFrame:
     """Distinct records per partition."""
-    return log.select(*RECORD_KEY).distinct().groupBy(*PARTITION_KEY).agg(F.count(F.lit(1)).alias("records"))
+    return _offset_bitmaps(log).groupBy(*PARTITION_KEY).agg(F.sum("records").alias("records"))
 
 
 def partition_skew(log: DataFrame) -> DataFrame:
@@ -326,11 +344,10 @@ def heavy_keys(log: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Keys holding at least ``min_share`` of their topic's records.
 
     Shares are exact: the per-key counts are a partial aggregation, and the
-    topic totals (null keys included) come from the same distinct records.
+    topic totals (null keys included) from the counts per partition.
     """
-    recs = records(log, "key")
-    totals = broadcast_if_small(recs.groupBy("topic").agg(F.count(F.lit(1)).alias("total")))
-    counts = recs.where(F.col("key").isNotNull()).groupBy("topic", "key").agg(F.count(F.lit(1)).alias("n"))
+    totals = broadcast_if_small(partition_record_counts(log).groupBy("topic").agg(F.sum("records").alias("total")))
+    counts = key_counts(log).withColumnRenamed("records", "n")
     return (
         counts.join(totals, "topic")
         .select("topic", "key", (F.col("n") / F.col("total")).alias("share"))

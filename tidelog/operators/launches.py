@@ -21,12 +21,6 @@ from tidelog.schemas import DEFAULT_BATCH_INTERVAL_MS, DEFAULT_RATE_PER_PARTITIO
 log = logging.getLogger(__name__)
 
 _SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
-# Launch times per topic are gathered into one broadcast array; beyond this
-# many the lookup would not be small any more and a time-line scan answers.
-MAX_LAUNCH_TIMES = 100_000
-# Each record is checked against every downtime window of its topic; beyond
-# this many windows the time-line count answers instead.
-MAX_DOWNTIME_WINDOWS = 1_000
 
 
 def _has_topic() -> Column:
@@ -96,37 +90,6 @@ def _topic_launches(launches: DataFrame, cluster: str) -> DataFrame:
     )
 
 
-def _latest_before_by_intervals(tl: DataFrame, wanted: DataFrame, log_df: DataFrame):
-    """Records of the launched topics, and each launch partition's 1 + largest offset
-    timestamped before the launch, through launch-time intervals."""
-    times = tl.groupBy("topic").agg(F.array_sort(F.collect_set("launched_at")).alias("times"))
-    recs = log_df.join(F.broadcast(times.select("topic")), "topic", "left_semi")
-    interval_max = (
-        recs.join(F.broadcast(times), "topic")
-        .select(
-            *PARTITION_KEY,
-            F.size(F.filter("times", lambda t: t <= F.col("timestamp"))).alias("interval"),
-            "offset",
-        )
-        .groupBy(*PARTITION_KEY, "interval")
-        .agg(F.max("offset").alias("top"))
-    )
-    launch_slot = wanted.join(times, "topic").select(
-        "launch_id", *PARTITION_KEY, "from_earliest",
-        (F.array_position("times", F.col("launched_at")) - 1).alias("slot"),
-    )
-    latest_before = (
-        launch_slot.join(interval_max, PARTITION_KEY)
-        .where(F.col("interval") <= F.col("slot"))
-        .groupBy("launch_id", "partition")
-        .agg((F.max("top") + 1).alias("latest_before"))
-    )
-    slots = launch_slot.join(latest_before, ["launch_id", "partition"], "left").select(
-        "launch_id", *PARTITION_KEY, "from_earliest", "latest_before"
-    )
-    return recs, slots
-
-
 def launch_start_positions(
     launches: DataFrame, meta: DataFrame, log_df: DataFrame, cluster: str
 ) -> DataFrame:
@@ -136,12 +99,8 @@ def launch_start_positions(
     setting at 1 + the largest offset among rows timestamped before the
     launch, or 0 (``is_fallback``) when there are none.
 
-    The "largest offset before time t" question is answered without pairing
-    every record with every launch: launch times split each topic's time line
-    into intervals, each record lands in exactly one interval, and a running
-    maximum over the few intervals gives every launch its answer.  With more
-    than ``MAX_LAUNCH_TIMES`` launch times the same answer comes from a blocked
-    scan of the records' time line (``log_end_at``).
+    The largest offset before each launch comes from a blocked scan of the
+    records' time line (``log_end_at``), so no record is paired with a launch.
     """
     tl = _topic_launches(launches, cluster).select(
         "launch_id", "topic", "launched_at", _earliest_mode().alias("from_earliest")
@@ -149,14 +108,8 @@ def launch_start_positions(
     parts = meta.where(F.col("cluster") == cluster).select(*PARTITION_KEY).distinct()
     wanted = tl.join(parts, "topic")
 
-    n_times = tl.select("topic", "launched_at").distinct().count()
-    if n_times > MAX_LAUNCH_TIMES:
-        recs = log_df.join(broadcast_if_small(tl.select("topic").distinct(), materialize=False), "topic", "left_semi")
-        slots = log_end_at(wanted, recs, "launched_at", inclusive=False).select(
-            "launch_id", *PARTITION_KEY, "from_earliest", F.col("log_end").alias("latest_before")
-        )
-    else:
-        recs, slots = _latest_before_by_intervals(tl, wanted, log_df)
+    recs = log_df.join(broadcast_if_small(tl.select("topic").distinct(), materialize=False), "topic", "left_semi")
+    slots = log_end_at(wanted, recs, "launched_at", inclusive=False).withColumnRenamed("log_end", "latest_before")
     earliest = earliest_offsets(recs).withColumnRenamed("offset", "earliest")
     start = F.when(F.col("from_earliest"), F.col("earliest")).otherwise(F.col("latest_before"))
     return (
@@ -176,11 +129,9 @@ def downtime_skipped_records(launches: DataFrame, log_df: DataFrame, cluster: st
     For each launch L whose previous launch P of the same application read the
     same topic and stopped cleanly, the records timestamped in
     ``[P.stopped_at, L.launched_at)`` are skipped unless L starts at the
-    earliest offset.  With up to ``MAX_DOWNTIME_WINDOWS`` windows each record
-    meets only the windows of its own topic through a broadcast of the window
-    table.  Beyond that, the count comes from the topic's time line as the
-    records before ``launched_at`` minus those before ``stopped_at``, so no
-    record is ever paired with a window.
+    earliest offset.  The count comes from the topic's time line as the records
+    before ``launched_at`` minus those before ``stopped_at``, so no record is
+    ever paired with a window.
     """
     tl = _topic_launches(launches, cluster)
     w = Window.partitionBy("app_name").orderBy("launched_at")
@@ -201,22 +152,7 @@ def downtime_skipped_records(launches: DataFrame, log_df: DataFrame, cluster: st
     topics = broadcast_if_small(windows.select("topic").distinct(), materialize=False)
     timed_rows = log_df.where(F.col("timestampType").isin(0, 1)).join(topics, "topic", "left_semi")
     timed = records(timed_rows, "timestamp")
-    if windows.count() <= MAX_DOWNTIME_WINDOWS:
-        lookup = F.broadcast(
-            windows.select("launch_id", F.col("topic").alias("w_topic"), "prev_stopped_at", "launched_at")
-        )
-        hits = (
-            timed.join(
-                lookup,
-                (F.col("topic") == F.col("w_topic"))
-                & (F.col("timestamp") >= F.col("prev_stopped_at"))
-                & (F.col("timestamp") < F.col("launched_at")),
-            )
-            .groupBy("launch_id")
-            .agg(F.count(F.lit(1)).alias("skipped"))
-        )
-    else:
-        hits = _skipped_by_time_line(windows, timed)
+    hits = _skipped_by_time_line(windows, timed)
     return windows.join(hits, "launch_id", "left").select(
         "launch_id",
         "app_name",

@@ -43,6 +43,11 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def accept_repeated_members(spark: SparkSession) -> None:
+    """Let JSON objects repeat a member, whose last value counts; Spark rejects them by default."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def scale_settings(input_bytes: int, total_cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Session settings sized for a run over ``input_bytes`` of archive on ``total_cores`` cores.
 
