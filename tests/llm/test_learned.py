@@ -10,7 +10,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from tidelog.llm.language import fit_languages, predict_languages
-from tidelog.llm.likelihood import WORD_START, score_texts, weigh_pieces, word_likelihood
+from tidelog.llm.likelihood import WORD_START, WordLattice, score_texts, weigh_pieces
 from tidelog.llm.toxicity import fit_toxicity, score_toxicity
 
 #: Made-up languages: each joins syllables of its own.
@@ -72,9 +72,10 @@ def test_word_is_the_sum_of_its_segmentations(vocabulary):
         ways = [(n, subwords.pieces[rest[:n]]) for n in range(1, len(rest) + 1) if rest[:n] in subwords.pieces]
         return sum(exp(score) * total(rest[n:]) for n, score in ways) if rest else 1.0
 
-    for word in ("there", "a", "unthinkable"):
-        assert exp(word_likelihood(subwords, word)) == pytest.approx(total(WORD_START + word))
-    assert word_likelihood(subwords, "\U00012345") < word_likelihood(subwords, "a")
+    lattice = WordLattice(subwords)
+    for word in ("there", "therein", "the", "the", "a", "unthinkable", "unthinking"):
+        assert exp(lattice.likelihood(word)) == pytest.approx(total(WORD_START + word))
+    assert lattice.likelihood("\U00012345") < lattice.likelihood("a")
 
 
 def test_counts_of_whole_words(docs, no_docs, vocabulary):

@@ -7,25 +7,30 @@ characters in log space.  Subwords do not cross white space, so the probability
 of a text is the product over its words and its end.
 
 The counts of words grow with the corpus and are never held in one place.
-Documents are dealt into chunks; the distinct words of a chunk are counted,
-looked up in a shuffle, and handed back to that chunk alone.
+Documents are read in chunks.  Within a chunk words are numbered, and texts become
+lists of these numbers.  The distinct words are counted, looked up in a shuffle,
+and their scores are handed back to the chunk by number.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import exp, log, log10
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidelog.llm.rows import CHUNK, VALUE, arrow_schema, in_chunks, record_batch, utf8, written
+from tidelog.llm.rows import SLICE_ROWS, arrow_schema, record_batch, utf8, written
 
-CHUNK_DOCS = 6_000
+#: Bytes of text after which a chunk ends with its current text.
+CHUNK_BYTES = 48 << 20
 
 #: Marks the end of a text among the counted words; no word holds a space.
 END = " "
@@ -81,22 +86,79 @@ def weigh_pieces(vocabulary: bytes, counts: dict[str, int], texts: int) -> Subwo
     )
 
 
-def word_likelihood(subwords: Subwords, word: str) -> float:
-    """Natural log of the summed probability of all segmentations of one word."""
-    marked = WORD_START + word
-    pieces = subwords.pieces
-    forward = [0.0]
-    for end in range(1, len(marked) + 1):
-        paths = []
-        for start in range(max(0, end - subwords.longest), end):
-            score = pieces.get(marked[start:end])
-            if score is not None:
-                paths.append(forward[start] + score)
-        if not paths:
-            paths.append(forward[end - 1] + len(marked[end - 1].encode()) * subwords.unlisted_byte)
-        best = max(paths)
-        forward.append(best + log(sum([exp(path - best) for path in paths])) if len(paths) > 1 else best)
-    return forward[-1]
+class WordLattice:
+    """Likelihood of words one after another; what a word shares with the start of the last one is kept."""
+
+    def __init__(self, subwords: Subwords) -> None:
+        self.subwords = subwords
+        self.last = ""
+        self.forward = [0.0]
+
+    def likelihood(self, word: str) -> float:
+        """Natural log of the summed probability of all segmentations of one word."""
+        marked = WORD_START + word
+        pieces, longest, forward = self.subwords.pieces, self.subwords.longest, self.forward
+        shared = len(commonprefix((marked, self.last)))
+        del forward[shared + 1 :]
+        for end in range(shared + 1, len(marked) + 1):
+            paths = []
+            for start in range(max(0, end - longest), end):
+                score = pieces.get(marked[start:end])
+                if score is not None:
+                    paths.append(forward[start] + score)
+            if not paths:
+                paths.append(forward[end - 1] + len(marked[end - 1].encode()) * self.subwords.unlisted_byte)
+            best = max(paths)
+            forward.append(best + log(sum([exp(path - best) for path in paths])) if len(paths) > 1 else best)
+        self.last = marked
+        return forward[-1]
+
+
+class Chunk:
+    """Texts as lists of word numbers, with how often the training texts among them hold each word."""
+
+    def __init__(self) -> None:
+        self.numbers: defaultdict[str, int] = defaultdict()
+        self.numbers.default_factory = self.numbers.__len__
+        self.doc_ids: list[int] = []
+        self.texts: list[np.ndarray] = []
+        self.training: list[bool] = []
+        self.size = 0
+
+    def add(self, doc_id: int, text: bytes | None, training: bool) -> None:
+        words = [*split_words(text), END]
+        self.texts.append(np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)))
+        self.doc_ids.append(doc_id)
+        self.training.append(training)
+        self.size += len(text or b"")
+
+    def rows(self, chunk: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+        """One row for each word, then one for each text."""
+        learned = [text for text, training in zip(self.texts, self.training, strict=True) if training]
+        counts = np.bincount(np.concatenate([np.zeros(0, np.int32), *learned]), minlength=len(self.numbers))
+        words = {"number": np.arange(len(counts), dtype=np.int32), "word": list(self.numbers), "n": counts}
+        parts = [(len(counts), words)]
+        for at in range(0, len(self.texts), SLICE_ROWS):
+            texts = self.texts[at : at + SLICE_ROWS]
+            parts.append((len(texts), {"doc_id": self.doc_ids[at : at + SLICE_ROWS], "numbers": [text.tobytes() for text in texts]}))
+        for size, part in parts:
+            part["chunk"] = np.full(size, chunk)
+            columns = [pa.array(part[f.name], f.type) if f.name in part else pa.nulls(size, f.type) for f in schema]
+            yield pa.RecordBatch.from_arrays(columns, schema=schema)
+
+
+def number_words(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Turn (doc_id, text, training) into the rows of chunks; chunks are numbered apart in every task."""
+    number, chunk = TaskContext.get().partitionId() << 32, Chunk()
+    for batch in batches:
+        for at in range(0, batch.num_rows, SLICE_ROWS):
+            for row in zip(*[column.to_pylist() for column in batch.slice(at, SLICE_ROWS).columns], strict=True):
+                chunk.add(*row)
+                if chunk.size >= CHUNK_BYTES:
+                    yield from chunk.rows(number, schema)
+                    number, chunk = number + 1, Chunk()
+    if chunk.texts:
+        yield from chunk.rows(number, schema)
 
 
 def score_texts(docs: DataFrame, training: Column, vocabulary: bytes) -> DataFrame:
@@ -112,56 +174,46 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: bytes) -> DataFra
 
     Null and empty texts consist of an end.  Without training texts all counts are 0.
     """
-    chunked = in_chunks(docs.select("doc_id", utf8("text").alias(VALUE), F.coalesce(training, F.lit(False)).alias("training")), CHUNK_DOCS)
-    count_ddl = f"`{CHUNK}` int, word string, n long"
-    count_schema = arrow_schema(count_ddl)
-
-    def count(table: pa.Table) -> pa.Table:
-        counts: Counter = Counter({END: 0})
-        others: set[str] = set()
-        for text, learn in zip(table.column(VALUE).to_pylist(), table.column("training").to_pylist(), strict=True):
-            if learn:
-                counts.update(split_words(text))
-                counts[END] += 1
-            else:
-                others.update(split_words(text))
-        words = [*counts, *(others - counts.keys())]
-        chunk = table.column(CHUNK)[0].as_py()
-        return pa.Table.from_batches([record_batch(count_schema, [[chunk] * len(words), words, [counts[w] for w in words]])])
-
-    counted = written(chunked.groupBy(CHUNK).applyInArrow(count, count_ddl), "likelihood")
+    ddl = "chunk long, number int, word string, n long, doc_id long, numbers binary"
+    schema = arrow_schema(ddl)
+    texts = docs.select("doc_id", utf8("text"), F.coalesce(training, F.lit(False)))
+    numbered = written(texts.mapInArrow(lambda batches: number_words(batches, schema), ddl), "likelihood")
+    counted = numbered.where(F.col("word").isNotNull())
     totals = written(counted.groupBy("word").agg(F.sum("n").alias("n")), "likelihood")
-    texts = totals.where(F.col("word") == END).agg(F.sum("n")).first()[0] or 0
+    ends = totals.where(F.col("word") == END).agg(F.sum("n")).first()[0] or 0
     pieces = count_pieces(totals.where((F.col("word") != END) & (F.col("n") > 0)), vocabulary)
-    shared = docs.sparkSession.sparkContext.broadcast(weigh_pieces(vocabulary, pieces, texts))
+    shared = docs.sparkSession.sparkContext.broadcast(weigh_pieces(vocabulary, pieces, ends))
 
     total_ddl = "word string, total long, lattice double"
     total_schema = arrow_schema(total_ddl)
 
     def weigh(batches):
+        lattice = WordLattice(shared.value)
         for batch in batches:
-            scores = [shared.value.end if w == END else word_likelihood(shared.value, w) for w in batch.column(0).to_pylist()]
+            scores = [shared.value.end if w == END else lattice.likelihood(w) for w in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], schema=total_schema)
 
-    weighed = written(totals.withColumnRenamed("n", "total").mapInArrow(weigh, total_ddl), "likelihood")
+    # In order, neighbouring words share their beginnings.
+    in_order = totals.withColumnRenamed("n", "total").sortWithinPartitions("word")
+    weighed = written(in_order.mapInArrow(weigh, total_ddl), "likelihood")
     all_tokens, distinct = weighed.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count_if(F.col("total") > 0)).first()
-    looked_up = counted.select(CHUNK, "word").join(weighed, "word")
+    looked_up = counted.select("chunk", "number", "word").join(weighed, "word").drop("word")
 
-    ddl = "doc_id long, n_tokens long, n_known long, counts_log double, lattice double"
-    schema = arrow_schema(ddl)
+    score_ddl = "doc_id long, n_tokens long, n_known long, counts_log double, lattice double"
+    score_schema = arrow_schema(score_ddl)
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        place = {word: i for i, word in enumerate(right.column("word").to_pylist())}
-        times, lattice = right.column("total").to_numpy(), right.column("lattice").to_numpy() / log(10)
-        counts = np.log10(times + 1)
+        order = np.argsort(right.column("number").to_numpy())
+        times, lattice = right.column("total").to_numpy()[order], right.column("lattice").to_numpy()[order] / log(10)
+        counts, known = np.log10(times + 1), times > 0
         rows = []
-        for doc_id, text in zip(left.column("doc_id").to_pylist(), left.column(VALUE).to_pylist(), strict=True):
-            words = [*split_words(text), END]
-            at = np.fromiter(map(place.__getitem__, words), np.int64, len(words))
-            rows.append((doc_id, len(at), int((times[at] > 0).sum()), float(counts[at].sum()), float(lattice[at].sum())))
-        return pa.Table.from_batches([record_batch(schema, list(zip(*rows, strict=True)) or [[]] * 5)])
+        for doc_id, numbers in zip(left.column("doc_id").to_pylist(), left.column("numbers").to_pylist(), strict=True):
+            at = np.frombuffer(numbers, np.int32)
+            rows.append((doc_id, len(at), int(known[at].sum()), float(counts[at].sum()), float(lattice[at].sum())))
+        return pa.Table.from_batches([record_batch(score_schema, list(zip(*rows, strict=True)) or [[]] * 5)])
 
-    scored = chunked.groupBy(CHUNK).cogroup(looked_up.groupBy(CHUNK)).applyInArrow(score, ddl)
+    coded = numbered.where(F.col("numbers").isNotNull()).select(F.col("chunk").alias("owner"), "doc_id", "numbers")
+    scored = coded.groupBy("owner").cogroup(looked_up.groupBy("chunk")).applyInArrow(score, score_ddl)
     return scored.select(
         "doc_id",
         "n_tokens",
