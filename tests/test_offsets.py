@@ -5,6 +5,8 @@ from __future__ import annotations
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tidelog.operators.offsets import newest_by_key
+from tidelog.schemas import LOG_SCHEMA
 from tidelog.operators.offsets import (
     default_offsets,
     earliest_offsets,
@@ -86,3 +88,15 @@ def test_store_is_order_free_and_idempotent(spark, odd_dir, work):
     again = _rows(jobs.offset_store_upsert(spark, odd_dir, store))
     assert first == again == once
     assert read_versioned(spark, store) is not None
+
+
+def test_newest_record_of_each_key(spark):
+    # Made-up records: a deleted key, an empty value, a key in two partitions and a null key.
+    rows = [(b"k", b"old", 0, 1), (b"k", b"new", 0, 5), (b"k", b"new", 0, 5), (b"gone", b"v", 0, 2), (b"gone", None, 0, 3),
+            (b"", b"", 0, 4), (None, b"v", 0, 6), (b"k", b"other", 1, 0)]
+    log = spark.createDataFrame([(k, v, "t", p, o, None, -1) for k, v, p, o in rows], LOG_SCHEMA)
+    kept = newest_by_key(log)
+    assert kept.columns == log.columns
+    found = {(bytes(r.key), r.partition): (bytes(r.value), r.offset) for r in kept.collect()}
+    assert found == {(b"k", 0): (b"new", 5), (b"", 0): (b"", 4), (b"k", 1): (b"other", 0)}
+    assert sorted(map(str, newest_by_key(kept).collect())) == sorted(map(str, kept.collect()))

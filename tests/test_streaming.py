@@ -8,6 +8,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
+from tidelog.operators.batches import write_slices
 from tidelog.schemas import LOG_SCHEMA, OUTBOX_SCHEMA
 from tidelog.sources import kafka_read_options, starting_offsets
 from tidelog.sources.archive import read_log, read_written, write_archive
@@ -176,3 +177,16 @@ def test_topic_of_digits_stays_text(spark, work):
     assert [row.topic for row in read_log(spark, f"{work}/archive").collect()] == ["007"]
     write_archive(log.where("false"), f"{work}/none")
     assert read_written(spark, f"{work}/none", log).count() == 0
+
+
+def test_no_batch_exceeds_the_cap(spark, work):
+    rows = _rows("a", 0, [5, 6, 6, 7, 8, 9, 14]) + _rows("a", 1, range(4)) + _rows("007", 0, [2])
+    write_slices(spark.createDataFrame(rows, LOG_SCHEMA), f"{work}/slices", cap=3)
+    drain(streams.log_progress(spark, f"{work}/slices", work, trigger="0 seconds"))
+    logged = spark.read.schema("batch long, topic string, partition int, records long, rows long").parquet(f"{work}/progress")
+    found = sorted((r.topic, r.partition, r.records, r.rows) for r in logged.collect())
+    assert found == [("007", 0, 1, 1), ("a", 0, 3, 3), ("a", 0, 3, 4), ("a", 1, 1, 1), ("a", 1, 3, 3)]
+    assert logged.select("batch").distinct().count() == 2
+    drain(streams.consume_all(spark, f"{work}/slices", f"{work}/all", trigger="0 seconds", max_files_per_trigger=1))
+    out = spark.read.schema("topic string, partition int, offset long").parquet(f"{work}/all/out")
+    assert sorted(tuple(r) for r in out.collect()) == sorted((r[2], r[3], r[4]) for r in rows)

@@ -394,3 +394,31 @@ def store_positions(commits: DataFrame) -> DataFrame:
     return commits.groupBy(*GROUP_KEY).agg(
         F.max("offset").alias("offset"), F.max("committed_at").alias("committed_at")
     )
+
+
+def newest_by_key(log: DataFrame) -> DataFrame:
+    """The record with the largest offset for each key of a partition; a null value deletes its key.
+
+    Keys compare as bytes.  Records without a key are left out.
+    """
+    rest = F.struct("value", "offset", "timestamp", "timestampType")
+    newest = log.where(F.col("key").isNotNull()).groupBy(*PARTITION_KEY, "key").agg(F.max_by(rest, "offset").alias("r"))
+    return newest.select(*PARTITION_KEY, "key", "r.*").where(F.col("value").isNotNull()).select(*log.columns)
+
+
+def offsets_by_hour(log: DataFrame, first: str, last: str) -> DataFrame:
+    """The smallest offset of each partition with a timestamp at or after every hour from ``first`` to ``last``.
+
+    Records are first reduced to one offset per partition and hour.  Those
+    without a usable timestamp do not count, but their partitions are listed.
+    """
+    start, end = F.lit(first).cast("timestamp"), F.lit(last).cast("timestamp")
+    usable = F.col("timestampType").isin(0, 1) & (F.col("timestamp") >= start)
+    hour = F.when(usable, F.least(F.date_trunc("hour", "timestamp"), end))
+    smallest = log.groupBy(*PARTITION_KEY, hour.alias("hour")).agg(F.min("offset").alias("offset"))
+    hours = F.explode(F.sequence(start, end, F.expr("interval 1 hour")))
+    listed = smallest.select(*PARTITION_KEY).distinct().select(*PARTITION_KEY, hours.alias("hour"))
+    later = Window.partitionBy(*PARTITION_KEY).orderBy("hour").rowsBetween(0, Window.unboundedFollowing)
+    return listed.join(smallest, [*PARTITION_KEY, "hour"], "left").select(
+        *PARTITION_KEY, "hour", F.min("offset").over(later).alias("offset")
+    )

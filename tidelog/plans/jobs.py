@@ -34,6 +34,7 @@ MAIN_TOPIC = "orders.created"
 AUDIT_TOPIC = "audit.trail"
 FIRST_START = "2026-03-05T00:00:00Z"
 POSITIONS_AS_OF = "2026-03-05T12:00:00Z"
+ARCHIVED_WEEK = ("2026-03-02T00:00:00Z", "2026-03-09T00:00:00Z")
 ARCHIVER_GROUP = "orders-archiver"
 REPLAY_GROUP = "replay-tool"
 REPLAY_TARGET = "orders.created.replay"
@@ -66,6 +67,19 @@ def archive_dedup(spark: SparkSession, d: str) -> DataFrame:
     return read_written(spark, out, dedup).select(*LOG_COLUMNS)
 
 
+def compact_topics(spark: SparkSession, d: str) -> DataFrame:
+    """The archive reduced to the newest record of every message key, without deleted keys, stored by topic."""
+    out = f"{run_dir(spark, 'compact_topics')}/archive"
+    compacted = offsets.newest_by_key(_log(spark, d))
+    write_archive(compacted, out)
+    return read_written(spark, out, compacted).select(*LOG_COLUMNS)
+
+
+def offsets_by_hour(spark: SparkSession, d: str) -> DataFrame:
+    """For every partition and hour of the archived week, the first offset to read from."""
+    return offsets.offsets_by_hour(_log(spark, d), *ARCHIVED_WEEK)
+
+
 def topic_subscribe(spark: SparkSession, d: str) -> DataFrame:
     """Records of the subscribed topics; names match exactly and are never split."""
     return (
@@ -465,24 +479,36 @@ def replay_topic_range(spark: SparkSession, d: str) -> DataFrame:
 
 
 def consume_topic(spark: SparkSession, d: str) -> DataFrame:
-    """The consumer job on one topic, drained and read back from its Parquet sink."""
+    """The consumer job on one topic, capped per partition, drained and read back from its Parquet sink."""
     work = run_dir(spark, "consume_topic")
-    drain(streams.consume_topic(spark, table_path(d, "topic_records"), work, MAIN_TOPIC))
-    return spark.read.parquet(f"{work}/out")
+    batches.write_slices(_log(spark, d).where(F.col("topic") == MAIN_TOPIC), f"{work}/slices")
+    drain(streams.consume_topic(spark, f"{work}/slices", work, MAIN_TOPIC, max_files_per_trigger=1))
+    return spark.read.schema("topic string, partition int, offset long, timestamp timestamp, name string").parquet(f"{work}/out")
 
 
 def consume_from_latest(spark: SparkSession, d: str) -> DataFrame:
     """Consume audit.trail from the partition ends frozen at the job's first start."""
     work = run_dir(spark, "consume_from_latest")
     drain(streams.consume_from_latest(spark, table_path(d, "topic_records"), work, AUDIT_TOPIC, FIRST_START))
-    return spark.read.parquet(f"{work}/out")
+    return spark.read.schema("partition int, offset long, name string").parquet(f"{work}/out")
 
 
 def consume_rate_capped(spark: SparkSession, d: str) -> DataFrame:
-    """Drain every topic as a rate-capped stream, keeping record coordinates."""
+    """Drain every topic as a stream capped per partition, keeping record coordinates."""
     work = run_dir(spark, "consume_rate_capped")
-    drain(streams.consume_all(spark, table_path(d, "topic_records"), work, max_files_per_trigger=1))
-    return spark.read.parquet(f"{work}/out")
+    batches.write_slices(_log(spark, d).select(*RECORD_KEY), f"{work}/slices")
+    drain(streams.consume_all(spark, f"{work}/slices", work, max_files_per_trigger=1))
+    return spark.read.schema("topic string, partition int, offset long").parquet(f"{work}/out")
+
+
+def consume_progress(spark: SparkSession, d: str) -> DataFrame:
+    """What each batch of the capped consumer read from every partition, to see its progress and that the cap holds."""
+    work = run_dir(spark, "consume_progress")
+    batches.write_slices(_log(spark, d).select(*RECORD_KEY), f"{work}/slices")
+    drain(streams.log_progress(spark, f"{work}/slices", work))
+    columns = "batch long, topic string, partition int, records long, rows long, first_offset long, last_offset long"
+    logged = spark.read.schema(columns).parquet(f"{work}/progress")
+    return logged.select("batch", "topic", "partition", "records", "rows", "first_offset", "last_offset")
 
 
 def custom_batch_processor(spark: SparkSession, d: str) -> DataFrame:
