@@ -50,8 +50,10 @@ def test_few_or_no_vectors(spark, vectors):
 
 def test_texts_same_as_scoring_all(spark, docs, texts, no_docs, monkeypatch):
     monkeypatch.setattr(search, "SHARD_DOCS", 9)
-    monkeypatch.setattr(search, "BLOCK_DOCS", 2)
     monkeypatch.setattr(search, "SLICE_ROWS", 4)
+    monkeypatch.setattr(search, "BLOCK_QUERIES", 12)
+    monkeypatch.setattr(search, "QUERIES_AT_ONCE", 5)
+    monkeypatch.setattr(search, "ENTRIES_AT_ONCE", 7)
     rnd = random.Random(6)
     full = [text for text in texts if text and len(text.split()) > 12]
     asked = [(i, " ".join(rnd.sample(rnd.choice(full).split(), 6))) for i in range(25)] + [(90, None), (91, "zzz"), (92, "again again")]
@@ -75,3 +77,12 @@ def test_texts_same_as_scoring_all(spark, docs, texts, no_docs, monkeypatch):
         best = sorted(scores)[:7]
         assert [(-round(score, 9), doc_id) for doc_id, score in found.get(name, [])] == best
     assert search_texts(no_docs, queries).count() == 0
+
+
+def test_more_queries_than_a_block_holds(spark, docs, monkeypatch):
+    """Made-up queries beyond a block's size are all answered, as in one block."""
+    queries = docs.where("text is not null").select(F.col("doc_id").alias("query_id"), "text")
+    together = sorted(search_texts(docs, queries, k=3).collect())
+    for name in ("BLOCK_QUERIES", "MOST_QUERIES"):
+        monkeypatch.setattr(search, name, 10, raising=False)
+    assert sorted(search_texts(docs, queries, k=3).collect()) == together

@@ -1,13 +1,13 @@
-"""Exact top-k text search by BM25 over sharded inverted indexes with block-max pruning.
+"""Exact top-k text search by BM25 for any number of queries, whole documents included.
 
-Each text is read once, and only its counts of words that some query asks for are
-written.  From them come the word statistics of the whole table, so results of
-shards merge exactly, and the postings of the shards.
+Each text is read once, and only its word counts are written.  Queries are dealt
+into blocks of bounded size, and every block is searched in all documents, one
+shard after another.
 
-Postings are cut into blocks of documents, and every block stores the largest
-score that each word reaches in it.  A query first scores its most promising
-blocks; a block whose largest scores add up to less than the k-th best score so far
-is never opened.
+Long queries share some word with almost every document, so a shard is first scored
+roughly for many queries at once: frequent words by a product of matrices, rare ones
+through their lists of documents.  The rounding error of these scores is bounded, and
+all documents that may be among the best within that bound are scored exactly.
 """
 
 from __future__ import annotations
@@ -18,137 +18,225 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelog.llm.rows import SLICE_ROWS, arrow_schema, record_batch, written
+from tidelog.session import run_dir
 
 WORDS = re.compile(r"\w+")
-SHARD_DOCS = 8_192
-BLOCK_DOCS = 64
 
-#: Blocks scored first to find out which scores are worth looking for.
-FIRST_BLOCKS = 4
+K1 = 1.2
+B = 0.75
 
-#: Queries are sent to every task, so their number is limited.
-MOST_QUERIES = 100_000
+#: A shard is full when it has so many documents or so many words.
+SHARD_DOCS = 4_096
+SHARD_WORDS = 2_000_000
 
-#: Pieces between white space whose words a task remembers before it starts afresh.
-REMEMBERED_PIECES = 500_000
+#: A block of queries is sent to every task; it has about so many queries and words at most.
+BLOCK_QUERIES = 20_000
+BLOCK_WORDS = 4_000_000
 
+#: Queries of a block that are scored at once.
+QUERIES_AT_ONCE = 256
 
-@dataclass
-class Statistics:
-    """What scores depend on besides a document's own words."""
-
-    mean_words: float
-    weights: np.ndarray
-    k1: float = 1.2
-    b: float = 0.75
+#: Words in a larger share of all documents are scored by a product of matrices, but never more than so many.
+COMMON_SHARE = 0.05
+MOST_COMMON = 1_024
 
+#: Entries of rare words that are added up at once.
+ENTRIES_AT_ONCE = 1_000_000
 
-def split_words(text: str | None) -> list[str]:
-    return WORDS.findall((text or "").lower())
+#: Pieces between white space whose words a task remembers before it starts afresh.
+REMEMBERED_PIECES = 500_000
 
 
 class WordCounter:
-    """Counts the words of texts and, among them, those of a vocabulary."""
+    """Counts the words of texts; 63 bits of a hash stand for each word."""
 
-    def __init__(self, vocabulary: dict[str, int]) -> None:
-        self.vocabulary = vocabulary
-        self.pieces: dict[str, tuple[int, list[int]]] = {}
+    def __init__(self) -> None:
+        self.pieces: dict[str, list[int]] = {}
 
-    def count(self, text: str | None) -> tuple[int, dict[int, int]]:
-        """Number of words, and how often each word of the vocabulary occurs."""
+    def count(self, text: str | None) -> dict[int, int]:
+        """How often each word occurs."""
         if len(self.pieces) > REMEMBERED_PIECES:
             self.pieces.clear()
-        length, found = 0, {}
+        found: dict[int, int] = {}
         for piece, times in Counter((text or "").lower().split()).items():
-            known = self.pieces.get(piece)
-            if known is None:
-                words = WORDS.findall(piece)
-                known = len(words), [self.vocabulary[word] for word in words if word in self.vocabulary]
-                self.pieces[piece] = known
-            length += times * known[0]
-            for word in known[1]:
+            words = self.pieces.get(piece)
+            if words is None:
+                words = [xxhash.xxh64_intdigest(word.encode()) >> 1 for word in WORDS.findall(piece)]
+                self.pieces[piece] = words
+            for word in words:
                 found[word] = found.get(word, 0) + times
-        return length, found
+        return found
 
 
-def count_words(docs: DataFrame, vocabulary: dict[str, int]) -> DataFrame:
-    """For every row its ``doc_id``, its number of words, and ``words`` of the vocabulary with their ``times``."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    ddl = "doc_id long, length long, words array<int>, times array<int>"
+def count_words(texts: DataFrame, name: str) -> DataFrame:
+    """For every row its id in the column ``name``, its number of words, and distinct ``words`` with their ``times``."""
+    ddl = f"{name} long, length long, words array<long>, times array<int>"
     schema = arrow_schema(ddl)
 
     def run(batches):
-        counter = WordCounter(shared.value)
+        counter = WordCounter()
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(at, SLICE_ROWS)
                 counts = [counter.count(text) for text in part.column("text").to_pylist()]
-                lengths, words, times = [n for n, _ in counts], [list(c) for _, c in counts], [list(c.values()) for _, c in counts]
-                yield record_batch(schema, [part.column("doc_id").to_pylist(), lengths, words, times])
+                words, times = [list(c) for c in counts], [list(c.values()) for c in counts]
+                yield record_batch(schema, [part.column(name).to_pylist(), [sum(n) for n in times], words, times])
 
-    return docs.select("doc_id", "text").mapInArrow(run, ddl)
+    return texts.select(name, "text").mapInArrow(run, ddl)
 
 
-def gather_statistics(counted: DataFrame, words: int) -> Statistics:
-    """Mean length of documents, and the weight of each word by how few documents hold it."""
-    n_docs, n_words = counted.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
-    rows = counted.select(F.explode("words").alias("word")).groupBy("word").count().collect()
-    held = np.zeros(words)
-    held[[row["word"] for row in rows]] = [row["count"] for row in rows]
-    return Statistics(n_words / max(1, n_docs), np.log(1 + (n_docs - held + 0.5) / (held + 0.5)))
+def flat(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all lists in a column, and the borders between the lists."""
+    lists = column.combine_chunks()
+    if isinstance(lists, pa.ChunkedArray):
+        lists = pa.concat_arrays(lists.chunks) if lists.num_chunks else pa.array([], column.type)
+    sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
+    return lists.flatten().to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size says, one range after another."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+@dataclass
+class Queries:
+    """A block of queries.  Words are numbered from the most frequent one on; the first ``common`` are common."""
+
+    ids: list[int | None]
+    borders: np.ndarray
+    words: np.ndarray
+    weights: np.ndarray
+    hashes: np.ndarray
+    numbers: np.ndarray
+    common: int
+
+
+def gather_queries(asked: DataFrame, frequencies: DataFrame, n_docs: int) -> Queries:
+    """Bring a block of counted queries to the driver, its words weighted by how few documents hold them."""
+    table = asked.select("query_id", "words", "times").toArrow()
+    words, borders = flat(table.column("words"))
+    hashes, places = np.unique(words, return_inverse=True)
+    known = asked.select(F.explode("words").alias("word")).distinct().join(frequencies, "word").toArrow()
+    held = np.zeros(len(hashes))
+    held[np.searchsorted(hashes, known.column("word").to_numpy())] = known.column("count").to_numpy()
+    order = np.argsort(-held, kind="stable")
+    numbers = np.empty(len(hashes), np.int64)
+    numbers[order] = np.arange(len(hashes))
+    weights = np.log(1 + (n_docs - held + 0.5) / (held + 0.5))[places] * flat(table.column("times"))[0]
+    common = min(MOST_COMMON, int((held > COMMON_SHARE * n_docs).sum()))
+    return Queries(table.column("query_id").to_pylist(), borders, numbers[places], weights, hashes, numbers, common)
 
 
 class Shard:
-    """Inverted index of some documents: for each word its documents and scores, and block maxima."""
+    """The words that some documents share with a block of queries, and what each adds to a score per weight."""
 
-    def __init__(self, docs: pa.Table, stats: Statistics):
+    def __init__(self, docs: pa.Table, queries: Queries, mean_words: float) -> None:
+        self.queries = queries
         self.ids = docs.column("doc_id").to_numpy()
-        lists = docs.column("words").combine_chunks()
-        doc = np.repeat(np.arange(len(docs)), lists.value_lengths().to_numpy(zero_copy_only=False))
-        word = lists.flatten().to_numpy()
-        times = docs.column("times").combine_chunks().flatten().to_numpy()
-        order = np.argsort(word, kind="stable")
-        word, doc, times = word[order], doc[order], times[order]
-        length = docs.column("length").to_numpy()[doc] / max(stats.mean_words, 1e-9)
-        scores = stats.weights[word] * times * (stats.k1 + 1) / (times + stats.k1 * (1 - stats.b + stats.b * length))
-        self.blocks = -(-len(docs) // BLOCK_DOCS)
-        self.words = {}
-        cuts = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1], [True]])) if len(word) else [0]
-        for a, b in zip(cuts, cuts[1:]):
-            maxima = np.zeros(self.blocks)
-            np.maximum.at(maxima, doc[a:b] // BLOCK_DOCS, scores[a:b])
-            borders = np.searchsorted(doc[a:b], np.arange(self.blocks + 1) * BLOCK_DOCS)
-            self.words[int(word[a])] = doc[a:b], scores[a:b], maxima, borders
-
-    def scores(self, terms: list[tuple[int, int]], blocks: np.ndarray) -> np.ndarray:
-        """Scores of all documents, with those outside ``blocks`` left at 0."""
-        total = np.zeros(len(self.ids))
-        for word, times in terms:
-            doc, score, _, borders = self.words[word]
-            sizes = borders[blocks + 1] - borders[blocks]
-            at = np.repeat(borders[blocks + 1] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
-            total[doc[at]] += times * score[at]
-        return total
-
-    def search(self, query: dict[int, int], k: int, best: list[tuple[float, int]]) -> list[tuple[float, int]]:
-        """The ``k`` best (-score, id) among ``best`` and the documents of this shard."""
-        terms = [(word, times) for word, times in query.items() if word in self.words]
-        if not terms:
-            return best
-        bounds = sum(times * self.words[word][2] for word, times in terms)
-        order = np.argsort(-bounds, kind="stable")
-        for chosen in (order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]):
-            least = -best[-1][0] if len(best) == k else 0.0
-            open_blocks = chosen[(bounds[chosen] >= least * (1 - 1e-12)) & (bounds[chosen] > 0)]
-            scores = self.scores(terms, open_blocks)
-            found = np.flatnonzero((scores >= least) & (scores > 0))
-            found = found[np.lexsort((self.ids[found], -scores[found]))[:k]]
-            best = sorted([*best, *zip((-scores[found]).tolist(), self.ids[found].tolist(), strict=True)])[:k]
-        return best
+        hashes, borders = flat(docs.column("words"))
+        places = np.minimum(np.searchsorted(queries.hashes, hashes), len(queries.hashes) - 1)
+        shared = np.flatnonzero(queries.hashes[places] == hashes)
+        doc = np.repeat(np.arange(len(docs)), np.diff(borders))[shared]
+        word, times = queries.numbers[places[shared]], flat(docs.column("times"))[0][shared]
+        # In one order of words, equal texts get equal sums.
+        order = np.lexsort((word, doc))
+        doc, self.words, times = doc[order], word[order], times[order]
+        length = docs.column("length").to_numpy()[doc] / mean_words
+        self.gains = times * (K1 + 1) / (times + K1 * (1 - B + B * length))
+        self.borders = np.searchsorted(doc, np.arange(len(docs) + 1))
+
+        common = self.words < queries.common
+        self.common = np.zeros((queries.common, len(docs)), np.float32)
+        self.common[self.words[common], doc[common]] = self.gains[common]
+        rare = np.flatnonzero(~common)
+        rare = rare[np.argsort(self.words[rare], kind="stable")]
+        self.rare_docs, self.rare_gains = doc[rare], self.gains[rare].astype(np.float32)
+        counts = np.bincount(self.words[rare], minlength=len(queries.hashes))
+        self.rare_borders = np.concatenate([[0], np.cumsum(counts)])
+
+    def rough_scores(self, first: int, last: int) -> np.ndarray:
+        """Scores of all documents, one row for each query from ``first`` to before ``last``, in single precision."""
+        borders = self.queries.borders[first : last + 1]
+        row = np.repeat(np.arange(last - first), np.diff(borders))
+        word = self.queries.words[borders[0] : borders[-1]]
+        weight = self.queries.weights[borders[0] : borders[-1]].astype(np.float32)
+        common = word < self.queries.common
+        asked = np.zeros((last - first, self.queries.common), np.float32)
+        asked[row[common], word[common]] = weight[common]
+        scores = asked @ self.common
+        cells = scores.reshape(-1)
+
+        starts, sizes = self.rare_borders[word], self.rare_borders[word + 1] - self.rare_borders[word]
+        found = np.flatnonzero(sizes)
+        steps = np.cumsum(sizes[found]) // ENTRIES_AT_ONCE
+        for some in np.split(found, np.flatnonzero(np.diff(steps)) + 1):
+            at, n = ranges(starts[some], sizes[some]), sizes[some]
+            cell = np.repeat(row[some] * len(self.ids), n) + self.rare_docs[at]
+            np.add.at(cells, cell, np.repeat(weight[some], n) * self.rare_gains[at])
+        return scores
+
+    def exact_scores(self, weights: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """Scores of some documents for a query that gives each word its weight."""
+        sizes = self.borders[docs + 1] - self.borders[docs]
+        at = ranges(self.borders[docs], sizes)
+        return np.bincount(np.repeat(np.arange(len(docs)), sizes), weights[self.words[at]] * self.gains[at], len(docs))
+
+    def search(self, k: int, best: list[list[tuple[float, int]]]) -> None:
+        """Bring the ``k`` best (-score, id) of each query up to date with the documents of this shard."""
+        borders = self.queries.borders
+        weights = np.zeros(len(self.queries.hashes))
+        for first in range(0, len(best), QUERIES_AT_ONCE):
+            last = min(first + QUERIES_AT_ONCE, len(best))
+            rough = self.rough_scores(first, last)
+            # Every term that is added may cost a rounding error, on either side of a comparison.
+            room = 1 - (np.diff(borders[first : last + 1]) + 8) * 2.0**-22
+            least = np.array([-found[-1][0] if len(found) == k else 0.0 for found in best[first:last]]) * room
+            for i in np.flatnonzero((rough.max(axis=1) >= least) & (rough.max(axis=1) > 0)):
+                scores = rough[i]
+                if not least[i] and len(scores) > k:
+                    least[i] = np.partition(scores, -k)[-k] * room[i]
+                docs = np.flatnonzero((scores >= least[i]) & (scores > 0))
+                own = slice(borders[first + i], borders[first + i + 1])
+                weights[self.queries.words[own]] = self.queries.weights[own]
+                exact = self.exact_scores(weights, docs)
+                weights[self.queries.words[own]] = 0
+                chosen = np.lexsort((self.ids[docs], -exact))[:k]
+                found = zip((-exact[chosen]).tolist(), self.ids[docs[chosen]].tolist(), strict=True)
+                best[first + i] = sorted([*best[first + i], *found])[:k]
+
+
+def search_block(counted: DataFrame, queries: Queries, mean_words: float, k: int, path: str) -> None:
+    """Add to the table at ``path`` the ``k`` best documents that each task finds for each query."""
+    shared = counted.sparkSession.sparkContext.broadcast(queries)
+    ddl = "query_id long, doc_id long, score double"
+    schema = arrow_schema(ddl)
+
+    def run(batches):
+        queries = shared.value
+        best: list[list[tuple[float, int]]] = [[] for _ in queries.ids]
+        waiting: list[pa.RecordBatch] = []
+        docs = words = 0
+        for batch in batches:
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                waiting.append(batch.slice(at, SLICE_ROWS))
+                docs += waiting[-1].num_rows
+                words += len(waiting[-1].column("words").flatten())
+                if docs >= SHARD_DOCS or words >= SHARD_WORDS:
+                    Shard(pa.Table.from_batches(waiting), queries, mean_words).search(k, best)
+                    waiting, docs, words = [], 0, 0
+        if waiting:
+            Shard(pa.Table.from_batches(waiting), queries, mean_words).search(k, best)
+        rows = [(name, doc_id, -score) for name, found in zip(queries.ids, best, strict=True) for score, doc_id in found]
+        yield record_batch(schema, list(zip(*rows, strict=True)) or [[], [], []])
+
+    counted.where(F.col("doc_id").isNotNull()).mapInArrow(run, ddl).write.mode("append").parquet(path)
+    shared.destroy()
 
 
 def search_texts(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -162,40 +250,24 @@ def search_texts(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     ``doc_id`` only count in the statistics; of repeated queries, the last by
     text counts.
     """
-    asked = queries.select("query_id", "text").orderBy("query_id", "text").limit(MOST_QUERIES + 1).collect()
-    if len(asked) > MOST_QUERIES:
-        raise ValueError(f"more than {MOST_QUERIES} queries; search in several runs")
-    words = {row["query_id"]: Counter(split_words(row["text"])) for row in asked}
-    vocabulary = {word: i for i, word in enumerate(sorted({word for counts in words.values() for word in counts}))}
-    terms = {name: {vocabulary[word]: n for word, n in sorted(counts.items())} for name, counts in words.items()}
-    counted = written(count_words(docs, vocabulary), "search")
-    stats = gather_statistics(counted, len(vocabulary))
-    shared = docs.sparkSession.sparkContext.broadcast((terms, stats))
+    counted = written(count_words(docs, "doc_id"), "search")
+    last = queries.groupBy("query_id").agg(F.max("text").alias("text"))
+    asked = written(count_words(last, "query_id").where(F.size("words") > 0), "search")
+    frequencies = written(counted.select(F.explode("words").alias("word")).groupBy("word").count(), "search")
+    n_docs, n_words = counted.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+    n_queries, n_asked = asked.agg(F.count("*"), F.coalesce(F.sum(F.size("words")), F.lit(0))).first()
+
+    path = run_dir(docs.sparkSession, "search")
+    blocks = max(-(-n_queries // BLOCK_QUERIES), -(-n_asked // BLOCK_WORDS))
+    for block in range(blocks):
+        some = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block)
+        gathered = gather_queries(some, frequencies, n_docs)
+        if gathered.ids:
+            search_block(counted, gathered, max(n_words / max(1, n_docs), 1e-9), k, path)
     ddl = "query_id long, doc_id long, score double"
-    schema = arrow_schema(ddl)
-
-    def run(batches):
-        terms, stats = shared.value
-        best: dict[int, list[tuple[float, int]]] = {name: [] for name in terms}
-        waiting: list[pa.RecordBatch] = []
-
-        def finish():
-            shard = Shard(pa.Table.from_batches(waiting), stats)
-            for name, query in terms.items():
-                best[name] = shard.search(query, k, best[name])
-            waiting.clear()
-
-        for batch in batches:
-            for at in range(0, batch.num_rows, SHARD_DOCS):
-                waiting.append(batch.slice(at, SHARD_DOCS))
-                if sum(part.num_rows for part in waiting) >= SHARD_DOCS:
-                    finish()
-        if waiting:
-            finish()
-        rows = [(name, doc_id, -score) for name, found in best.items() for score, doc_id in found]
-        yield record_batch(schema, list(zip(*rows, strict=True)) or [[], [], []])
-
-    found = counted.where(F.col("doc_id").isNotNull()).mapInArrow(run, ddl)
+    found = docs.sparkSession.createDataFrame([], ddl)
+    if blocks:
+        found = docs.sparkSession.read.schema(ddl).parquet(path)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "doc_id", "score")
