@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidelog.llm import neighbours, search
 from tidelog.llm.neighbours import nearest_neighbours, usable_vectors
+from tidelog.llm.queries import similar_texts
 from tidelog.llm.search import search_texts
 
 
@@ -79,6 +80,14 @@ def test_texts_same_as_scoring_all(spark, docs, texts, no_docs, monkeypatch):
     assert search_texts(no_docs, queries).count() == 0
 
 
+def test_every_twentieth_document_is_a_query(spark, docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = similar_texts(spark, str(tmp_path)).collect()
+    with_words = {row["doc_id"] for row in docs.collect() if re.search(r"\w", row["text"] or "")}
+    assert {row["query_id"] for row in found} == {i for i in with_words if i % 20 == 0}
+    assert all(row["doc_id"] == row["query_id"] for row in found if row["rank"] == 1)
+
+
 def test_more_queries_than_a_block_holds(spark, docs, monkeypatch):
     """Made-up queries beyond a block's size are all answered, as in one block."""
     queries = docs.where("text is not null").select(F.col("doc_id").alias("query_id"), "text")

@@ -47,10 +47,11 @@ def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
 
 
-def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten documents most like each benchmark item, to find texts that give answers away."""
-    items = read(spark, tables_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
-    return search_texts(read(spark, tables_dir, "documents"), items, k=10)
+def similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents most like every twentieth one, whose whole text is the query."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    asked = docs.where(F.col("doc_id") % 20 == 0).withColumnRenamed("doc_id", "query_id")
+    return search_texts(docs, asked, k=10)
 
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
