@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from tidelog.llm import mixing
 from tidelog.llm.mixing import fit_temperature, mix_sources
 
 
@@ -46,3 +47,18 @@ def test_odd_rows(docs, no_docs):
     mixed = mix_sources(docs)
     assert {row["doc_id"] for row in mixed.collect()} == {row["doc_id"] for row in docs.collect()}
     assert mix_sources(no_docs).count() == 0
+
+
+def test_texts_without_words_stay(spark):
+    table = spark.createDataFrame([(1, "a b", "only"), (2, "", "only")], "doc_id long, text string, source string")
+    for seed in range(6):
+        assert sorted(row["doc_id"] for row in mix_sources(table, seed=seed).collect()) == [1, 2]
+
+
+def test_larger_of_two_nearly_equal_sources_stays_whole(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_TOKENS", 1)
+    names = ["larger"] * 10_000 + ["smaller"] * 9_996 + ["small"] * 1_010
+    rows = [(i, "w", name) for i, name in enumerate(names)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert mixed.where("source = 'larger'").count() == 10_000
+    assert mixed.select("doc_id").distinct().count() == len(rows)

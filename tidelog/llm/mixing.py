@@ -80,8 +80,9 @@ def mix_sources(docs: DataFrame, seed: int = 1, **limits) -> DataFrame:
     Sources get budgets in proportion to their share of all tokens, raised to
     the exponent that ``fit_temperature`` finds for ``limits``.  A source is
     read in epochs.  Each takes its blocks in a new order until the budget is
-    reached, so a source exceeds it by less than one block.  Reading the result
-    by ``slot`` (0 to 1) mixes the sources evenly all along.
+    reached, so a source exceeds it by less than one block.  Without a ``budget``
+    of tokens for all sources, the first epoch takes every block.  Reading the
+    result by ``slot`` (0 to 1) mixes the sources evenly all along.
 
     A null source is a source of its own.  Rows without a word have no tokens:
     they belong to a block like all others.  Repeated rows are drawn together.
@@ -94,6 +95,9 @@ def mix_sources(docs: DataFrame, seed: int = 1, **limits) -> DataFrame:
 
     share = F.col("tokens") / F.lit(float(all_tokens))
     budget = F.pow(share, F.lit(temperature.exponent)) * F.lit(temperature.tokens_per_weight)
+    read_all = not limits.get("budget")
+    if read_all:  # sources of nearly one size are weighed together, which can leave the larger a little short
+        budget = F.greatest(budget, F.col("tokens"))
     budgets = totals.select(
         F.col("source").alias("from"),
         F.greatest(F.lit(LEAST_BLOCKS), F.ceil(F.col("tokens") / BLOCK_TOKENS)).alias("blocks"),
@@ -116,7 +120,10 @@ def mix_sources(docs: DataFrame, seed: int = 1, **limits) -> DataFrame:
     before = F.col("epoch") * F.col("n") + F.sum("block_tokens").over(order) - F.col("block_tokens")
     drawn = (
         epochs.withColumn("before", before)
-        .where((F.col("before") < F.col("budget") - 1e-6 * F.col("n")) | (F.col("epoch") == 0) & (F.col("n") == 0))
+        .where(
+            (F.col("before") < F.col("budget") - 1e-6 * F.col("n"))
+            | (F.col("epoch") == 0) & (F.lit(read_all) | (F.col("n") == 0))
+        )
         .select(
             F.col("from").alias("drawn_from"),
             F.col("block").alias("drawn_block"),
