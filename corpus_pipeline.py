@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidelog.llm.bpe import encode_texts
 from tidelog.llm.language import UNKNOWN, fit_languages, predict_languages
-from tidelog.llm.mixing import mix_sources
+from tidelog.llm.mixing import USEFUL_READINGS, mix_sources
 from tidelog.llm.queries import tokenizer_file
 from tidelog.llm.repeats import remove_repeats
 from tidelog.llm.rows import written
@@ -32,8 +32,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document once, and those of small sources again up to 1.25 times."""
-    return mix_sources(docs, max_repeats=1.25).select(*docs.columns)
+    """Every document once, and those of small sources up to four times."""
+    return mix_sources(docs, max_repeats=USEFUL_READINGS).select(*docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -59,6 +59,13 @@ def test_larger_of_two_nearly_equal_sources_stays_whole(spark, monkeypatch):
     monkeypatch.setattr(mixing, "BLOCK_TOKENS", 1)
     names = ["larger"] * 10_000 + ["smaller"] * 9_996 + ["small"] * 1_010
     rows = [(i, "w", name) for i, name in enumerate(names)]
-    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_repeats=None)
     assert mixed.where("source = 'larger'").count() == 10_000
     assert mixed.select("doc_id").distinct().count() == len(rows)
+
+
+def test_small_sources_gain_weight(spark):
+    totals = spark.createDataFrame([(9990,), (10,)], "tokens long")
+    found = fit_temperature(totals)
+    weights = np.array([0.999, 0.001]) ** found.exponent
+    assert weights[1] / weights.sum() > 0.0035

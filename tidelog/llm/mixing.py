@@ -15,6 +15,9 @@ SHARE_STEPS = 1_000
 
 BISECTIONS = 40
 
+#: Up to about four readings, a text teaches a model almost as much as a new one would; later ones add little.
+USEFUL_READINGS = 4.0
+
 #: Each source is cut into this many blocks at least, and blocks hold about so many tokens at most.
 LEAST_BLOCKS = 64
 BLOCK_TOKENS = 1_000_000
@@ -36,7 +39,7 @@ def count_tokens(docs: DataFrame) -> DataFrame:
 
 
 def fit_temperature(
-    totals: DataFrame, max_repeats: float | None = 1.25, entropy: float | None = None, budget: int | None = None
+    totals: DataFrame, max_repeats: float | None = USEFUL_READINGS, entropy: float | None = None, budget: int | None = None
 ) -> Temperature:
     """The smallest exponent between 0 and 1 that meets a limit, found by bisection.
 

@@ -11,7 +11,7 @@ from tidelog.llm.bpe import encode_texts, token_digests
 from tidelog.llm.language import fit_languages, predict_languages
 from tidelog.llm.licenses import find_notices, license_summary
 from tidelog.llm.likelihood import score_texts
-from tidelog.llm.mixing import mix_sources
+from tidelog.llm.mixing import USEFUL_READINGS, mix_sources
 from tidelog.llm.neighbours import nearest_neighbours, usable_vectors
 from tidelog.llm.repeats import remove_repeats
 from tidelog.llm.rows import id_remainder
@@ -36,8 +36,9 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which documents to read in which order so that no source is repeated more than 1.25 times."""
-    mixed = mix_sources(read(spark, tables_dir, "documents").select("doc_id", "source", "text"), max_repeats=1.25)
+    """Which documents to read in which order so that small sources gain weight, each read four times at most."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    mixed = mix_sources(docs, max_repeats=USEFUL_READINGS)
     return mixed.select("doc_id", "source", "epoch", "slot", "tokens")
 
 
