@@ -31,15 +31,21 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
+def in_mixed_order(docs: DataFrame) -> DataFrame:
+    """Rows sorted by ``slot``; those of one slot, which come from the same block, are shuffled."""
+    return docs.orderBy("slot", F.xxhash64("doc_id", "slot"))
+
+
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document once, and those of small sources up to four times."""
-    return mix_sources(docs, max_repeats=USEFUL_READINGS).select(*docs.columns)
+    """Every document once, and those of small sources up to four times, in the order of ``slot``."""
+    mixed = mix_sources(docs, max_repeats=USEFUL_READINGS)
+    return in_mixed_order(mixed.select(*docs.columns, "slot"))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token ids, ready for training."""
+    """The documents' token ids in mixed order, ready for training."""
     encoded = encode_texts(docs, tokenizer_file("word_bpe_49k.json"))
-    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids")
+    return in_mixed_order(encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", "slot"))
 
 
 STAGES = [
