@@ -76,3 +76,12 @@ def test_chain_is_one_component(spark):
 
 def test_empty_table(no_docs):
     assert near_duplicates(no_docs).count() == 0
+
+
+def test_each_group_keeps_one_row(spark):
+    """Made-up texts, some without an id and some that share one."""
+    one, two, three = (" ".join(f"{name}{i}" for i in range(60)) for name in ("a", "b", "c"))
+    rows = [(None, one), (None, one), (7, two), (7, three), (7, three), (8, two), (None, three)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(row["doc_id"], row["text"]) for row in kept} == {(None, one), (7, two), (7, three)}
+    assert len(kept) == 3

@@ -172,6 +172,15 @@ def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     return ordered.mapInArrow(lambda batches: search_cells(batches, max_bits, schema), ddl).distinct()
 
 
+def fingerprint_groups(marked: DataFrame, max_bits: int) -> DataFrame:
+    """For each of the distinct ``bits`` the ``component`` it belongs to and the smallest ``doc_id`` that has it."""
+    distinct = written(marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "simhash")
+    joined = components(near_links(distinct, max_bits))
+    return distinct.join(joined.withColumnRenamed("node", "bits"), "bits", "left").withColumn(
+        "component", F.coalesce("component", "bits")
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """For every row its ``doc_id``, ``bits`` and ``component_id``.
 
@@ -181,20 +190,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     rows each get a result.
     """
     marked = written(fingerprints(docs.select("doc_id", "text"), shingle_words).select("doc_id", "bits"), "simhash")
-    distinct = written(marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "simhash")
-    joined = components(near_links(distinct, max_bits))
-    grouped = distinct.join(joined.withColumnRenamed("node", "bits"), "bits", "left").withColumn(
-        "component", F.coalesce("component", "bits")
-    )
+    grouped = fingerprint_groups(marked, max_bits)
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return marked.join(grouped.join(smallest, "component").select("bits", "component_id"), "bits")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of each group the row with the smallest ``doc_id`` stays.
+    """One row of each group of near duplicates in ``docs``: the one with the smallest ``doc_id``.
 
-    Of rows with the same ``doc_id`` one stays.
+    Rows without ``doc_id`` come last.  Of different texts with the same
+    ``doc_id``, or without one, a hash of the text decides.
     """
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    text_hash = F.xxhash64("text").alias("text_hash")
+    marked = fingerprints(docs.select("doc_id", "text"), shingle_words).select("doc_id", "bits", text_hash)
+    marked = written(marked, "simhash")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    firsts = marked.groupBy("bits").agg(F.min(place).alias("first"))
+    joined = firsts.join(fingerprint_groups(marked, max_bits).select("bits", "component"), "bits")
+    kept = joined.groupBy("component").agg(F.min("first").alias("first"))
+    kept = kept.select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash"))
+    same = docs["doc_id"].eqNullSafe(kept["kept_id"]) & (F.xxhash64(docs["text"]) == kept["kept_hash"])
+    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
