@@ -95,3 +95,18 @@ def test_more_queries_than_a_block_holds(spark, docs, monkeypatch):
     for name in ("BLOCK_QUERIES", "MOST_QUERIES"):
         monkeypatch.setattr(search, name, 10, raising=False)
     assert sorted(search_texts(docs, queries, k=3).collect()) == together
+
+
+def test_one_huge_vector_leaves_other_neighbours_right(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAF", 16)
+    rnd = np.random.default_rng(5)
+    made = rnd.normal(size=(600, 8))
+    made /= np.linalg.norm(made, axis=1, keepdims=True)
+    made[599] *= 1e9
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(made)], "vec_id long, vector array<double>")
+    found: dict = {}
+    for row in nearest_neighbours(table, F.col("vec_id") % 20 == 0, k=5).orderBy("rank").collect():
+        found.setdefault(row["query_id"], []).append(row["vec_id"])
+    for i in range(0, 600, 20):
+        products = made @ made[i]
+        assert found[i] == [j for j in np.argsort(-products) if j != i][:5]

@@ -1,8 +1,9 @@
-"""Nearest neighbours by inner product with vantage-point trees, one for each shard of vectors.
+"""Nearest neighbours by inner product with vantage-point trees over shards of vectors.
 
 Inner products turn into distances when every vector gets one more component
 that brings all of them to the same length: then the largest product belongs to
-the smallest distance.  Each node of a tree halves its vectors by their distance
+the smallest distance.  Beside a far longer vector all others would seem equally
+far away, so vectors of very different lengths stand in trees of their own.  Each node of a tree halves its vectors by their distance
 from a vantage point, and the triangle inequality tells which half may still
 hold a nearer one.
 """
@@ -22,8 +23,12 @@ LEAF = 256
 SHARD_VECTORS = 20_000
 BLOCK_QUERIES = 2_000
 
-#: Room for rounding when distances are compared.
+#: Room for rounding when distances between vectors of length 1 are compared, and when their squares are computed.
 ROUNDING = 1e-9
+SQUARE_ROUNDING = 1e-14
+
+#: The longest vector of a tree is at most so many times as long as the shortest.
+LENGTH_RATIO = 1_000
 
 
 @dataclass
@@ -54,7 +59,7 @@ def build_tree(vectors: np.ndarray, places: np.ndarray) -> Tree:
 
 @dataclass
 class Search:
-    """The best places found so far for a block of queries."""
+    """The best places found so far for a block of queries of length 1, with their inner products negated."""
 
     vectors: np.ndarray
     queries: np.ndarray
@@ -62,10 +67,28 @@ class Search:
     relax: float
     best: np.ndarray = field(init=False)
     found: np.ndarray = field(init=False)
+    points: np.ndarray = field(init=False)
+    asked_points: np.ndarray = field(init=False)
+    length: float = field(init=False)
 
     def __post_init__(self) -> None:
         self.best = np.full((len(self.queries), self.wanted), np.inf)
         self.found = np.full((len(self.queries), self.wanted), -1)
+        self.points = np.zeros((len(self.vectors), self.vectors.shape[1] + 1))
+        self.asked_points = np.hstack([self.queries, np.zeros((len(self.queries), 1))])
+
+    def run(self) -> None:
+        """Search all vectors, the longest first, in one tree for each range of lengths."""
+        lengths = np.linalg.norm(self.vectors, axis=1)
+        rest = np.argsort(-lengths, kind="stable")
+        while len(rest):
+            self.length = lengths[rest[0]]
+            inside = lengths[rest] * LENGTH_RATIO >= self.length
+            places, rest = np.sort(rest[inside]), rest[~inside]
+            scaled = self.vectors[places] / self.length
+            self.points[places, :-1] = scaled
+            self.points[places, -1] = np.sqrt(np.maximum(1 - (scaled**2).sum(1), 0))
+            self.visit(build_tree(self.points, places), np.arange(len(self.queries)))
 
     def visit(self, tree: Tree, asked: np.ndarray) -> None:
         """Search a tree for the queries ``asked``, the nearer half of each node first."""
@@ -73,22 +96,21 @@ class Search:
             return
         if tree.vantage is None:
             return self.look(tree.places, asked)
-        away = np.linalg.norm(self.queries[asked] - tree.vantage, axis=1)
+        away = np.linalg.norm(self.asked_points[asked] - tree.vantage, axis=1)
         inside = away < (tree.inner_reach + tree.outer_from) / 2
         self.visit(tree.inner, asked[inside])
         self.visit(tree.outer, asked[~inside])
-        limit = self.best[asked, -1] + ROUNDING
+        squares = 2 + 2 * self.best[asked, -1] / self.length
+        limit = np.sqrt(np.maximum(squares, 0) + SQUARE_ROUNDING) + ROUNDING
         self.visit(tree.outer, asked[inside & ((tree.outer_from - away) * self.relax <= limit)])
         self.visit(tree.inner, asked[~inside & ((away - tree.inner_reach) * self.relax <= limit)])
 
     def look(self, places: np.ndarray, asked: np.ndarray) -> None:
         """Compare the queries with all vectors of a leaf."""
-        ours, theirs = self.queries[asked], self.vectors[places]
-        squares = (ours**2).sum(1)[:, None] + (theirs**2).sum(1) - 2 * ours @ theirs.T
-        distances = np.sqrt(np.maximum(squares, 0))
-        better = np.flatnonzero(distances.min(1) <= self.best[asked, -1])
+        products = -self.queries[asked] @ self.vectors[places].T
+        better = np.flatnonzero(products.min(1) <= self.best[asked, -1])
         rows = asked[better]
-        joined = np.concatenate([self.best[rows], distances[better]], axis=1)
+        joined = np.concatenate([self.best[rows], products[better]], axis=1)
         names = np.concatenate([self.found[rows], np.broadcast_to(places, (len(rows), len(places)))], axis=1)
         chosen = np.argpartition(joined, self.wanted - 1, axis=1)[:, : self.wanted]
         joined, names = np.take_along_axis(joined, chosen, 1), np.take_along_axis(names, chosen, 1)
@@ -101,21 +123,20 @@ def matrix(column: pa.ChunkedArray, size: int) -> np.ndarray:
     return values.astype(np.float64).reshape(-1, size)
 
 
-def nearest_in_shard(candidates: pa.Table, queries: pa.Table, size: int, k: int, length: float, relax: float):
+def nearest_in_shard(candidates: pa.Table, queries: pa.Table, size: int, k: int, relax: float):
     """The ``k`` nearest candidates of each query, as (query_id, vec_id, score).
 
-    Equal vectors stand in the tree once, with all their ids.
+    Equal vectors stand in a tree once, with all their ids.
     """
     vectors, inverse = np.unique(matrix(candidates.column("vector"), size), axis=0, return_inverse=True)
     ids = candidates.column("vec_id").to_numpy()
     order = np.lexsort((ids, inverse.ravel()))
     starts = np.searchsorted(inverse.ravel()[order], np.arange(len(vectors) + 1))
     ids = ids[order]
-    rest = np.sqrt(np.maximum(length**2 - (vectors**2).sum(1), 0))[:, None]
     asked, names = matrix(queries.column("vector"), size), queries.column("vec_id").to_numpy()
     # One more than wanted: the nearest may be the query itself.
-    search = Search(np.hstack([vectors, rest]), np.hstack([asked, np.zeros((len(asked), 1))]), k + 1, relax)
-    search.visit(build_tree(search.vectors, np.arange(len(vectors))), np.arange(len(asked)))
+    search = Search(vectors, asked / np.linalg.norm(asked, axis=1, keepdims=True), k + 1, relax)
+    search.run()
     results = []
     for i, places in enumerate(search.found):
         places = places[places >= 0]
@@ -154,10 +175,7 @@ def nearest_neighbours(vectors: DataFrame, asked: Column, k: int = 20, relax: fl
     task of its own, so neither side has to fit in one place.
     """
     ready = written(vectors.select("vec_id", "vector"), "neighbours")
-    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    count, queries, longest, size = ready.agg(
-        F.count("*"), F.count_if(asked), F.max(squares), F.max(F.size("vector"))
-    ).first()
+    count, queries, size = ready.agg(F.count("*"), F.count_if(asked), F.max(F.size("vector"))).first()
     shards, blocks = -(-count // SHARD_VECTORS) or 1, -(-queries // BLOCK_QUERIES) or 1
 
     def dealt(rows: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
@@ -175,7 +193,7 @@ def nearest_neighbours(vectors: DataFrame, asked: Column, k: int = 20, relax: fl
     def search(candidates: pa.Table, queries: pa.Table) -> pa.Table:
         columns = [[], [], []]
         if len(candidates) and len(queries):
-            columns = nearest_in_shard(candidates, queries, size, k, float(longest) ** 0.5, relax)
+            columns = nearest_in_shard(candidates, queries, size, k, relax)
         return pa.Table.from_batches([record_batch(schema, columns)])
 
     pairs = ["shard", "block"]
