@@ -45,3 +45,10 @@ def test_misspelt_notices(spark):
     notices = {row["doc_id"]: row["notices"] for row in find_notices(made).collect()}
     (apache,) = notices[3]
     assert (apache["edits"], apache["first_word"], apache["n_words"]) == (2, 0, 8)
+
+
+def test_misspelt_notices_before_a_better_one(spark):
+    text = "gnu generol public license gnu general public license gnu generol public license"
+    row = find_notices(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    found = [(n["first_word"], n["edits"]) for n in row["notices"] if n["phrase"] == "gnu general public license"]
+    assert found == [(0, 1), (4, 0), (8, 1)]

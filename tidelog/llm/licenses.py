@@ -7,6 +7,7 @@ slower search with bounded errors check how many edits there are.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import regex
@@ -81,6 +82,16 @@ class NoticeFinder:
                 joined.append([start, end])
         return joined
 
+    def changed(self, near: regex.Pattern, text: bytes, start: int, end: int) -> Iterator[regex.Match]:
+        """The best match in a stretch of text, then those in what lies before and after it."""
+        waiting = [(start, end)]
+        while waiting:
+            start, end = waiting.pop()
+            match = near.search(text, start, end)
+            if match:
+                yield match
+                waiting += [(start, match.start()), (match.end(), end)]
+
     def find(self, text: bytes | None) -> tuple[int, list[dict]]:
         """Number of words, and for each notice found its label, phrase, edits, first word and number of words."""
         words = (text or b"").translate(PLAIN).split()
@@ -92,7 +103,7 @@ class NoticeFinder:
                 spans = [(*match.span(), 0) for match in exact.finditer(plain, start, end + 1, overlapped=True)]
                 if notice.edits:
                     taken = [span[:2] for span in spans]
-                    for match in near.finditer(plain, start, end + 1):
+                    for match in self.changed(near, plain, start, end + 1):
                         a, b = match.span()
                         if not any(a < d and c < b for c, d in taken):
                             spans.append((a, b, sum(match.fuzzy_counts)))
