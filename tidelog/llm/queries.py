@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tidelog.llm.bpe import encode_texts, token_digests
 from tidelog.llm.language import fit_languages, predict_languages
 from tidelog.llm.licenses import find_notices, license_summary
 from tidelog.llm.likelihood import score_texts
+from tidelog.llm.merkle import build_manifest, record_digest
 from tidelog.llm.mixing import USEFUL_READINGS, mix_sources
 from tidelog.llm.neighbours import nearest_neighbours, usable_vectors
 from tidelog.llm.repeats import remove_repeats
@@ -100,3 +102,15 @@ def text_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents")
     predicted = predict_languages(docs.select("doc_id", "text"), fit_languages(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Proof that each document belongs to the dataset, tried on a copy that lost the capitals of every fifth text."""
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = read(spark, tables_dir, "documents").select(*fields, record_digest(*fields).alias("leaf"))
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    changed = docs.withColumn("text", F.when(id_remainder("doc_id", 5) == 0, lowered).otherwise(F.col("text")))
+    leaves = changed.select(
+        F.col("doc_id").alias("id"), F.col("source").alias("tree"), "leaf", record_digest(*fields).alias("found")
+    )
+    return build_manifest(leaves, F.col("found")).withColumnRenamed("id", "doc_id")
