@@ -20,6 +20,7 @@ from tidelog.llm.rows import id_remainder
 from tidelog.llm.search import search_texts
 from tidelog.llm.simhash import near_duplicates
 from tidelog.llm.toxicity import fit_toxicity, score_toxicity
+from tidelog.llm.whitening import whiten_embeddings
 from tidelog.session import table_path
 
 
@@ -114,3 +115,8 @@ def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("doc_id").alias("id"), F.col("source").alias("tree"), "leaf", record_digest(*fields).alias("found")
     )
     return build_manifest(leaves, F.col("found")).withColumnRenamed("id", "doc_id")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the 16 strongest components of all, each scaled to variance 1."""
+    return whiten_embeddings(read(spark, tables_dir, "embeddings").select("vec_id", "embedding"), components=16)
