@@ -15,6 +15,7 @@ from tidelog.llm.likelihood import score_texts
 from tidelog.llm.merkle import build_manifest, record_digest
 from tidelog.llm.mixing import USEFUL_READINGS, mix_sources
 from tidelog.llm.neighbours import nearest_neighbours, usable_vectors
+from tidelog.llm.privacy import KINDS, find_disclosures, span_text
 from tidelog.llm.repeats import remove_repeats
 from tidelog.llm.rows import id_remainder
 from tidelog.llm.search import search_texts
@@ -120,3 +121,13 @@ def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedding along the 16 strongest components of all, each scaled to variance 1."""
     return whiten_embeddings(read(spark, tables_dir, "embeddings").select("vec_id", "embedding"), components=16)
+
+
+def private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data of every document by kind, and where it and the terms that disclose it stand."""
+    found = find_disclosures(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    counts = [F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    base, terms = span_text("base"), F.when(F.size("terms") > 0, span_text("terms"))
+    return found.select(
+        "doc_id", *counts, F.sha2(base.cast("binary"), 256).alias("base_sha256"), F.concat_ws(",", base, terms).alias("spans")
+    )
