@@ -126,7 +126,8 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data of every document by kind, and where it and the terms that disclose it stand."""
     found = find_disclosures(read(spark, tables_dir, "documents").select("doc_id", "text"))
-    counts = [F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size("base") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     base, terms = span_text("base"), F.when(F.size("terms") > 0, span_text("terms"))
     return found.select(
         "doc_id", *counts, F.sha2(base.cast("binary"), 256).alias("base_sha256"), F.concat_ws(",", base, terms).alias("spans")
