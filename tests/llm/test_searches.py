@@ -110,3 +110,14 @@ def test_one_huge_vector_leaves_other_neighbours_right(spark, monkeypatch):
     for i in range(0, 600, 20):
         products = made @ made[i]
         assert found[i] == [j for j in np.argsort(-products) if j != i][:5]
+
+
+def test_equally_near_vectors_go_by_id(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_VECTORS", 400)
+    unit = [(i, [float(i == j) for j in range(600)]) for i in range(600)]
+    table = spark.createDataFrame(unit, "vec_id long, embedding array<float>").repartition(4)
+    near = nearest_neighbours(usable_vectors(table), F.col("vec_id").isin(0, 300, 599), k=20).orderBy("query_id", "rank")
+    found = {}
+    for row in near.collect():
+        found.setdefault(row["query_id"], []).append(row["vec_id"])
+    assert found == {i: [j for j in range(21) if j != i][:20] for i in (0, 300, 599)}

@@ -7,6 +7,7 @@ first those of ``MAX_GRAM`` characters, then shorter ones, down to single letter
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 from math import log
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelog.llm.rows import add_columns, arrow_schema, record_batch
+from tidelog.operators.hints import broadcast_if_small
 
 LETTERS = regex.compile(r"\p{L}+")
 MAX_GRAM = 5
@@ -33,7 +35,8 @@ class LanguageModel:
     languages: list[str]
     words: dict[str, int]
     word_scores: np.ndarray
-    grams: dict[str, np.ndarray]
+    grams: dict[str, int]
+    gram_scores: np.ndarray
 
 
 def grams_of(word: str, size: int) -> list[str]:
@@ -58,25 +61,23 @@ def count_words(labelled: DataFrame) -> DataFrame:
     return labelled.select("text", "lang").mapInArrow(run, ddl).groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
-def fit_languages(
-    labelled: DataFrame, docs_per_language: int = 1_000, words_per_language: int = 50_000
-) -> LanguageModel:
-    """Learn a model from (doc_id, text, lang); rows without a language are left out.
+def fit_languages(labelled: DataFrame, docs_per_language: int = 1_000) -> LanguageModel:
+    """Learn a model from (doc_id, text, lang); rows without an id or a language are left out.
 
     Fitting uses at most ``docs_per_language`` documents of each language,
-    those with the smallest hash of ``doc_id``, and keeps the
-    ``words_per_language`` most frequent words of each.  A table without any
-    labelled row gives a model that knows no language.
+    those with the smallest hash of ``doc_id``, and all their words.  A table
+    without any labelled row gives a model that knows no language.
     """
-    known = labelled.where(F.col("lang").isNotNull()).select("doc_id", "lang")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= docs_per_language)
+    known = labelled.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "lang")
+    # Twice as many as wanted pass by their hash alone, so that few rows are left to rank.
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+    sizes = broadcast_if_small(known.groupBy("lang").agg(F.count(F.lit(1)).alias("labelled")))
+    likely = known.join(sizes, "lang").where(part * F.col("labelled") <= 2_000_000 * docs_per_language)
+    order = Window.partitionBy("lang").orderBy(part, "doc_id")
+    chosen = likely.withColumn("place", F.row_number().over(order)).where(F.col("place") <= docs_per_language)
     ids = F.broadcast(chosen.select("doc_id").distinct())
     texts = labelled.select("doc_id", "text", "lang").join(ids, "doc_id", "left_semi")
-    top = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
-    counts = count_words(texts.where(F.col("lang").isNotNull())).withColumn("place", F.row_number().over(top))
-    rows = counts.where(F.col("place") <= words_per_language).select("lang", "word", "n").toArrow().to_pylist()
-    return build_model(rows)
+    return build_model(count_words(texts.where(F.col("lang").isNotNull())).toArrow().sort_by("word").to_pylist())
 
 
 def build_model(rows: list[dict]) -> LanguageModel:
@@ -85,21 +86,22 @@ def build_model(rows: list[dict]) -> LanguageModel:
     place = {lang: i for i, lang in enumerate(languages)}
     words = {word: i for i, word in enumerate(sorted({row["word"] for row in rows}))}
     counts = np.zeros((len(words), len(languages)))
-    grams: dict[str, np.ndarray] = {}
+    grams: dict[str, int] = {}
+    seen, lengths = array("l"), array("l")
     for row in rows:
-        lang = place[row["lang"]]
-        counts[words[row["word"]], lang] += row["n"]
-        weight = 1 + log(row["n"])
+        counts[words[row["word"]], place[row["lang"]]] += row["n"]
+        before = len(seen)
         for size in range(1, MAX_GRAM + 1):
-            for gram in grams_of(row["word"], size):
-                if gram not in grams:
-                    grams[gram] = np.zeros(len(languages))
-                grams[gram][lang] += weight
-    totals = defaultdict(lambda: np.ones(len(languages)))
-    for gram, seen in grams.items():
-        totals[len(gram)] += seen
-    scores = {gram: np.log((seen + 0.1) / totals[len(gram)]) for gram, seen in grams.items()}
-    return LanguageModel(languages, words, np.log((counts + 0.1) / (counts.sum(0) + 1)), scores)
+            seen.extend([grams.setdefault(gram, len(grams)) for gram in grams_of(row["word"], size)])
+        lengths.append(len(seen) - before)
+    weights = np.zeros((len(grams), len(languages)))
+    langs = np.repeat(np.array([place[row["lang"]] for row in rows], np.int64), lengths)
+    np.add.at(weights, (np.array(seen), langs), np.repeat([1 + log(row["n"]) for row in rows], lengths))
+    sizes = np.fromiter(map(len, grams), dtype=np.int64, count=len(grams))
+    for size in range(1, MAX_GRAM + 1):
+        inside = sizes == size
+        weights[inside] = np.log((weights[inside] + 0.1) / (weights[inside].sum(0) + 1))
+    return LanguageModel(languages, words, np.log((counts + 0.1) / (counts.sum(0) + 1)), grams, weights)
 
 
 def backoff_scores(model: LanguageModel, word: str) -> np.ndarray:
@@ -107,7 +109,7 @@ def backoff_scores(model: LanguageModel, word: str) -> np.ndarray:
     for size in range(MAX_GRAM, 0, -1):
         found = [model.grams[gram] for gram in grams_of(word, size) if gram in model.grams]
         if found:
-            return np.mean(found, axis=0)
+            return model.gram_scores[found].mean(0)
     return np.zeros(len(model.languages))
 
 

@@ -59,9 +59,13 @@ def build_tree(vectors: np.ndarray, places: np.ndarray) -> Tree:
 
 @dataclass
 class Search:
-    """The best places found so far for a block of queries of length 1, with their inner products negated."""
+    """The best places found so far for a block of queries of length 1, with their inner products negated.
+
+    Of places with equal products, those with the smallest ``ids`` are best.
+    """
 
     vectors: np.ndarray
+    ids: np.ndarray
     queries: np.ndarray
     wanted: int
     relax: float
@@ -113,6 +117,10 @@ class Search:
         joined = np.concatenate([self.best[rows], products[better]], axis=1)
         names = np.concatenate([self.found[rows], np.broadcast_to(places, (len(rows), len(places)))], axis=1)
         chosen = np.argpartition(joined, self.wanted - 1, axis=1)[:, : self.wanted]
+        last = np.take_along_axis(joined, chosen, 1).max(1, keepdims=True)
+        tied = np.flatnonzero(((joined <= last).sum(1) > self.wanted) & np.isfinite(last[:, 0]))
+        if len(tied):
+            chosen[tied] = np.lexsort((self.ids[names[tied]], joined[tied]), axis=1)[:, : self.wanted]
         joined, names = np.take_along_axis(joined, chosen, 1), np.take_along_axis(names, chosen, 1)
         order = np.argsort(joined, axis=1)
         self.best[rows], self.found[rows] = np.take_along_axis(joined, order, 1), np.take_along_axis(names, order, 1)
@@ -135,7 +143,7 @@ def nearest_in_shard(candidates: pa.Table, queries: pa.Table, size: int, k: int,
     ids = ids[order]
     asked, names = matrix(queries.column("vector"), size), queries.column("vec_id").to_numpy()
     # One more than wanted: the nearest may be the query itself.
-    search = Search(vectors, asked / np.linalg.norm(asked, axis=1, keepdims=True), k + 1, relax)
+    search = Search(vectors, ids[starts[:-1]], asked / np.linalg.norm(asked, axis=1, keepdims=True), k + 1, relax)
     search.run()
     results = []
     for i, places in enumerate(search.found):
