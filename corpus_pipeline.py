@@ -16,18 +16,28 @@ from tidelog.session import table_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is in a language that the corpus labels; ``lang`` becomes the one found."""
-    found = predict_languages(docs, fit_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
+    """Documents whose text is in a language that the corpus labels; ``lang`` becomes the one found.
+
+    Null texts and those without a letter go.  If no document has a label, there
+    is nothing to learn from and all stay as they are.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs
+    found = predict_languages(docs, model).where(F.col("lang_pred") != UNKNOWN)
     return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates; texts without a word are one group."""
     return drop_near_duplicates(docs, shingle_words=3, max_bits=3)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages that occur elsewhere too; ``n_chars`` follows the text."""
+    """Documents without passages that occur elsewhere too; ``n_chars`` follows the text.
+
+    A text that consists of such passages alone becomes empty.
+    """
     return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
@@ -43,9 +53,14 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token ids in mixed order, ready for training."""
+    """The documents' token ids, ready for training.
+
+    Rows keep the order in which the mixture was written, and ``slot`` tells it.
+    A document that is read several times is encoded each time: moving its ids
+    to all their slots would cost more than the encoding.
+    """
     encoded = encode_texts(docs, tokenizer_file("word_bpe_49k.json"))
-    return in_mixed_order(encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", "slot"))
+    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", "slot")
 
 
 STAGES = [
