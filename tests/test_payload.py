@@ -26,6 +26,15 @@ CASES = [
     (b'{"name":1e3}', "1e3"),
     (b'{"name":-3}', "-3"),
     (b'{"name":1.50}', "1.50"),
+    (b'{"name":0.10}', "0.10"),
+    (b'{"name":-0}', "-0"),
+    (b'{"name":01}', None),
+    (b'{"name":7.0,"x":{"name":7}}', "7.0"),
+    (b'{"n\\u0061me":7.0}', "7.0"),
+    (b'{"name":100000000000000000001,"y":{"name":100000000000000000002}}', "100000000000000000001"),
+    (b'{"x":"\\"name\\":5","name":6.0}', "6.0"),
+    (b'{"name":3,"name":4.0}', "4.0"),
+    (b'{"z":[' + b'"1",' * 100_000 + b'2],"name":12.50}', "12.50"),
     (b'{"name":true}', "true"),
     (b'{"name":null}', None),
     (b"{}", None),

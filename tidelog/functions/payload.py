@@ -20,8 +20,11 @@ from tidelog.session import accept_repeated_members
 _WS = r"[ \t\n\r]*"
 # The producer's compact form with a name that needs no unescaping.
 _PLAIN_EVENT = r'^\{"name":"[^"\\\x00-\x1f]*"\}\z'
-# Values of "name" members, at any depth, that are JSON numbers.
-_NUMBER_MEMBER = r'"name"' + _WS + ":" + _WS + r"(-?[0-9][0-9.eE+\-]*)"
+# The next number outside strings, after everything before it since the last one.
+_NUMBER = (
+    r'\G([^"0-9\-]*+(?:"(?:[^"\\]++|\\.)*+"[^"0-9\-]*+)*+)'
+    r"(-?[0-9][0-9.eE+\-]*+)"
+)
 # Variant kinds of JSON numbers.
 _NUMBER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
@@ -48,6 +51,11 @@ def parse_document(text) -> Column:
     return F.when(element.isNotNull() & member.isNotNull(), F.try_parse_json(t))
 
 
+def is_plain_event(text) -> Column:
+    """Whether the text is an event in the producer's compact form whose name needs no unescaping."""
+    return F.coalesce(_col(text).rlike(_PLAIN_EVENT), F.lit(False))
+
+
 def _is_object(t: Column) -> Column:
     return t.rlike("^" + _WS + r"\{")
 
@@ -59,16 +67,16 @@ def is_json_object(text) -> Column:
 
 
 def _member_name(t: Column, parsed: Column) -> Column:
-    """The name from a parsed payload: string and boolean text, numbers as written."""
-    member = F.try_variant_get(parsed, "$.name", "variant")
-    kind = F.schema_of_variant(member)
-    as_text = F.try_variant_get(member, "$", "string")
-    numbers = F.regexp_extract_all(t, F.lit(_NUMBER_MEMBER), F.lit(1))
-    same = F.filter(numbers, lambda n: n.try_cast("double") == as_text.try_cast("double"))
-    as_written = F.try_element_at(same, F.lit(-1))
+    """The name from a parsed payload: string and boolean text, numbers as written.
+
+    A parsed number no longer tells how it was written, so that a payload whose
+    name is one is parsed again with all its numbers in quotes.
+    """
+    kind = F.schema_of_variant(F.try_variant_get(parsed, "$.name", "variant"))
+    quoted = F.regexp_replace(t, F.lit(_NUMBER), F.lit('$1"$2"'))
     return (
-        F.when(kind.isin("STRING", "BOOLEAN"), as_text)
-        .when(kind.rlike(_NUMBER_KIND), F.coalesce(as_written, as_text))
+        F.when(kind.isin("STRING", "BOOLEAN"), F.try_variant_get(parsed, "$.name", "string"))
+        .when(kind.rlike(_NUMBER_KIND), F.try_variant_get(F.try_parse_json(quoted), "$.name", "string"))
     )
 
 
@@ -143,6 +151,18 @@ def with_decoded(
     return staged.drop(*(p + c for c in ("t", "plain", "parsed", "obj")))
 
 
+def text_form_name(text) -> Column:
+    """The name within an event's text form, unchanged; ``null`` stands for a null name.  Null for any other text."""
+    t, start, end = _col(text), "EventMessage [name=", "]"
+    name = t.substr(F.lit(len(start) + 1), F.length(t) - F.lit(len(start) + len(end)))
+    return F.when(is_text_form(t) & (name != "null"), name)
+
+
+def is_text_form(text) -> Column:
+    """Whether a whole text is an event's text form, as ``event_text`` writes it."""
+    return F.coalesce(_col(text).startswith("EventMessage [name=") & _col(text).endswith("]"), F.lit(False))
+
+
 def encode_event(name) -> Column:
     """UTF-8 bytes of the compact JSON event ``{"name":...}``.
 

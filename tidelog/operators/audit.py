@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidelog.functions.payload import with_decoded
+from tidelog.functions.payload import is_plain_event, parse_document, utf8_text, with_decoded
 from tidelog.operators.hints import broadcast_if_small
 from tidelog.operators.offsets import records
 from tidelog.schemas import DEFAULT_RATE_PER_PARTITION, PARTITION_KEY, RECORD_KEY
+from tidelog.session import accept_repeated_members
 
 # Offsets per block for the ordered scans below.
 DEFAULT_BLOCK = 1 << 20
@@ -401,3 +402,28 @@ def nonconforming_names(log: DataFrame) -> DataFrame:
     named = with_decoded(log.select(*RECORD_KEY, "value")).select(*RECORD_KEY, "name")
     odd = named.where(F.col("name").isNotNull() & ~F.col("name").rlike(_CANONICAL_UUID))
     return records(odd, "name")
+
+
+def payload_members(log: DataFrame) -> DataFrame:
+    """Records per topic, top-level JSON member and type of its value.
+
+    Only payloads that hold one JSON object take part.  A member repeated within
+    an object counts by its last value.  Members are listed from the parsed
+    document, whatever their names, so no schema has to be known.
+    """
+    accept_repeated_members(log.sparkSession)
+    text = utf8_text("value")
+    # Nearly all payloads hold a name and nothing else; they need no parsing of their own.
+    document = F.when(is_plain_event(text), F.parse_json(F.lit('{"name":""}'))).otherwise(parse_document(text))
+    parsed = log.select(*RECORD_KEY, document.alias("document")).where(F.schema_of_variant("document").startswith("OBJECT"))
+    listed = parsed.lateralJoin(log.sparkSession.tvf.variant_explode(F.col("document").outer()))
+    kind = F.schema_of_variant("value")
+    type_name = (
+        F.when(kind.isin("STRING", "BOOLEAN"), F.lower(kind))
+        .when(kind == "VOID", F.lit("null"))
+        .when(kind.startswith("OBJECT"), F.lit("object"))
+        .when(kind.startswith("ARRAY"), F.lit("array"))
+        .otherwise(F.lit("number"))
+    )
+    found = listed.select(*RECORD_KEY, F.col("key").alias("member"), type_name.alias("type"))
+    return records(found, "member", "type").groupBy("topic", "member", "type").agg(F.count(F.lit(1)).alias("records"))

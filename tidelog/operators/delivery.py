@@ -13,12 +13,17 @@ from pyspark.sql import functions as F
 from tidelog.functions.payload import (
     encode_event,
     event_text,
+    is_text_form,
     keyed_name,
     random_name,
+    text_form_name,
+    utf8_text,
     with_decoded,
 )
-from tidelog.operators.hints import broadcast_if_small
+from tidelog.operators.hints import broadcast_if_small, computed
 from tidelog.operators.offsets import records
+from tidelog.operators.percentiles import exact_percentiles
+from tidelog.schemas import RECORD_KEY
 
 NAMINGS = ("given", "keyed", "random")
 
@@ -137,3 +142,42 @@ def replay_records(log: DataFrame, starts: DataFrame, topic: str, target: str) -
             "value",
         )
     )
+
+
+def delivery_latency(outbox: DataFrame, log: DataFrame) -> DataFrame:
+    """How long events take from the outbox to their topic, per topic and hour of their creation.
+
+    An event is recognised by its payload, so that those without a name, or with
+    one that another event of the topic has too, are left out.  The latency is the
+    earliest timestamp of its records less the time of creation, in microseconds;
+    clocks may make it negative.  Percentiles are exact.
+    """
+    events = outbox_events(outbox).where(F.col("name").isNotNull())
+    shared = events.groupBy("topic", "name").agg(F.count(F.lit(1)).alias("events"), F.min("created_at").alias("created_at"))
+    expected = shared.where(F.col("events") == 1).select("topic", "created_at", encode_event("name").alias("value"))
+    topics = broadcast_if_small(outbox.select("topic").distinct(), materialize=False)
+    timed = log.where(F.col("timestampType").isin(0, 1)).join(topics, "topic", "left_semi")
+    arrived = timed.groupBy("topic", "value").agg(F.min("timestamp").alias("arrived"))
+    latency = F.unix_micros("arrived") - F.unix_micros("created_at")
+    hour = F.date_trunc("hour", "created_at").alias("hour")
+    # Payloads have done their work here; only times are kept for counting.
+    measured = expected.join(arrived, ["topic", "value"], "left").select("topic", hour, latency.alias("latency"))
+    measured = computed(measured)
+    hours = measured.groupBy("topic", "hour").agg(
+        F.count(F.lit(1)).alias("events"), F.count("latency").alias("delivered")
+    )
+    percentiles = exact_percentiles(measured, ["topic", "hour"], "latency", {"p50_us": 50, "p99_us": 99})
+    return hours.join(percentiles, ["topic", "hour"], "left").select(
+        "topic", "hour", "events", "delivered", "p50_us", "p99_us"
+    )
+
+
+def text_payloads(log: DataFrame) -> DataFrame:
+    """Records whose payload is an event's text form, with the name in it and the JSON payload it should have been.
+
+    The producer falls back to that form when it cannot encode an event.
+    """
+    text = utf8_text("value")
+    found = records(log.where(is_text_form(text)), "key", "value")
+    named = found.withColumn("name", text_form_name(text))
+    return named.select(*RECORD_KEY, "key", "name", encode_event("name").alias("value"))

@@ -11,7 +11,7 @@ from tidelog.session import shared_dir
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-def _materialize(df: DataFrame) -> DataFrame:
+def computed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the session's checkpoint folder, so counting it
     and joining it do not both recompute it."""
     spark = df.sparkSession
@@ -35,5 +35,5 @@ def broadcast_if_small(
     checkpoint for lookups that are cheap to recompute (a narrow scan of a
     metadata table).
     """
-    small = _materialize(df) if materialize else df
+    small = computed(df) if materialize else df
     return F.broadcast(small) if small.count() <= max_rows else small

@@ -7,6 +7,10 @@ Every job takes ``(spark, tables_dir)``: ``tables_dir`` holds the archived log
 write (streams, producers, stores) keep their output, checkpoints and state
 under a fresh folder inside the session's ``spark.checkpoint.dir`` and return
 what they wrote, read back.
+
+Jobs that write an archive take its path as ``archive``.  Each owns a part of it
+(see ``tidelog.sources.parts``), so that running a job again replaces what it
+wrote before and adds no rows.
 """
 
 from __future__ import annotations
@@ -18,12 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidelog.functions.payload import with_decoded
-from tidelog.operators import audit, batches, delivery, launches, offsets, topology
-from tidelog.operators.hints import broadcast_if_small
+from tidelog.operators import audit, batches, delivery, launches, numbering, offsets, restart, topology
+from tidelog.operators.hints import broadcast_if_small, computed
 from tidelog.schemas import LOG_COLUMNS, LOG_SCHEMA, RECORD_KEY
 from tidelog.session import run_dir, table_path
-from tidelog.sources.archive import read_log, read_table, read_written, write_archive
-from tidelog.sources.versioned import read_versioned, write_versioned
+from tidelog.sources.archive import read_log, read_table
+from tidelog.sources.parts import publish, read_published
+from tidelog.sources.versioned import VersionedWriter, complete_version, read_versioned
 from tidelog.streaming import jobs as streams
 from tidelog.streaming.consumer import drain
 
@@ -59,20 +64,61 @@ def archive_scan(spark: SparkSession, d: str) -> DataFrame:
     return read_log(spark, table_path(d, "topic_records"))
 
 
-def archive_dedup(spark: SparkSession, d: str) -> DataFrame:
+def _published(records: DataFrame, archive: str | None, part: str) -> DataFrame:
+    """Write records as a part of an archive, a fresh one when no path is given, and read them back."""
+    spark = records.sparkSession
+    archive = archive or f"{run_dir(spark, part)}/archive"
+    publish(records, archive, part)
+    return read_published(spark, archive, records.schema, part)
+
+
+def archive_dedup(spark: SparkSession, d: str, archive: str | None = None) -> DataFrame:
     """Rewrite the archive with replayed copies removed, stored by topic."""
-    out = f"{run_dir(spark, 'archive_dedup')}/archive"
-    dedup = offsets.records(_log(spark, d), *LOG_COLUMNS)
-    write_archive(dedup, out, mode="overwrite")
-    return read_written(spark, out, dedup).select(*LOG_COLUMNS)
+    return _published(offsets.records(_log(spark, d), *LOG_COLUMNS).select(*LOG_COLUMNS), archive, "records")
 
 
-def compact_topics(spark: SparkSession, d: str) -> DataFrame:
+def compact_topics(spark: SparkSession, d: str, archive: str | None = None) -> DataFrame:
     """The archive reduced to the newest record of every message key, without deleted keys, stored by topic."""
-    out = f"{run_dir(spark, 'compact_topics')}/archive"
-    compacted = offsets.newest_by_key(_log(spark, d))
-    write_archive(compacted, out)
-    return read_written(spark, out, compacted).select(*LOG_COLUMNS)
+    return _published(offsets.newest_by_key(_log(spark, d)).select(*LOG_COLUMNS), archive, "compacted")
+
+
+def rebuild_topics(spark: SparkSession, d: str, archive: str | None = None, positions: str | None = None) -> DataFrame:
+    """Rebuild the archive with gap-free offsets and translate every group's saved position.
+
+    The records go to ``archive``, stored by topic, and the new positions to the
+    table ``positions``.  Returned are the positions, old and new.
+    """
+    log = _log(spark, d)
+    blocks = computed(numbering.offset_blocks(log))
+    _published(numbering.renumber_records(log, blocks), archive, "rebuilt")
+    positions = positions or f"{run_dir(spark, 'rebuilt-positions')}/positions"
+    VersionedWriter(positions).write(numbering.translate_positions(_t(spark, d, "committed_offsets"), blocks))
+    return read_versioned(spark, positions)
+
+
+def resume_groups(spark: SparkSession, d: str, target: str | None = None) -> DataFrame:
+    """Restart every consumer group from its saved positions, write what it reads and save where it got to.
+
+    ``target`` keeps the records read (``records``), the start documents of the
+    last run (``starts``) and the saved positions (``positions``), which count
+    beside the commits.  They are saved only once the records are written,
+    and a run that failed before is repeated as it was: what it wrote is
+    replaced.  When nothing new has arrived, another run reads nothing.
+    """
+    target = target or run_dir(spark, "resume_groups")
+    log, commits = _log(spark, d), _t(spark, d, "committed_offsets").select(*offsets.GROUP_KEY, "offset")
+    saved = read_versioned(spark, f"{target}/positions")
+    if saved is not None:
+        commits = commits.unionByName(saved)
+    # A run is numbered after the positions that it starts from, so that a repeated one has the same number.
+    run = complete_version(spark, f"{target}/positions") + 1
+    ranges = computed(restart.restart_ranges(commits, _t(spark, d, "partition_state"), log, CLUSTER))
+    documents = computed(restart.start_documents(ranges))
+    VersionedWriter(f"{target}/starts").write(documents)
+    publish(restart.read_groups(log, documents), f"{target}/records", f"run-{run}")
+    reached = ranges.select(*offsets.GROUP_KEY, F.col("next_offset").alias("offset"))
+    VersionedWriter(f"{target}/positions").write(reached)
+    return ranges
 
 
 def offsets_by_hour(spark: SparkSession, d: str) -> DataFrame:
@@ -219,19 +265,10 @@ def offset_store_upsert(spark: SparkSession, d: str, store: str | None = None) -
     )
     current = read_versioned(spark, store)
     merged = offsets.store_positions(commits if current is None else commits.unionByName(current))
-    version = 0 if current is None else _next_version(spark, store)
-    write_versioned(merged, store, version)
+    VersionedWriter(store).write(merged)
     return read_versioned(spark, store)
 
 
-def _next_version(spark: SparkSession, store: str) -> int:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(store)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().startswith("v=")]
-    return 1 + max(int(n[2:]) for n in names)
-
-
 # ---------------------------------------------------------------- audits
 
 
@@ -290,6 +327,11 @@ def topic_throughput_by_minute(spark: SparkSession, d: str) -> DataFrame:
     return audit.topic_throughput(_log(spark, d))
 
 
+def payload_members(spark: SparkSession, d: str) -> DataFrame:
+    """JSON members and value types that each topic carries, to notice events with other fields than a name."""
+    return audit.payload_members(_log(spark, d))
+
+
 def approx_distinct_keys(spark: SparkSession, d: str) -> DataFrame:
     """Estimated distinct keys per topic (HyperLogLog++)."""
     return audit.approx_distinct_keys(_log(spark, d))
@@ -336,8 +378,14 @@ def batch_head(spark: SparkSession, d: str) -> DataFrame:
 
 
 def console_preview(spark: SparkSession, d: str) -> DataFrame:
-    """Readable (key,value) lines for the head of each capped batch of orders.created."""
-    return batches.console_preview(_log(spark, d), MAIN_TOPIC)
+    """Print and return readable (key,value) lines for the head of each capped batch of orders.created."""
+    preview = computed(batches.console_preview(_log(spark, d), MAIN_TOPIC))
+    # Ten lines a batch, fetched one partition at a time.
+    for row in preview.orderBy("batch", "position").toLocalIterator():
+        if row["position"] == 1:
+            print(f"-------- batch {row['batch']} --------")
+        print(row["line"])
+    return preview
 
 
 # ---------------------------------------------------------------- topology
@@ -418,27 +466,34 @@ def downtime_skipped_records(spark: SparkSession, d: str) -> DataFrame:
 # ---------------------------------------------------------------- producer side
 
 
-def _publish(spark: SparkSession, d: str, job: str, naming: str, columns: list[str]) -> DataFrame:
-    out = f"{run_dir(spark, job)}/archive"
+def _produce(spark: SparkSession, d: str, archive: str | None, part: str, naming: str) -> DataFrame:
     recs = delivery.produce(_t(spark, d, "outgoing_events"), naming)
-    recs = recs.select("event_id", "name", "key", "value", "topic")
-    write_archive(recs, out)
-    return read_written(spark, out, recs).select(*columns)
+    return _published(recs.select("event_id", "topic", "name", "key", "value"), archive, part)
 
 
-def produce_events(spark: SparkSession, d: str) -> DataFrame:
+def produce_events(spark: SparkSession, d: str, archive: str | None = None) -> DataFrame:
     """Publish every distinct outbox event to the archive, stored by topic."""
-    return _publish(spark, d, "produce_events", "given", ["event_id", "topic", "key", "value"])
+    return _produce(spark, d, archive, "produced", "given").drop("name")
 
 
-def produce_keyed_events(spark: SparkSession, d: str) -> DataFrame:
+def produce_keyed_events(spark: SparkSession, d: str, archive: str | None = None) -> DataFrame:
     """Publish every distinct event named by the MD5 of its id."""
-    return _publish(spark, d, "produce_keyed", "keyed", ["event_id", "topic", "name", "key", "value"])
+    return _produce(spark, d, archive, "produced-keyed", "keyed")
 
 
-def produce_random_events(spark: SparkSession, d: str) -> DataFrame:
+def produce_random_events(spark: SparkSession, d: str, archive: str | None = None) -> DataFrame:
     """Publish every distinct event named by a fresh random UUID; read back once written."""
-    return _publish(spark, d, "produce_random", "random", ["event_id", "topic", "name", "key", "value"])
+    return _produce(spark, d, archive, "produced-random", "random")
+
+
+def repair_text_payloads(spark: SparkSession, d: str, archive: str | None = None) -> DataFrame:
+    """Publish events again as JSON that the producer sent in their text form, under their own topic."""
+    return _published(delivery.text_payloads(_log(spark, d)), archive, "repaired")
+
+
+def delivery_latency(spark: SparkSession, d: str) -> DataFrame:
+    """Events, delivered events and exact median and 99th percentile of their latency, per topic and hour."""
+    return delivery.delivery_latency(_t(spark, d, "outgoing_events"), _log(spark, d))
 
 
 def event_to_text(spark: SparkSession, d: str) -> DataFrame:
@@ -461,18 +516,14 @@ def round_trip_mismatches(spark: SparkSession, d: str) -> DataFrame:
     return delivery.round_trip_mismatches(_t(spark, d, "outgoing_events"))
 
 
-def replay_topic_range(spark: SparkSession, d: str) -> DataFrame:
+def replay_topic_range(spark: SparkSession, d: str, archive: str | None = None) -> DataFrame:
     """Republish a topic from a group's saved positions into a replay topic.
 
     The start positions are read once and frozen before any record is read.
     """
-    work = run_dir(spark, "replay")
     starts = delivery.replay_starts(_t(spark, d, "committed_offsets"), MAIN_TOPIC, REPLAY_GROUP)
-    write_versioned(starts, f"{work}/starts", 0)
-    frozen = read_versioned(spark, f"{work}/starts")
-    replay = delivery.replay_records(_log(spark, d), frozen, MAIN_TOPIC, REPLAY_TARGET)
-    write_archive(replay, f"{work}/archive")
-    return read_written(spark, f"{work}/archive", replay)
+    replay = delivery.replay_records(_log(spark, d), computed(starts), MAIN_TOPIC, REPLAY_TARGET)
+    return _published(replay, archive, "replayed")
 
 
 # ---------------------------------------------------------------- streams

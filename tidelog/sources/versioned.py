@@ -28,11 +28,31 @@ def write_versioned(df: DataFrame, path: str, version: int) -> None:
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/v={int(version):012d}")
 
 
-def newest_version(spark: SparkSession, path: str) -> int:
-    """Number of the newest version folder of a state table, complete or not; -1 when there is none."""
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, in order; none when it does not exist."""
     hpath, fs = _fs(spark, path)
-    names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
-    return max([int(name[2:]) for name in names if name.startswith("v=")], default=-1)
+    found = fs.listStatus(hpath) if fs.exists(hpath) else []
+    return sorted(s.getPath().getName() for s in found if s.isDirectory())
+
+
+def newest_version(spark: SparkSession, path: str) -> int:
+    """Number of the newest version folder of a table, complete or not; -1 when there is none."""
+    return max([int(name[2:]) for name in subfolders(spark, path) if name.startswith("v=")], default=-1)
+
+
+def newest_complete(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest version that was written to its end, or None."""
+    for name in reversed(subfolders(spark, path)):
+        folder = f"{path.rstrip('/')}/{name}"
+        if name.startswith("v=") and path_exists(spark, f"{folder}/_SUCCESS"):
+            return folder
+    return None
+
+
+def complete_version(spark: SparkSession, path: str) -> int:
+    """Number of the newest version that was written to its end; -1 when there is none."""
+    folder = newest_complete(spark, path)
+    return -1 if folder is None else int(folder.rpartition("v=")[2])
 
 
 class VersionedWriter:
@@ -59,17 +79,7 @@ class VersionedWriter:
 
 def read_versioned(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The newest complete version of a state table, or None when there is none."""
-    hpath, fs = _fs(spark, path)
-    if not fs.exists(hpath):
+    folder = newest_complete(spark, path)
+    if folder is None:
         return None
-    versions = sorted(
-        s.getPath().getName()
-        for s in fs.listStatus(hpath)
-        if s.isDirectory() and s.getPath().getName().startswith("v=")
-    )
-    for name in reversed(versions):
-        done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{name}/_SUCCESS")
-        if fs.exists(done):
-            reader = spark.read.schema(schema) if schema is not None else spark.read
-            return reader.parquet(f"{path.rstrip('/')}/{name}")
-    return None
+    return (spark.read.schema(schema) if schema is not None else spark.read).parquet(folder)
