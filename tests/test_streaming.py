@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from tidelog.operators.batches import write_slices
+from tidelog.operators.batches import plan_slices
 from tidelog.schemas import LOG_SCHEMA, OUTBOX_SCHEMA
 from tidelog.sources import kafka_read_options, starting_offsets
 from tidelog.sources.archive import read_log, read_written, write_archive
@@ -181,12 +181,29 @@ def test_topic_of_digits_stays_text(spark, work):
 
 def test_no_batch_exceeds_the_cap(spark, work):
     rows = _rows("a", 0, [5, 6, 6, 7, 8, 9, 14]) + _rows("a", 1, range(4)) + _rows("007", 0, [2])
-    write_slices(spark.createDataFrame(rows, LOG_SCHEMA), f"{work}/slices", cap=3)
-    drain(streams.log_progress(spark, f"{work}/slices", work, trigger="0 seconds"))
+    log = spark.createDataFrame(rows, LOG_SCHEMA)
+    plan_slices(log, f"{work}/plan", cap=3)
+    drain(streams.log_progress(spark, log, f"{work}/plan", work, trigger="0 seconds"))
     logged = spark.read.schema("batch long, topic string, partition int, records long, rows long").parquet(f"{work}/progress")
     found = sorted((r.topic, r.partition, r.records, r.rows) for r in logged.collect())
     assert found == [("007", 0, 1, 1), ("a", 0, 3, 3), ("a", 0, 3, 4), ("a", 1, 1, 1), ("a", 1, 3, 3)]
     assert logged.select("batch").distinct().count() == 2
-    drain(streams.consume_all(spark, f"{work}/slices", f"{work}/all", trigger="0 seconds", max_files_per_trigger=1))
+    drain(streams.consume_all(spark, log, f"{work}/plan", f"{work}/all", trigger="0 seconds"))
     out = spark.read.schema("topic string, partition int, offset long").parquet(f"{work}/all/out")
-    assert sorted(tuple(r) for r in out.collect()) == sorted((r[2], r[3], r[4]) for r in rows)
+    assert sorted(tuple(r) for r in out.drop("batch").collect()) == sorted((r[2], r[3], r[4]) for r in rows)
+
+
+def test_capped_batches_follow_the_offsets(spark, work):
+    """Late and repeated rows do not disturb the order of batches, and an interrupted run goes on where it stopped."""
+    offsets = [o for o in range(0, 300, 3) if not 60 <= o < 150]
+    rows = _rows("a", 0, offsets[::-1] + offsets[:9]) + _rows("b", 1, range(5, 40))
+    log = spark.createDataFrame(rows, LOG_SCHEMA).repartition(5)
+    plan_slices(log, f"{work}/plan", cap=10)
+    for _ in range(2):
+        drain(streams.consume_all(spark, log, f"{work}/plan", work, trigger="0 seconds"))
+    out = spark.read.schema("topic string, partition int, offset long, batch long").parquet(f"{work}/out").collect()
+    assert len(out) == len(rows)
+    for topic in ("a", "b"):
+        batches = sorted({(r.batch, r.offset) for r in out if r.topic == topic})
+        assert [o for _, o in batches] == sorted(o for _, o in batches)
+        assert all(sum(b == n for b, _ in batches) <= 10 for n, _ in batches)

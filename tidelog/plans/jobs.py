@@ -532,9 +532,11 @@ def replay_topic_range(spark: SparkSession, d: str, archive: str | None = None)
 def consume_topic(spark: SparkSession, d: str) -> DataFrame:
     """The consumer job on one topic, capped per partition, drained and read back from its Parquet sink."""
     work = run_dir(spark, "consume_topic")
-    batches.write_slices(_log(spark, d).where(F.col("topic") == MAIN_TOPIC), f"{work}/slices")
-    drain(streams.consume_topic(spark, f"{work}/slices", work, MAIN_TOPIC, max_files_per_trigger=1))
-    return spark.read.schema("topic string, partition int, offset long, timestamp timestamp, name string").parquet(f"{work}/out")
+    log = _log(spark, d).where(F.col("topic") == MAIN_TOPIC)
+    batches.plan_slices(log, f"{work}/plan")
+    drain(streams.consume_capped(spark, log, f"{work}/plan", work))
+    columns = "topic string, partition int, offset long, timestamp timestamp, name string"
+    return spark.read.schema(columns).parquet(f"{work}/out").drop("batch")
 
 
 def consume_from_latest(spark: SparkSession, d: str) -> DataFrame:
@@ -547,16 +549,18 @@ def consume_from_latest(spark: SparkSession, d: str) -> DataFrame:
 def consume_rate_capped(spark: SparkSession, d: str) -> DataFrame:
     """Drain every topic as a stream capped per partition, keeping record coordinates."""
     work = run_dir(spark, "consume_rate_capped")
-    batches.write_slices(_log(spark, d).select(*RECORD_KEY), f"{work}/slices")
-    drain(streams.consume_all(spark, f"{work}/slices", work, max_files_per_trigger=1))
-    return spark.read.schema("topic string, partition int, offset long").parquet(f"{work}/out")
+    log = _log(spark, d).select(*RECORD_KEY)
+    batches.plan_slices(log, f"{work}/plan")
+    drain(streams.consume_all(spark, log, f"{work}/plan", work))
+    return spark.read.schema("topic string, partition int, offset long").parquet(f"{work}/out").drop("batch")
 
 
 def consume_progress(spark: SparkSession, d: str) -> DataFrame:
     """What each batch of the capped consumer read from every partition, to see its progress and that the cap holds."""
     work = run_dir(spark, "consume_progress")
-    batches.write_slices(_log(spark, d).select(*RECORD_KEY), f"{work}/slices")
-    drain(streams.log_progress(spark, f"{work}/slices", work))
+    log = _log(spark, d).select(*RECORD_KEY)
+    batches.plan_slices(log, f"{work}/plan")
+    drain(streams.log_progress(spark, log, f"{work}/plan", work))
     columns = "batch long, topic string, partition int, records long, rows long, first_offset long, last_offset long"
     logged = spark.read.schema(columns).parquet(f"{work}/progress")
     return logged.select("batch", "topic", "partition", "records", "rows", "first_offset", "last_offset")

@@ -32,6 +32,16 @@ RECORD_KEY = ["topic", "partition", "offset"]
 # The event the producer publishes: a bean with one nullable string field.
 EVENT_SCHEMA = StructType([StructField("name", StringType())])
 
+# A planned batch of a capped stream: the offsets that it reads from each partition.
+SLICE_SCHEMA = StructType(
+    [
+        StructField("topic", StringType()),
+        StructField("partition", IntegerType()),
+        StructField("first", LongType()),
+        StructField("last", LongType()),
+    ]
+)
+
 OUTBOX_SCHEMA = StructType(
     [
         StructField("event_id", LongType()),
