@@ -31,6 +31,7 @@ from tidelog.sources.parts import publish, read_published
 from tidelog.sources.versioned import VersionedWriter, complete_version, read_versioned
 from tidelog.streaming import jobs as streams
 from tidelog.streaming.consumer import drain
+from tidelog.streaming.deliveries import REPORT, watch_deliveries
 
 logger = logging.getLogger(__name__)
 
@@ -640,3 +641,10 @@ def publish_event_stream(spark: SparkSession, d: str) -> DataFrame:
     archive = f"{work}/archive"
     drain(streams.publish_events(spark, table_path(d, "outgoing_events"), work, archive))
     return spark.read.schema("event_id long, topic string, key binary, value binary").parquet(archive)
+
+
+def delivery_watch(spark: SparkSession, d: str) -> DataFrame:
+    """Watch outbox and log as streams and report events whose record has not reached its topic within an hour."""
+    work = run_dir(spark, "delivery_watch")
+    drain(watch_deliveries(spark, table_path(d, "outgoing_events"), table_path(d, "topic_records"), work))
+    return spark.read.schema(REPORT).parquet(f"{work}/overdue")
