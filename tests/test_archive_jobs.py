@@ -105,7 +105,10 @@ def test_resume_groups(spark, folder, work):
     assert read_published(spark, f"{work}/records", schema).count() == len(read)
 
 
-@pytest.mark.parametrize("job", [jobs.archive_dedup, jobs.compact_topics, jobs.produce_events, jobs.repair_text_payloads])
+@pytest.mark.parametrize(
+    "job",
+    [jobs.archive_dedup, jobs.compact_topics, jobs.erase_deleted_keys, jobs.produce_events, jobs.repair_text_payloads],
+)
 def test_writing_twice_adds_nothing(spark, odd_dir, work, job):
     other = spark.createDataFrame([(b"k", b"v", "kept", 0, 1, datetime(2026, 3, 2), 0)], LOG_SCHEMA)
     publish(other, work, "other")
@@ -207,3 +210,17 @@ def test_console_preview_prints_its_lines(spark, odd_dir, capsys):
     printed = capsys.readouterr().out
     assert printed.count("-------- batch") == len({r["batch"] for r in rows})
     assert "\n".join(r["line"] for r in rows if r["batch"] == rows[0]["batch"]) in printed
+
+
+def test_erased_keys_leave_every_topic(spark):
+    """Made-up records: a key deleted in one partition, one deleted and written again, an empty key and none."""
+    rows = [
+        (b"gone", b"1", "a", 0, 1), (b"gone", None, "a", 0, 2), (b"gone", b"2", "b", 1, 9), (b"back", None, "a", 0, 3),
+        (b"back", b"3", "a", 0, 4), (b"gone ", b"4", "a", 0, 5), (b"", b"", "a", 0, 6), (None, None, "a", 0, 7), (None, b"5", "a", 0, 8),
+    ]
+    log = spark.createDataFrame([(*r, datetime(2026, 3, 2), 0) for r in rows + rows[-3:]], LOG_SCHEMA)
+    from tidelog.operators.offsets import without_deleted_keys
+
+    kept = without_deleted_keys(log)
+    assert sorted(r.offset for r in kept.collect()) == [2, 3, 4, 5, 6, 7, 8]
+    assert without_deleted_keys(kept).count() == 7

@@ -406,6 +406,23 @@ def newest_by_key(log: DataFrame) -> DataFrame:
     return newest.select(*PARTITION_KEY, "key", "r.*").where(F.col("value").isNotNull()).select(*log.columns)
 
 
+def without_deleted_keys(log: DataFrame) -> DataFrame:
+    """Every record once, without the data of deleted keys.
+
+    A key is deleted when its newest record in some partition has a null value.
+    Then all its records that have a value go, in every topic.  Records with a
+    null value stay, so that consumers still learn of the deletion, and so do
+    those without a key.  Keys compare as bytes.
+    """
+    keyed = log.where(F.col("key").isNotNull())
+    newest = keyed.groupBy(*PARTITION_KEY, "key").agg(F.max_by(F.col("value").isNull(), "offset").alias("deleted"))
+    deleted = broadcast_if_small(newest.where("deleted").select("key").distinct())
+    # Nulls would all meet in one task if the join had to shuffle.
+    may_go = F.col("key").isNotNull() & F.col("value").isNotNull()
+    kept = log.where(may_go).join(deleted, "key", "left_anti").select(*log.columns)
+    return kept.unionByName(log.where(~may_go)).distinct()
+
+
 def offsets_by_hour(log: DataFrame, first: str, last: str) -> DataFrame:
     """The smallest offset of each partition with a timestamp at or after every hour from ``first`` to ``last``.
 

@@ -83,6 +83,11 @@ def compact_topics(spark: SparkSession, d: str, archive: str | None = None) -> D
     return _published(offsets.newest_by_key(_log(spark, d)).select(*LOG_COLUMNS), archive, "compacted")
 
 
+def erase_deleted_keys(spark: SparkSession, d: str, archive: str | None = None) -> DataFrame:
+    """The archive without the data of deleted keys, such as former customers, stored by topic."""
+    return _published(offsets.without_deleted_keys(_log(spark, d)).select(*LOG_COLUMNS), archive, "erased")
+
+
 def rebuild_topics(spark: SparkSession, d: str, archive: str | None = None, positions: str | None = None) -> DataFrame:
     """Rebuild the archive with gap-free offsets and translate every group's saved position.
 
