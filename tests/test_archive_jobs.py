@@ -224,3 +224,8 @@ def test_erased_keys_leave_every_topic(spark):
     kept = without_deleted_keys(log)
     assert sorted(r.offset for r in kept.collect()) == [2, 3, 4, 5, 6, 7, 8]
     assert without_deleted_keys(kept).count() == 7
+
+
+def test_publishing_a_stream_again_adds_nothing(spark, odd_dir, work):
+    first = jobs.publish_event_stream(spark, odd_dir, work).count()
+    assert jobs.publish_event_stream(spark, odd_dir, work).count() == first > 0

@@ -640,11 +640,15 @@ def stream_dead_letter(spark: SparkSession, d: str) -> DataFrame:
     return spark.read.parquet(f"{work}/dead_letter").select("topic", "partition", "offset", "value", "reason")
 
 
-def publish_event_stream(spark: SparkSession, d: str) -> DataFrame:
-    """Publish outbox events as a stream, one record per event id."""
-    work = run_dir(spark, "publish_stream")
-    archive = f"{work}/archive"
-    drain(streams.publish_events(spark, table_path(d, "outgoing_events"), work, archive))
+def publish_event_stream(spark: SparkSession, d: str, target: str | None = None) -> DataFrame:
+    """Publish outbox events as a stream, one record per event id.
+
+    ``target`` holds the archive and the stream's progress, so that another run
+    on it publishes only events that are new.
+    """
+    target = target or run_dir(spark, "publish_stream")
+    archive = f"{target}/archive"
+    drain(streams.publish_events(spark, table_path(d, "outgoing_events"), target, archive))
     return spark.read.schema("event_id long, topic string, key binary, value binary").parquet(archive)
 
 
