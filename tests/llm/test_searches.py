@@ -55,6 +55,8 @@ def test_texts_same_as_scoring_all(spark, docs, texts, no_docs, monkeypatch):
     monkeypatch.setattr(search, "BLOCK_QUERIES", 12)
     monkeypatch.setattr(search, "QUERIES_AT_ONCE", 5)
     monkeypatch.setattr(search, "ENTRIES_AT_ONCE", 7)
+    monkeypatch.setattr(search, "BLOCK_DOCS", 3)
+    monkeypatch.setattr(search, "WAVE_DOCS", 8)
     rnd = random.Random(6)
     full = [text for text in texts if text and len(text.split()) > 12]
     asked = [(i, " ".join(rnd.sample(rnd.choice(full).split(), 6))) for i in range(25)] + [(90, None), (91, "zzz"), (92, "again again")]
@@ -121,3 +123,22 @@ def test_equally_near_vectors_go_by_id(spark, monkeypatch):
     for row in near.collect():
         found.setdefault(row["query_id"], []).append(row["vec_id"])
     assert found == {i: [j for j in range(21) if j != i][:20] for i in (0, 300, 599)}
+
+
+def test_blocks_that_cannot_hold_a_better_text_are_skipped(spark):
+    """Made-up texts in two languages: none of the other one is scored once good ones are known."""
+    rnd = random.Random(3)
+    tongues = [[f"{tongue}{i}" for i in range(30)] for tongue in "ab"]
+    texts = [(i, " ".join(["aa", "bb"][i % 2] for _ in range(9)) + " " + " ".join(rnd.choices(tongues[i % 2], k=20))) for i in range(512)]
+    docs = search.count_words(spark.createDataFrame(texts, "doc_id long, text string"), "doc_id")
+    frequencies = docs.select(F.explode("words").alias("word")).groupBy("word").count()
+    asked = docs.where("doc_id < 20").withColumnRenamed("doc_id", "query_id")
+    queries = search.gather_queries(asked, frequencies, len(texts))
+    shard = search.Shard(docs.toArrow(), queries, 29.0)
+    full, opened = shard.rough_scores(0, 20, np.zeros(20))
+    assert opened.all()
+    least = np.partition(full, -10)[:, -10]
+    some, opened = shard.rough_scores(0, 20, least * 0.9999)
+    assert 0 < opened.mean() <= 0.6
+    good = full >= least[:, None]
+    assert np.allclose(some[good], full[good])

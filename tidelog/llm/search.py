@@ -4,10 +4,17 @@ Each text is read once, and only its word counts are written.  Queries are dealt
 into blocks of bounded size, and every block is searched in all documents, one
 shard after another.
 
-Long queries share some word with almost every document, so a shard is first scored
-roughly for many queries at once: frequent words by a product of matrices, rare ones
-through their lists of documents.  The rounding error of these scores is bounded, and
-all documents that may be among the best within that bound are scored exactly.
+A shard is an inverted index whose documents stand in blocks, documents that lean on
+the same word together.  For every frequent word it knows the most that it adds to a
+score in each block.  Block-max WAND passes over all blocks in which these maxima and
+the rare words found cannot reach the score to beat.  Long queries share some word with
+almost every document, so this is decided for many queries at once, and what is left is
+scored by products of matrices.  The rounding error of these scores is bounded, and all
+documents that may be among the best within that bound are scored exactly.
+
+Documents are searched in waves, each several times as large as the one before.  The
+scores reached in one wave are the scores to beat in the next, so that tasks skip more
+and return few rows.
 """
 
 from __future__ import annotations
@@ -19,7 +26,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelog.llm.rows import SLICE_ROWS, arrow_schema, record_batch, written
@@ -34,6 +41,13 @@ B = 0.75
 SHARD_DOCS = 4_096
 SHARD_WORDS = 2_000_000
 
+#: Documents in a block of a shard, which is scored or skipped as a whole.
+BLOCK_DOCS = 64
+
+#: The first wave has about so many documents at least, each later one brings the total to so many times as many.
+WAVE_DOCS = 16_384
+WAVE_GROWTH = 8
+
 #: A block of queries is sent to every task; it has about so many queries and words at most.
 BLOCK_QUERIES = 20_000
 BLOCK_WORDS = 4_000_000
@@ -48,6 +62,9 @@ MOST_COMMON = 1_024
 #: Entries of rare words that are added up at once.
 ENTRIES_AT_ONCE = 1_000_000
 
+#: What tasks find.
+FOUND = "query_id long, doc_id long, score double"
+
 #: Pieces between white space whose words a task remembers before it starts afresh.
 REMEMBERED_PIECES = 500_000
 
@@ -106,7 +123,10 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Queries:
-    """A block of queries.  Words are numbered from the most frequent one on; the first ``common`` are common."""
+    """A block of queries.  Words are numbered from the most frequent one on; the first ``common`` are common.
+
+    ``least`` is the score that a document must reach for each query.
+    """
 
     ids: list[int | None]
     borders: np.ndarray
@@ -115,6 +135,7 @@ class Queries:
     hashes: np.ndarray
     numbers: np.ndarray
     common: int
+    least: np.ndarray
 
 
 def gather_queries(asked: DataFrame, frequencies: DataFrame, n_docs: int) -> Queries:
@@ -130,48 +151,58 @@ def gather_queries(asked: DataFrame, frequencies: DataFrame, n_docs: int) -> Que
     numbers[order] = np.arange(len(hashes))
     weights = np.log(1 + (n_docs - held + 0.5) / (held + 0.5))[places] * flat(table.column("times"))[0]
     common = min(MOST_COMMON, int((held > COMMON_SHARE * n_docs).sum()))
-    return Queries(table.column("query_id").to_pylist(), borders, numbers[places], weights, hashes, numbers, common)
+    ids = table.column("query_id").to_pylist()
+    return Queries(ids, borders, numbers[places], weights, hashes, numbers, common, np.zeros(len(ids)))
 
 
 class Shard:
-    """The words that some documents share with a block of queries, and what each adds to a score per weight."""
+    """Inverted index of the words that some documents share with a block of queries.
+
+    It holds what each word adds to a document's score per weight, and the most
+    that each common word adds in every block of documents.
+    """
 
     def __init__(self, docs: pa.Table, queries: Queries, mean_words: float) -> None:
         self.queries = queries
-        self.ids = docs.column("doc_id").to_numpy()
         hashes, borders = flat(docs.column("words"))
         places = np.minimum(np.searchsorted(queries.hashes, hashes), len(queries.hashes) - 1)
         shared = np.flatnonzero(queries.hashes[places] == hashes)
         doc = np.repeat(np.arange(len(docs)), np.diff(borders))[shared]
         word, times = queries.numbers[places[shared]], flat(docs.column("times"))[0][shared]
+        # Documents with the same most frequent word, which often are of one language, stand together.
+        leading = np.full(len(docs), len(queries.hashes))
+        order = np.lexsort((-word, times, doc))
+        leading[doc[order]] = word[order]
+        lengths = docs.column("length").to_numpy()
+        placed = np.lexsort((lengths, leading))
+        self.ids = docs.column("doc_id").to_numpy()[placed]
+        doc = np.argsort(placed)[doc]
         # In one order of words, equal texts get equal sums.
         order = np.lexsort((word, doc))
         doc, self.words, times = doc[order], word[order], times[order]
-        length = docs.column("length").to_numpy()[doc] / mean_words
+        length = lengths[placed][doc] / mean_words
         self.gains = times * (K1 + 1) / (times + K1 * (1 - B + B * length))
         self.borders = np.searchsorted(doc, np.arange(len(docs) + 1))
 
         common = self.words < queries.common
         self.common = np.zeros((queries.common, len(docs)), np.float32)
         self.common[self.words[common], doc[common]] = self.gains[common]
+        self.blocks = np.arange(0, len(docs), BLOCK_DOCS)
+        self.peaks = np.maximum.reduceat(self.common, self.blocks, axis=1)
         rare = np.flatnonzero(~common)
         rare = rare[np.argsort(self.words[rare], kind="stable")]
         self.rare_docs, self.rare_gains = doc[rare], self.gains[rare].astype(np.float32)
         counts = np.bincount(self.words[rare], minlength=len(queries.hashes))
         self.rare_borders = np.concatenate([[0], np.cumsum(counts)])
 
-    def rough_scores(self, first: int, last: int) -> np.ndarray:
-        """Scores of all documents, one row for each query from ``first`` to before ``last``, in single precision."""
+    def rare_scores(self, first: int, last: int) -> np.ndarray:
+        """What rare words add to the score of each document, one row for each query from ``first`` to before ``last``."""
         borders = self.queries.borders[first : last + 1]
         row = np.repeat(np.arange(last - first), np.diff(borders))
         word = self.queries.words[borders[0] : borders[-1]]
         weight = self.queries.weights[borders[0] : borders[-1]].astype(np.float32)
-        common = word < self.queries.common
-        asked = np.zeros((last - first, self.queries.common), np.float32)
-        asked[row[common], word[common]] = weight[common]
-        scores = asked @ self.common
+        scores = np.zeros((last - first, len(self.ids)), np.float32)
         cells = scores.reshape(-1)
-
         starts, sizes = self.rare_borders[word], self.rare_borders[word + 1] - self.rare_borders[word]
         found = np.flatnonzero(sizes)
         steps = np.cumsum(sizes[found]) // ENTRIES_AT_ONCE
@@ -181,6 +212,32 @@ class Shard:
             np.add.at(cells, cell, np.repeat(weight[some], n) * self.rare_gains[at])
         return scores
 
+    def common_weights(self, first: int, last: int) -> np.ndarray:
+        """Weights of the common words, one row for each query from ``first`` to before ``last``."""
+        borders = self.queries.borders[first : last + 1]
+        row = np.repeat(np.arange(last - first), np.diff(borders))
+        word = self.queries.words[borders[0] : borders[-1]]
+        common = word < self.queries.common
+        asked = np.zeros((last - first, self.queries.common), np.float32)
+        asked[row[common], word[common]] = self.queries.weights[borders[0] : borders[-1]][common]
+        return asked
+
+    def rough_scores(self, first: int, last: int, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Scores in single precision, one row for each query from ``first`` to before ``last``, and the blocks scored.
+
+        Blocks where no document can reach the query's ``least`` score are
+        skipped; their documents get 0.
+        """
+        scores, asked = self.rare_scores(first, last), self.common_weights(first, last)
+        bounds = asked @ self.peaks + np.maximum.reduceat(scores, self.blocks, axis=1)
+        opened = bounds >= least[:, None]
+        for block, start in enumerate(self.blocks):
+            docs, rows = slice(start, start + BLOCK_DOCS), np.flatnonzero(opened[:, block])
+            part = asked if len(rows) == len(asked) else asked[rows]
+            scores[rows, docs] += part @ self.common[:, docs]
+            scores[~opened[:, block], docs] = 0
+        return scores, opened
+
     def exact_scores(self, weights: np.ndarray, docs: np.ndarray) -> np.ndarray:
         """Scores of some documents for a query that gives each word its weight."""
         sizes = self.borders[docs + 1] - self.borders[docs]
@@ -193,10 +250,11 @@ class Shard:
         weights = np.zeros(len(self.queries.hashes))
         for first in range(0, len(best), QUERIES_AT_ONCE):
             last = min(first + QUERIES_AT_ONCE, len(best))
-            rough = self.rough_scores(first, last)
             # Every term that is added may cost a rounding error, on either side of a comparison.
             room = 1 - (np.diff(borders[first : last + 1]) + 8) * 2.0**-22
-            least = np.array([-found[-1][0] if len(found) == k else 0.0 for found in best[first:last]]) * room
+            own_least = np.array([-found[-1][0] if len(found) == k else 0.0 for found in best[first:last]])
+            least = np.maximum(own_least, self.queries.least[first:last]) * room
+            rough, _ = self.rough_scores(first, last, least)
             for i in np.flatnonzero((rough.max(axis=1) >= least) & (rough.max(axis=1) > 0)):
                 scores = rough[i]
                 if not least[i] and len(scores) > k:
@@ -214,8 +272,7 @@ class Shard:
 def search_block(counted: DataFrame, queries: Queries, mean_words: float, k: int, path: str) -> None:
     """Add to the table at ``path`` the ``k`` best documents that each task finds for each query."""
     shared = counted.sparkSession.sparkContext.broadcast(queries)
-    ddl = "query_id long, doc_id long, score double"
-    schema = arrow_schema(ddl)
+    schema = arrow_schema(FOUND)
 
     def run(batches):
         queries = shared.value
@@ -235,10 +292,19 @@ def search_block(counted: DataFrame, queries: Queries, mean_words: float, k: int
         rows = [(name, doc_id, -score) for name, found in zip(queries.ids, best, strict=True) for score, doc_id in found]
         yield record_batch(schema, list(zip(*rows, strict=True)) or [[], [], []])
 
-    counted.where(F.col("doc_id").isNotNull()).mapInArrow(run, ddl).write.mode("append").parquet(path)
+    counted.mapInArrow(run, FOUND).write.mode("append").parquet(path)
     shared.destroy()
 
 
+def scores_to_beat(spark: SparkSession, path: str, queries: Queries, k: int) -> np.ndarray:
+    """The ``k``-th best score found so far for each query, 0 where fewer documents are known."""
+    found = spark.read.schema(FOUND).parquet(path)
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"))
+    last = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") == k)
+    reached = {row["query_id"]: row["score"] for row in last.select("query_id", "score").toLocalIterator()}
+    return np.array([reached.get(name, 0.0) for name in queries.ids])
+
+
 def search_texts(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best rows of (doc_id, text) for each of the queries (query_id, text) by BM25.
 
@@ -257,17 +323,30 @@ def search_texts(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     n_docs, n_words = counted.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
     n_queries, n_asked = asked.agg(F.count("*"), F.coalesce(F.sum(F.size("words")), F.lit(0))).first()
 
-    path = run_dir(docs.sparkSession, "search")
+    spark = docs.sparkSession
+    waves = 0
+    while n_docs >= WAVE_DOCS * WAVE_GROWTH ** (waves + 1):
+        waves += 1
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(WAVE_GROWTH**waves))
+    usable = counted.where(F.col("doc_id").isNotNull())
     blocks = max(-(-n_queries // BLOCK_QUERIES), -(-n_asked // BLOCK_WORDS))
+    mean_words = max(n_words / max(1, n_docs), 1e-9)
+    paths: list[str] = []
     for block in range(blocks):
         some = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block)
         gathered = gather_queries(some, frequencies, n_docs)
-        if gathered.ids:
-            search_block(counted, gathered, max(n_words / max(1, n_docs), 1e-9), k, path)
-    ddl = "query_id long, doc_id long, score double"
-    found = docs.sparkSession.createDataFrame([], ddl)
-    if blocks:
-        found = docs.sparkSession.read.schema(ddl).parquet(path)
+        if not gathered.ids:
+            continue
+        paths.append(run_dir(spark, "search"))
+        for wave in range(waves + 1):
+            if wave:
+                gathered.least = scores_to_beat(spark, paths[-1], gathered, k)
+            start = WAVE_GROWTH ** (wave - 1) if wave else 0
+            docs_of_wave = usable.where((slot >= start) & (slot < WAVE_GROWTH**wave))
+            # Small shards would cost as much as full ones.
+            tasks = max(1, n_docs * (WAVE_GROWTH**wave - start) // WAVE_GROWTH**waves // SHARD_DOCS)
+            search_block(docs_of_wave.coalesce(tasks), gathered, mean_words, k, paths[-1])
+    found = spark.read.schema(FOUND).parquet(*paths) if paths else spark.createDataFrame([], FOUND)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "doc_id", "score")
