@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidelog.functions.partitioner import key_partition
 from tidelog.operators.hints import broadcast_if_small
-from tidelog.operators.offsets import GROUP_KEY
+from tidelog.operators.offsets import GROUP_KEY, records
 from tidelog.schemas import LOG_COLUMNS, PARTITION_KEY
 
 #: Offsets in one of Spark's bitmaps.
@@ -88,3 +89,36 @@ def translate_positions(commits: DataFrame, blocks: DataFrame) -> DataFrame:
     """
     saved = commits.where(F.col("offset") >= 0).groupBy(*GROUP_KEY).agg(F.max("offset").alias("old_position"))
     return records_before(saved, blocks, "old_position", "new_position")
+
+
+def widen_topic(log: DataFrame, target: str, partitions: int, block: int = BLOCK) -> DataFrame:
+    """The records of one topic dealt anew into ``partitions`` partitions of the topic ``target``.
+
+    Each goes where a producer's client sends its key, those without a key
+    anywhere.  Every new partition numbers its records 0, 1, 2 and so on; the
+    records of one key keep the order they had in their old partition.  A task
+    orders the records of one block of old offsets, never those of a partition.
+    """
+    anywhere = F.pmod(F.xxhash64("partition", "offset"), F.lit(partitions)).cast("int")
+    to = F.coalesce(key_partition(F.col("key"), partitions), anywhere)
+    cells = ["_to", "source_partition", "_block"]
+    dealt = records(log, *LOG_COLUMNS).select(
+        F.col("partition").alias("source_partition"),
+        F.col("offset").alias("source_offset"),
+        to.alias("_to"),
+        F.expr(f"offset DIV {int(block)}").alias("_block"),
+        "key", "value", "timestamp", "timestampType",
+    )
+    earlier = Window.partitionBy("_to").orderBy("source_partition", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = dealt.groupBy(*cells).agg(F.count(F.lit(1)).alias("_n")).select(
+        *cells, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    )
+    place = F.row_number().over(Window.partitionBy(*cells).orderBy("source_offset")) - 1
+    return dealt.withColumn("_place", place).join(broadcast_if_small(starts), cells).select(
+        "source_partition",
+        "source_offset",
+        F.lit(target).alias("topic"),
+        F.col("_to").alias("partition"),
+        (F.col("_before") + F.col("_place")).alias("offset"),
+        "key", "value", "timestamp", "timestampType",
+    )

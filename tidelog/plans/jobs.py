@@ -16,13 +16,14 @@ wrote before and adds no rows.
 from __future__ import annotations
 
 import logging
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidelog.functions.payload import with_decoded
-from tidelog.operators import audit, batches, delivery, launches, numbering, offsets, restart, topology
+from tidelog.operators import audit, batches, delivery, history, launches, numbering, offsets, restart, topology
 from tidelog.operators.hints import broadcast_if_small, computed
 from tidelog.schemas import LOG_COLUMNS, LOG_SCHEMA, RECORD_KEY
 from tidelog.session import run_dir, table_path
@@ -32,11 +33,13 @@ from tidelog.sources.versioned import VersionedWriter, complete_version, read_ve
 from tidelog.streaming import jobs as streams
 from tidelog.streaming.consumer import drain
 from tidelog.streaming.deliveries import REPORT, watch_deliveries
+from tidelog.streaming.gaps import WAIT_SECONDS, gap_alarms, saved_runs, watch_gaps
 
 logger = logging.getLogger(__name__)
 
 CLUSTER = "kc-west"
 MAIN_TOPIC = "orders.created"
+UPDATES_TOPIC = "orders.updated"
 AUDIT_TOPIC = "audit.trail"
 FIRST_START = "2026-03-05T00:00:00Z"
 POSITIONS_AS_OF = "2026-03-05T12:00:00Z"
@@ -44,6 +47,8 @@ ARCHIVED_WEEK = ("2026-03-02T00:00:00Z", "2026-03-09T00:00:00Z")
 ARCHIVER_GROUP = "orders-archiver"
 REPLAY_GROUP = "replay-tool"
 REPLAY_TARGET = "orders.created.replay"
+WIDE_TARGET = "orders.created.wide"
+WIDE_PARTITIONS = 48
 SUBSCRIBED = ["Orders.Created", "audit.trail", "orders.created,orders.updated", " events.v1"]
 LISTED_TOPICS = ["orders.created", "user.signup", "dlq.orders", "empty.topic", "Orders.Created"]
 LOOKUP_TOPICS = ["orders.created", "metrics.raw", "user.signup", "events.v1", "payments.settled", "missing.topic"]
@@ -88,6 +93,22 @@ def erase_deleted_keys(spark: SparkSession, d: str, archive: str | None = None)
     return _published(offsets.without_deleted_keys(_log(spark, d)).select(*LOG_COLUMNS), archive, "erased")
 
 
+def key_history(spark: SparkSession, d: str, archive: str | None = None) -> DataFrame:
+    """Every value that each key has held, from which record until which, stored by topic."""
+    return _published(history.key_history(_log(spark, d)), archive, "history")
+
+
+def widen_topic(spark: SparkSession, d: str, archive: str | None = None) -> DataFrame:
+    """Copy orders.created into a topic with 48 partitions, so that rate-capped consumers drain it faster."""
+    log = _log(spark, d).where(F.col("topic") == MAIN_TOPIC)
+    return _published(numbering.widen_topic(log, WIDE_TARGET, WIDE_PARTITIONS), archive, "widened")
+
+
+def join_topics(spark: SparkSession, d: str) -> DataFrame:
+    """Every order update with the order record of its key that was current then."""
+    return history.join_current(_log(spark, d), UPDATES_TOPIC, MAIN_TOPIC, "created_")
+
+
 def rebuild_topics(spark: SparkSession, d: str, archive: str | None = None, positions: str | None = None) -> DataFrame:
     """Rebuild the archive with gap-free offsets and translate every group's saved position.
 
@@ -657,3 +678,11 @@ def delivery_watch(spark: SparkSession, d: str) -> DataFrame:
     work = run_dir(spark, "delivery_watch")
     drain(watch_deliveries(spark, table_path(d, "outgoing_events"), table_path(d, "topic_records"), work))
     return spark.read.schema(REPORT).parquet(f"{work}/overdue")
+
+
+def gap_alarm(spark: SparkSession, d: str) -> DataFrame:
+    """Watch every partition for missing offsets as it streams in; the alarms once every waiting time has run out."""
+    work = run_dir(spark, "gap_alarm")
+    drain(watch_gaps(spark, table_path(d, "topic_records"), work))
+    all_due = datetime.now(timezone.utc) + timedelta(seconds=WAIT_SECONDS)
+    return gap_alarms(saved_runs(spark, work), all_due)
