@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests import brute
 from tidelog.functions.partitioner import key_partition
+from tidelog.operators.delays import done_times
 from tidelog.operators.history import join_current, key_history
 from tidelog.operators.numbering import widen_topic
 from tidelog.plans import jobs
@@ -122,6 +123,26 @@ def test_match_at_the_same_time(spark):
     assert found == {0: (1, 3, None), 1: nothing, 2: nothing, 3: nothing, 4: nothing, 5: (1, 3, None)}
 
 
+@pytest.mark.parametrize("block", [2, 5, 100])
+def test_done_times(spark, block):
+    """Made-up commits that go back, repeat, reach past the log or come before the record."""
+    t = datetime(2026, 3, 2, 8)
+    log = spark.createDataFrame([(None, None, "t", 0, o, t, 0) for o in (0, 1, 2, 3, 7, 8, 8)], LOG_SCHEMA)
+    made = [("g", 2, 5), ("g", 8, 9), ("g", 3, 1), ("g", 10, -60), ("late", 9, 4), ("idle", 0, 3), ("never", -1, 3)]
+    commits = spark.createDataFrame(
+        [(group, "t", 0, offset, t + timedelta(minutes=m)) for group, offset, m in made],
+        "group_id string, topic string, partition int, offset long, committed_at timestamp",
+    )
+    found = defaultdict(dict)
+    for row in done_times(log, commits, block).collect():
+        found[row.group_id][row.offset] = row.done_at and (row.done_at - t) // timedelta(minutes=1)
+    assert found == {
+        "g": {0: 1, 1: 1, 2: 1, 3: 9, 7: 9, 8: None},
+        "late": dict.fromkeys((0, 1, 2, 3, 7, 8), 4),
+        "idle": dict.fromkeys((0, 1, 2, 3, 7, 8)),
+    }
+
+
 def murmur2(data: bytes) -> int:
     """The hash with plain integers."""
     m, mask = 0x5BD1E995, 0xFFFFFFFF

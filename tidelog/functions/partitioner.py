@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,20 +29,29 @@ def _little_endian(key: Column, start: Column, size: int) -> Column:
     return F.coalesce(F.conv(F.hex(data), 16, 10).cast("long"), F.lit(0).cast("long"))
 
 
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of a value that is computed only once, however often ``then`` uses it."""
+    return F.transform(F.array(value), then)[0]
+
+
 def murmur2(key: Column) -> Column:
     """32-bit MurmurHash2 of a binary column, as a number from 0 to 2^32 - 1."""
     size = F.octet_length(key)
     words = F.floor(size / 4).cast("int")
 
-    def add(state: Column, word: Column) -> Column:
-        part = _times_factor(_mixed(_times_factor(_little_endian(key, word * 4 + 1, 4)), 24))
-        return _times_factor(state).bitwiseXOR(part)
+    def add(state: Column, place: Column) -> Column:
+        spread = _once(_little_endian(key, place * 4 + 1, 4), lambda word: _once(_times_factor(word), lambda w: _mixed(w, 24)))
+        return _times_factor(state).bitwiseXOR(_once(spread, _times_factor))
+
+    def add_rest(state: Column) -> Column:
+        last = _once(state.bitwiseXOR(_little_endian(key, words * 4 + 1, 3)), _times_factor)
+        return F.when(size % 4 > 0, last).otherwise(state)
 
     start = F.lit(SEED).bitwiseXOR(size.cast("long"))
     places = F.when(words > 0, F.sequence(F.lit(0), words - 1)).otherwise(F.array().cast("array<int>"))
-    whole = F.aggregate(places, start, add)
-    rest = F.when(size % 4 > 0, _times_factor(whole.bitwiseXOR(_little_endian(key, words * 4 + 1, 3)))).otherwise(whole)
-    return _mixed(_times_factor(_mixed(rest, 13)), 15)
+    whole = _once(F.aggregate(places, start, add), add_rest)
+    finished = _once(_once(whole, lambda h: _mixed(h, 13)), _times_factor)
+    return _once(finished, lambda h: _mixed(h, 15))
 
 
 def key_partition(key: Column, partitions: int) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidelog.functions.payload import with_decoded
-from tidelog.operators import audit, batches, delivery, history, launches, numbering, offsets, restart, topology
+from tidelog.operators import audit, batches, delays, delivery, history, launches, numbering, offsets, restart, topology
 from tidelog.operators.hints import broadcast_if_small, computed
 from tidelog.schemas import LOG_COLUMNS, LOG_SCHEMA, RECORD_KEY
 from tidelog.session import run_dir, table_path
@@ -253,6 +253,11 @@ def consumer_lag_over_time(spark: SparkSession, d: str) -> DataFrame:
     return offsets.lag_at_commits(_t(spark, d, "committed_offsets"), _log(spark, d))
 
 
+def consume_delay(spark: SparkSession, d: str) -> DataFrame:
+    """How long records wait until each group has committed a position past them, per topic and hour."""
+    return delays.consume_delay(_log(spark, d), _t(spark, d, "committed_offsets"))
+
+
 def group_commit_cadence(spark: SparkSession, d: str) -> DataFrame:
     """Per group and partition: commits, median interval between commits and the longest stall."""
     return offsets.commit_cadence(_t(spark, d, "committed_offsets"))
