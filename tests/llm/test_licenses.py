@@ -1,6 +1,6 @@
 import re
 
-from tidelog.llm.licenses import BASE_NOTICES, find_notices, license_summary
+from tidelog.llm.licenses import BASE_NOTICES, NOTICES, NoticeFinder, find_notices, license_summary
 
 TEXTS = [
     "Released under the MIT License. mit -- license, MIT\nLicense",
@@ -52,3 +52,16 @@ def test_misspelt_notices_before_a_better_one(spark):
     row = find_notices(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
     found = [(n["first_word"], n["edits"]) for n in row["notices"] if n["phrase"] == "gnu general public license"]
     assert found == [(0, 1), (4, 0), (8, 1)]
+
+
+def test_long_text_full_of_misspelt_notices():
+    """Made-up text of 1 MB; searching all of it again for every notice would take hours."""
+    text = b"gnu generol public license gnu general public license mozila public license " * 13_000
+    n_words, found = NoticeFinder(NOTICES).find(text)
+    gnu = [(n["first_word"], n["edits"]) for n in found if n["phrase"] == "gnu general public license"]
+    assert gnu == [(11 * i + at, edits) for i in range(13_000) for at, edits in ((0, 1), (4, 0))]
+    assert n_words == 143_000 and sum(n["label"] == "mpl" for n in found) == 13_000
+
+
+def test_texts_without_rows(spark):
+    assert license_summary(find_notices(spark.createDataFrame([], "doc_id long, text string"))).count() == 0

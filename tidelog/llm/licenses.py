@@ -7,6 +7,7 @@ slower search with bounded errors check how many edits there are.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -63,8 +64,8 @@ class NoticeFinder:
             cuts = [round(i * len(phrase) / (notice.edits + 1)) for i in range(notice.edits + 2)]
             seeds = [(phrase[a:b], a) for a, b in zip(cuts, cuts[1:])]
             exact = regex.compile(b"(?<= )" + regex.escape(phrase) + b"(?= )")
-            near = regex.compile(b"(?b)(?<= )(?:" + regex.escape(phrase) + b"){e<=%d}(?= )" % notice.edits)
-            self.notices.append((notice, len(phrase), seeds, exact, near))
+            near = b"(?<= )(?:" + regex.escape(phrase) + b"){e<=%d}(?= )" % notice.edits
+            self.notices.append((notice, len(phrase), seeds, exact, regex.compile(near), regex.compile(b"(?b)" + near)))
 
     def regions(self, text: bytes, size: int, edits: int, seeds: list[tuple[bytes, int]]) -> list[list[int]]:
         """Stretches of text around unchanged pieces, wide enough for the notice; overlapping ones joined."""
@@ -82,30 +83,37 @@ class NoticeFinder:
                 joined.append([start, end])
         return joined
 
-    def changed(self, near: regex.Pattern, text: bytes, start: int, end: int) -> Iterator[regex.Match]:
-        """The best match in a stretch of text, then those in what lies before and after it."""
-        waiting = [(start, end)]
-        while waiting:
-            start, end = waiting.pop()
-            match = near.search(text, start, end)
-            if match:
-                yield match
-                waiting += [(start, match.start()), (match.end(), end)]
+    def changed(
+        self, near: regex.Pattern, best: regex.Pattern, reach: int, text: bytes, start: int, end: int
+    ) -> Iterator[regex.Match]:
+        """Notices with edits in a stretch of text, one after another.
+
+        The first place where one is possible may hold it with more edits than
+        needed, so the best match within ``reach`` from there is taken.  Each
+        search goes on behind the last match, which keeps the time in proportion
+        to the text however many notices it holds.
+        """
+        while first := near.search(text, start, end):
+            match = best.search(text, first.start(), min(end, first.start() + reach)) or first
+            yield match
+            start = match.end()
 
     def find(self, text: bytes | None) -> tuple[int, list[dict]]:
         """Number of words, and for each notice found its label, phrase, edits, first word and number of words."""
         words = (text or b"").translate(PLAIN).split()
         plain = b" " + b" ".join(words) + b" "
         hits = []
-        for notice, size, seeds, exact, near in self.notices:
+        for notice, size, seeds, exact, near, best in self.notices:
             word, counted = 0, 1
             for start, end in self.regions(plain, size, notice.edits, seeds):
                 spans = [(*match.span(), 0) for match in exact.finditer(plain, start, end + 1, overlapped=True)]
                 if notice.edits:
-                    taken = [span[:2] for span in spans]
-                    for match in self.changed(near, plain, start, end + 1):
+                    # Unchanged notices are equally long, so that the first one that ends behind ``a`` decides.
+                    taken = [span[0] for span in spans]
+                    for match in self.changed(near, best, size + 2 * notice.edits + 2, plain, start, end + 1):
                         a, b = match.span()
-                        if not any(a < d and c < b for c, d in taken):
+                        behind = bisect_right(taken, a - size)
+                        if behind == len(taken) or taken[behind] >= b:
                             spans.append((a, b, sum(match.fuzzy_counts)))
                 for a, b, edits in sorted(spans):
                     word += plain.count(b" ", counted, a)
