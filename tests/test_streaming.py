@@ -85,6 +85,18 @@ def test_dead_letter_every_row_once(spark, work):
     assert good == {0: "a", 1: None}
 
 
+def test_dead_letter_keeps_no_decoded_records_between_its_tables(spark, work, monkeypatch):
+    kept = []
+    frame = type(spark.range(1))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self, *level: kept.append(self.columns) or persist(self, *level))
+    _land(spark, f"{work}/in", _rows("a", 0, range(4)) + _rows("a", 1, range(3), value=b"{"))
+    drain(streams.dead_letter(spark, f"{work}/in", work))
+    assert spark.read.parquet(f"{work}/decoded").count() == 4
+    assert spark.read.parquet(f"{work}/dead_letter").count() == 3
+    assert kept == []
+
+
 def test_positions_counts_and_ends_continue(spark, work):
     src = f"{work}/in"
     _land(spark, src, _rows("a", 0, [0, 1, 5]) + _rows("b", 3, [7]))
