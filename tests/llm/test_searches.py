@@ -142,3 +142,16 @@ def test_blocks_that_cannot_hold_a_better_text_are_skipped(spark):
     assert 0 < opened.mean() <= 0.6
     good = full >= least[:, None]
     assert np.allclose(some[good], full[good])
+
+
+def test_queries_that_share_frequent_words_stand_together(spark):
+    """Made-up queries in two languages by turns: each language is scored with its own words only."""
+    texts = [(i, " ".join(["aa aa aa", "bb bb bb"][i % 2].split() + [f"w{i}"])) for i in range(40)] + [(40, "")]
+    docs = search.count_words(spark.createDataFrame(texts, "doc_id long, text string"), "doc_id")
+    frequencies = docs.select(F.explode("words").alias("word")).groupBy("word").count()
+    queries = search.gather_queries(docs.withColumnRenamed("doc_id", "query_id"), frequencies, len(texts))
+    assert sorted(queries.ids) == list(range(41))
+    tongues = [i % 2 for i in queries.ids if i < 40]
+    assert tongues in ([0] * 20 + [1] * 20, [1] * 20 + [0] * 20)
+    shard = search.Shard(docs.toArrow(), queries, 3.9)
+    assert (shard.common_weights(0, 20) > 0).any(axis=0).sum() == 1
