@@ -8,8 +8,8 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from tidelog.operators.batches import plan_slices
-from tidelog.schemas import LOG_SCHEMA, OUTBOX_SCHEMA
+from tidelog.operators.batches import plan_slices, read_slice
+from tidelog.schemas import LOG_SCHEMA, OUTBOX_SCHEMA, SLICE_SCHEMA
 from tidelog.sources import kafka_read_options, starting_offsets
 from tidelog.sources.archive import read_log, read_written, write_archive
 from tidelog.sources.versioned import VersionedWriter, read_versioned, write_versioned
@@ -219,3 +219,38 @@ def test_capped_batches_follow_the_offsets(spark, work):
         batches = sorted({(r.batch, r.offset) for r in out if r.topic == topic})
         assert [o for _, o in batches] == sorted(o for _, o in batches)
         assert all(sum(b == n for b, _ in batches) <= 10 for n, _ in batches)
+
+
+def test_every_batch_is_filled_up_to_the_cap(spark, work):
+    """Gaps and repeated rows cost no batches: 300 and 101 records at 100 a batch take three and two."""
+    long, short = [*range(7, 157), *range(1000, 1300, 2)], range(50, 151)
+    log = spark.createDataFrame(_rows("a", 0, [*long, *long[::3]]) + _rows("a", 1, short), LOG_SCHEMA)
+    plan_slices(log, f"{work}/plan", cap=100)
+    plan = spark.read.parquet(f"{work}/plan").orderBy("partition", "batch").collect()
+    assert [(r.partition, r.batch, r["first"], r["last"]) for r in plan] == [
+        (0, 0, 7, 106), (0, 1, 107, 1098), (0, 2, 1100, 1298), (1, 0, 50, 149), (1, 1, 150, 150),
+    ]
+
+
+def test_a_batch_opens_only_the_files_that_hold_it(spark, work):
+    for first in (0, 64, 128):
+        _land(spark, f"{work}/in", _rows("a", 0, range(first, first + 10)))
+    log = read_log(spark, f"{work}/in").select(*LOG_SCHEMA.names, "_metadata.file_path")
+    plan_slices(log, f"{work}/plan", cap=10)
+    ranges = spark.read.schema(SLICE_SCHEMA).parquet(f"{work}/plan").where("first = 64")
+    (needed,) = ranges.first().files
+    for name in os.listdir(f"{work}/in"):
+        if name.endswith(".parquet") and not needed.endswith(name):
+            with open(f"{work}/in/{name}", "wb") as file:
+                file.write(b"made up for this test: no Parquet file")
+    assert sorted(r.offset for r in read_slice(log, ranges).collect()) == list(range(64, 74))
+
+
+def test_a_plan_outlives_a_rewritten_archive(spark, work):
+    _land(spark, f"{work}/in", _rows("a", 0, range(30)))
+    log = read_log(spark, f"{work}/in").select(*LOG_SCHEMA.names, "_metadata.file_path")
+    plan_slices(log, f"{work}/plan", cap=10)
+    log.select(*LOG_SCHEMA.names).write.parquet(f"{work}/rewritten")
+    moved = read_log(spark, f"{work}/rewritten").select(*LOG_SCHEMA.names, "_metadata.file_path")
+    ranges = spark.read.schema(SLICE_SCHEMA).parquet(f"{work}/plan").where("first = 10")
+    assert sorted(r.offset for r in read_slice(moved, ranges).collect()) == list(range(10, 20))
