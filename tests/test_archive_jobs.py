@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute
+from tidelog.operators import percentiles
+from tidelog.operators.hints import broadcast_if_small
 from tidelog.operators.numbering import offset_blocks, records_before, renumber_records
 from tidelog.operators.percentiles import exact_percentiles
 from tidelog.plans import jobs
@@ -180,6 +182,21 @@ def test_exact_percentiles(spark, bits):
     assert got == {(k, *[percentile(vs, p) for p in (1, 50, 99, 100)]) for k, vs in values.items()}
 
 
+def test_percentiles_send_counts_not_values(spark, monkeypatch):
+    plans = []
+
+    def planned(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return broadcast_if_small(df)
+
+    monkeypatch.setattr(percentiles, "broadcast_if_small", planned)
+    df = spark.createDataFrame([("a", v * v) for v in range(999)] + [(None, 1), ("b", None)], "k string, waited long")
+    assert [tuple(row) for row in exact_percentiles(df, ["k"], "waited", {"half": 50}).collect()] == [("a", 499 * 499)]
+    dealt = [line for plan in plans for line in plan.splitlines() if "hashpartitioning" in line]
+    assert dealt and not [line for line in dealt if "waited" in line or "_value" in line]
+
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_delivery_latency(spark, folder):
     from tests.conftest import data_root

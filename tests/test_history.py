@@ -143,6 +143,27 @@ def test_done_times(spark, block):
     }
 
 
+def test_done_times_read_records_once(spark):
+    """Made-up records, one a copy; the last has no timestamp but still ends the log."""
+    t = datetime(2026, 3, 2, 8)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("timestamp")
+    def seen(time):
+        read.add(1)
+        return time
+
+    rows = [(None, None, "t", 0, o, t, 0) for o in (0, 1, 1, 9)] + [(None, None, "t", 0, 20, t, -1)]
+    log = spark.createDataFrame(rows, LOG_SCHEMA).withColumn("timestamp", seen("timestamp"))
+    commits = spark.createDataFrame(
+        [("g", "t", 0, 21, t), ("h", "t", 0, 22, t)],
+        "group_id string, topic string, partition int, offset long, committed_at timestamp",
+    )
+    found = done_times(log, commits, block=4).select("group_id", "offset", "done_at")
+    assert plain(found) == [("g", 0, t), ("g", 1, t), ("g", 9, t)]
+    assert read.value == 4
+
+
 def murmur2(data: bytes) -> int:
     """The hash with plain integers."""
     m, mask = 0x5BD1E995, 0xFFFFFFFF

consume_delay: send counts instead of values, prepare records once

Symptom: consume_delay shuffled over five times the size of the log that it read.
Evidence: Over 2.8 million records, 484 MB were shuffled. The exact percentiles sent every delay again in each pass, 35 MB a time and up to 86 MB for its ranges, and records were made distinct twice, 54 MB a time, the first time only to find the blocks of offsets.
Fix: exact_percentiles counts values where they are read and sends only counts of 256 ranges a pass instead of 4096. done_times takes the blocks from the last offset of each block, which also gives the ends of the partitions.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1360 -> 588 s, shuffle 4.01 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.41 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 604 -> 503 MB; at 6 GB of input CPU 6802 -> 3280 s, shuffle 22.64 -> 7.14 GB, spill 7.56 -> 0.00 GB, read 4.17 -> 2.49 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 1007 -> 672 MB; with hot keys, at 1 GB of input CPU 942 -> 648 s, shuffle 4.01 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.41 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 604 -> 503 MB.

@@ -23,7 +23,10 @@ def done_times(log: DataFrame, commits: DataFrame, block: int = DEFAULT_BLOCK) -
     earliest time is carried down from the largest offset within blocks, and a
     small table carries it from block to block.
     """
-    ends = broadcast_if_small(offset_bounds(log).select(*PARTITION_KEY, "latest"))
+    in_block = F.expr(f"offset DIV {int(block)}").alias("_block")
+    # The last offset of every block tells both where partitions end and which blocks have records.
+    blocks = computed(log.groupBy(*PARTITION_KEY, in_block).agg(F.max("offset").alias("offset")))
+    ends = broadcast_if_small(offset_bounds(blocks).select(*PARTITION_KEY, "latest"))
     usable = computed(
         commits.join(ends, PARTITION_KEY)
         .where(F.col("offset").between(0, F.col("latest")))
@@ -33,18 +36,22 @@ def done_times(log: DataFrame, commits: DataFrame, block: int = DEFAULT_BLOCK) -
     readers = broadcast_if_small(usable.select(*GROUP_KEY).distinct())
     timed = records(log.where(F.col("timestampType").isin(0, 1)), "timestamp")
     # A commit is done with the records below its offset; offset 0 is done with none.
-    marks = usable.where(F.col("offset") > 0).withColumn("offset", F.col("offset") - 1)
+    marks = usable.where(F.col("offset") > 0).withColumn("offset", F.col("offset") - 1).select("*", in_block)
     line = (
-        timed.join(readers, PARTITION_KEY)
+        timed.select("*", in_block)
+        .join(readers, PARTITION_KEY)
         .withColumn("_is_record", F.lit(True))
         .unionByName(marks.withColumn("_is_record", F.lit(False)), allowMissingColumns=True)
-        .withColumn("_block", F.expr(f"offset DIV {int(block)}"))
     )
     above = Window.partitionBy(*GROUP_KEY, "_block").orderBy(F.desc("offset"), "_is_record")
     inside = F.min("done_at").over(above.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     later = Window.partitionBy(*GROUP_KEY).orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)
-    carried = line.groupBy(*GROUP_KEY, "_block").agg(F.min("done_at").alias("_first")).select(
-        *GROUP_KEY, "_block", F.min("_first").over(later).alias("_later")
+    carried = (
+        blocks.join(readers, PARTITION_KEY)
+        .unionByName(marks, allowMissingColumns=True)
+        .groupBy(*GROUP_KEY, "_block")
+        .agg(F.min("done_at").alias("_first"))
+        .select(*GROUP_KEY, "_block", F.min("_first").over(later).alias("_later"))
     )
     found = line.withColumn("_inside", inside).where("_is_record").join(broadcast_if_small(carried), [*GROUP_KEY, "_block"])
     return found.select(*GROUP_KEY, "offset", "timestamp", F.least("_inside", "_later").alias("done_at"))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tidelog.operators.hints import broadcast_if_small
 
-#: A range of values is cut into 2 to the power of so many parts at a time.
-DIGIT_BITS = 12
+#: A range of values is cut into 2 to the power of so many parts at a time.  More parts take fewer passes over
+#: the values, but every task sends a count for each part that it meets.
+DIGIT_BITS = 8
 
 
 def exact_percentiles(
@@ -24,9 +25,13 @@ def exact_percentiles(
     are counted to find the one that holds the answer.  Only values inside it are
     counted again, in finer ranges, until a range is a single value.  No task
     ever holds more of a group than its counts, even if most rows are in one.
+    Values are counted where they are read and never sent, so ``df`` is read in
+    every pass and should be a stored table.
     """
-    counted = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
-    groups = counted.groupBy(*keys).agg(F.sum("_n").alias("_all"), F.min("_value").alias("_low"), F.max("_value").alias("_high"))
+    known = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_value"))
+    groups = known.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_all"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
+    )
     named = F.explode(F.array(*[F.struct(F.lit(n).alias("_name"), F.lit(p).alias("_percent")) for n, p in percents.items()]))
     sought = broadcast_if_small(
         groups.select("*", named.alias("_sought")).select(
@@ -39,11 +44,11 @@ def exact_percentiles(
     for digit in reversed(range(digits)):
         width = 1 << (digit * digit_bits)
         # The range found last is 2^digit_bits times as wide.
-        inside = counted.join(sought, keys).where(
+        inside = known.join(sought, keys).where(
             (F.col("_value") >= F.col("_low")) & (F.col("_value") - F.col("_low") < F.lit(min(width << digit_bits, (1 << 63) - 1)))
         )
         part = F.expr(f"(_value - _low) DIV {width}L").alias("_part")
-        parts = inside.groupBy(*keys, "_name", "_low", "_rank", part).agg(F.sum("_n").alias("_n"))
+        parts = inside.groupBy(*keys, "_name", "_low", "_rank", part).agg(F.count(F.lit(1)).alias("_n"))
         upto = Window.partitionBy(*keys, "_name").orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         reached = parts.withColumn("_upto", F.sum("_n").over(upto))
         holds = (F.col("_upto") >= F.col("_rank")) & (F.col("_upto") - F.col("_n") < F.col("_rank"))
