@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 
@@ -13,6 +14,7 @@ from tidelog.functions.partitioner import key_partition
 from tidelog.operators.delays import done_times
 from tidelog.operators.history import join_current, key_history
 from tidelog.operators.numbering import widen_topic
+from tidelog.operators.offsets import records
 from tidelog.plans import jobs
 from tidelog.schemas import LOG_SCHEMA
 from tidelog.streaming.consumer import drain
@@ -90,6 +92,31 @@ def test_key_history(spark, folder, block):
     same(key_history(jobs.archive_scan(spark, d), block), want)
 
 
+def test_history_deals_records_out_by_key_and_block(spark, odd_dir):
+    plan = key_history(jobs.archive_scan(spark, odd_dir))._jdf.queryExecution().executedPlan().toString()
+    dealt = {re.sub(r"#\d+L?", "", found) for found in re.findall(r"hashpartitioning\((.*?), \d+\)", plan)}
+    assert dealt == {"topic, partition, key, block", "topic, partition, key"}
+
+
+@pytest.mark.parametrize("block", [1, 2, 3, 100])
+def test_history_of_values_across_blocks(spark, block):
+    """Made-up values that go on for several blocks, copies, deletions and an empty value."""
+    t = datetime(2026, 3, 2, 8)
+    values = {0: b"a", 1: b"a", 4: b"a", 5: b"b", 6: b"b", 7: None, 9: None, 12: b"", 13: b"", 20: b"a"}
+    rows = [(b"k", v, "t", 0, o, t - timedelta(seconds=o), 0) for o, v in values.items()]
+    log = spark.createDataFrame(rows + rows[::2] + [(None, b"a", "t", 0, 2, t, 0)], LOG_SCHEMA)
+    found = key_history(log, block).orderBy("from_offset").select("value", "from_offset", "until_offset", "valid_until")
+    ends = [(b"a", 0, 5), (b"b", 5, 7), (b"", 12, 20), (b"a", 20, None)]
+    assert [tuple(row) for row in found.collect()] == [(*end, end[2] and t - timedelta(seconds=end[2])) for end in ends]
+
+
+@FOLDERS
+def test_records_within_groups(spark, folder):
+    log = jobs.archive_scan(spark, stored_records(folder)[0])
+    columns = ["key", "value", "timestamp"]
+    assert plain(records(log, *columns, within=["topic", "key"])) == plain(records(log, *columns))
+
+
 def test_history_is_stored_once(spark, odd_dir, work):
     first = plain(jobs.key_history(spark, odd_dir, work))
     assert plain(jobs.key_history(spark, odd_dir, work)) == first and first

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ DEFAULT_TIME_BLOCK_S = 86_400
 DEFAULT_LAG_BLOCK_S = 3_600
 
 
-def records(log: DataFrame, *columns: str) -> DataFrame:
+def records(log: DataFrame, *columns: str, within: list[str] | None = None) -> DataFrame:
     """One row per record (topic, partition, offset); replayed copies collapse.
 
     Rows sharing a position are exact copies, so distinct rows over the
@@ -33,9 +35,19 @@ def records(log: DataFrame, *columns: str) -> DataFrame:
     deduplication a hash aggregation with a map-side combine (binary columns
     would otherwise force a sort-based ``first()``), and only the requested
     columns travel through the shuffle.
+
+    Windows over groups of records would deal them out once more.  ``within``
+    names the columns of such groups: copies then collapse inside each group, put
+    in order by offset, and windows over it need no further shuffle or sort.
     """
     keep = list(dict.fromkeys(RECORD_KEY + list(columns)))
-    return log.select(*keep).distinct()
+    if within is None:
+        return log.select(*keep).distinct()
+    rest = [name for name in keep if name not in within]
+    in_order = Window.partitionBy(*within).orderBy(*rest)
+    # Offsets are never null, so that the first record of a group has no equal before it.
+    is_copy = reduce(and_, [F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in rest])
+    return log.select(*keep, is_copy.alias("_is_copy")).where(~F.col("_is_copy")).select(*keep)
 
 
 def offset_bounds(log: DataFrame) -> DataFrame:
