@@ -150,6 +150,24 @@ def test_match_at_the_same_time(spark):
     assert found == {0: (1, 3, None), 1: nothing, 2: nothing, 3: nothing, 4: nothing, 5: (1, 3, None)}
 
 
+def test_matches_read_records_once_and_values_again(spark):
+    """Made-up records, one a copy; the key of one is null."""
+    t = datetime(2026, 3, 2, 8)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def seen(kind):
+        read.add(1)
+        return kind
+
+    held = [(b"k", b"1", "new", 0, 1, t, 0), (b"k", b"1", "new", 0, 1, t, 0), (b"k", b"2", "new", 0, 2, t, -1)]
+    asked = [(b"k", b"a", "old", 0, 1, t, 0), (None, b"b", "old", 0, 2, t, 0)]
+    log = spark.createDataFrame(held + asked, LOG_SCHEMA).withColumn("timestampType", seen("timestampType"))
+    found = join_current(log, "old", "new", "n_").select("offset", "value", "n_offset", "n_value")
+    assert plain(found) == [(1, b"a", 1, b"1"), (2, b"b", None, None)]
+    assert read.value == len(held + asked) + len(held)
+
+
 @pytest.mark.parametrize("block", [2, 5, 100])
 def test_done_times(spark, block):
     """Made-up commits that go back, repeat, reach past the log or come before the record."""

join_topics: read both topics once to find the matches

Symptom: join_topics read the log six times for one result.
Evidence: 16.8 million rows were read from a log of 2.8 million. Updates and orders were read and freed of copies once for the small table that links blocks of time, again for the time line itself, and once more for updates without a key and for the values of the matches.
Fix: Records of both topics are freed of copies in one pass and kept for all steps on the time line, orders without their payloads. Those are read once more at the end, for the matches.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 567 -> 446 s, shuffle 3.51 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 5.68 -> 1.75 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 337 -> 337 MB; at 6 GB of input CPU 2128 -> 1670 s, shuffle 20.96 -> 14.10 GB, spill 0.00 -> 0.00 GB, read 34.08 -> 10.47 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 336 -> 369 MB; with hot keys, at 1 GB of input CPU 478 -> 389 s, shuffle 3.51 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 5.68 -> 1.75 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 337 -> 337 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelog.operators.audit import DEFAULT_BLOCK
+from tidelog.operators.hints import computed
 from tidelog.operators.offsets import DEFAULT_LAG_BLOCK_S, records, running_before
 from tidelog.schemas import PARTITION_KEY
 
@@ -76,10 +77,13 @@ def join_current(
     """
     timed = log.where(F.col("timestampType").isin(0, 1))
     columns = ["partition", "offset", "key", "timestamp", "value"]
-    asked = records(timed.where(F.col("topic") == topic), *columns).select(*columns)
-    held = records(timed.where((F.col("topic") == current) & F.col("key").isNotNull()), *columns).select(*columns)
-    # Only positions travel along the time line; values are fetched for the matches alone.
-    marks = held.select("key", F.col("timestamp").alias("_at"), F.struct("timestamp", "partition", "offset").alias("_mark"))
+    is_asked, is_held = F.col("topic") == topic, (F.col("topic") == current) & F.col("key").isNotNull()
+    # Both topics are read once for the time line.  Only positions of ``current`` travel along it; values are
+    # fetched for the matches alone.
+    own_value = F.when(is_asked, F.col("value"))
+    both = computed(records(timed.where(is_asked | is_held).withColumn("value", own_value), *columns))
+    asked = both.where(is_asked).select(*columns)
+    marks = both.where(is_held).select("key", F.col("timestamp").alias("_at"), F.struct("timestamp", "partition", "offset").alias("_mark"))
     probes = asked.where(F.col("key").isNotNull())
     found = running_before(probes, marks, ["key"], "timestamp", "max", True, block_seconds)
     matched = found.unionByName(asked.where(F.col("key").isNull()), allowMissingColumns=True).select(
@@ -88,7 +92,7 @@ def join_current(
         F.col("_upto.offset").alias(f"{prefix}offset"),
         F.col("_upto.timestamp").alias(f"{prefix}timestamp"),
     )
-    values = held.select(
+    values = records(timed.where(is_held), "value").select(
         F.col("partition").alias(f"{prefix}partition"),
         F.col("offset").alias(f"{prefix}offset"),
         F.col("value").alias(f"{prefix}value"),
