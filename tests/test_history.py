@@ -111,10 +111,11 @@ def test_history_of_values_across_blocks(spark, block):
 
 
 @FOLDERS
-def test_records_within_groups(spark, folder):
+@pytest.mark.parametrize("within", [["topic", "key"], ["topic", "partition", "offset"]])
+def test_records_within_groups(spark, folder, within):
     log = jobs.archive_scan(spark, stored_records(folder)[0])
-    columns = ["key", "value", "timestamp"]
-    assert plain(records(log, *columns, within=["topic", "key"])) == plain(records(log, *columns))
+    for columns in (["key", "value", "timestamp"], ["key"]):
+        assert plain(records(log, *columns, within=within)) == plain(records(log, *columns))
 
 
 def test_history_is_stored_once(spark, odd_dir, work):
